@@ -11,7 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import catalog, customers, revenue, sales, textindex
+from basketry.operators import (
+    catalog,
+    contacts,
+    customers,
+    hierarchy,
+    recommend,
+    revenue,
+    sales,
+    textindex,
+)
 from basketry.sources.tables import read_table
 
 DEFAULT_DAY = "2024-03-15"
@@ -205,3 +214,92 @@ def run_search_prefix(spark: SparkSession, source_dir: str, term: str = DEFAULT_
 
 def run_search_fulltext(spark: SparkSession, source_dir: str, query: str = DEFAULT_TERM) -> DataFrame:
     return textindex.search_fulltext(_t(spark, source_dir, "shop_products"), query)
+
+
+def run_purchased_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recommend.purchased_products(
+        _t(spark, source_dir, "shop_orders"),
+        _t(spark, source_dir, "order_details"),
+        _t(spark, source_dir, "shop_products"),
+    )
+
+
+def run_purchased_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recommend.purchased_categories(
+        _t(spark, source_dir, "shop_orders"),
+        _t(spark, source_dir, "order_details"),
+        _t(spark, source_dir, "shop_products"),
+    )
+
+
+def run_recommend_pairs(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return recommend.recommend_pairs(
+        _t(spark, source_dir, "shop_orders"),
+        _t(spark, source_dir, "order_details"),
+        _t(spark, source_dir, "shop_products"),
+        k,
+    )
+
+
+def run_recommend_products(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return recommend.recommend_products(
+        _t(spark, source_dir, "shop_customers"),
+        _t(spark, source_dir, "shop_orders"),
+        _t(spark, source_dir, "order_details"),
+        _t(spark, source_dir, "shop_products"),
+        k,
+    )
+
+
+def run_recommend_products_not_in(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return recommend.recommend_products_not_in(
+        _t(spark, source_dir, "shop_customers"),
+        _t(spark, source_dir, "shop_orders"),
+        _t(spark, source_dir, "order_details"),
+        _t(spark, source_dir, "shop_products"),
+        k,
+    )
+
+
+def run_category_hierarchy(spark: SparkSession, source_dir: str, sep: str = " > ") -> DataFrame:
+    return hierarchy.category_hierarchy(_t(spark, source_dir, "category_nodes"), sep)
+
+
+def run_category_ancestors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hierarchy.category_ancestors(_t(spark, source_dir, "category_nodes"))
+
+
+def run_unreachable_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hierarchy.unreachable_categories(_t(spark, source_dir, "category_nodes"))
+
+
+def run_category_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hierarchy.category_revenue_rollup(
+        _t(spark, source_dir, "category_nodes"),
+        _t(spark, source_dir, "shop_products"),
+        _t(spark, source_dir, "order_details"),
+    )
+
+
+def run_count_users_by_name_state(
+    spark: SparkSession, source_dir: str, name: str = "Vela Quorn", state_id: int = 12
+) -> DataFrame:
+    return contacts.count_users_by_name_state(_t(spark, source_dir, "userinfo"), name, state_id)
+
+
+def run_count_users_by_state(spark: SparkSession, source_dir: str, state_id: int = 12) -> DataFrame:
+    return contacts.count_users_by_state(_t(spark, source_dir, "userinfo"), state_id)
+
+
+def run_user_addresses_by_state(
+    spark: SparkSession, source_dir: str, state_id: int = 12
+) -> DataFrame:
+    return contacts.user_addresses_by_state(_t(spark, source_dir, "userinfo"), state_id)
+
+
+def run_users_per_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return contacts.users_per_state(_t(spark, source_dir, "userinfo"))
+
+
+def run_count_loaded_users(spark: SparkSession, source_dir: str, prefix: str = "ka") -> DataFrame:
+    return contacts.count_loaded_users(_t(spark, source_dir, "userinfo"), prefix)
