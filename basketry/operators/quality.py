@@ -209,16 +209,19 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Non-NULL references to no existing parent; rule ``fk:<column>``."""
+def missing_references(
+    child: str, df: DataFrame, links: list[tuple[str, DataFrame, str]]
+) -> DataFrame:
+    """Rows of ``child`` whose non-NULL ``column`` matches no parent key.
+
+    ``links`` lists ``(column, parent table, parent key column)``.
+    """
     parts = []
-    for child, col, parent, parent_col in FOREIGN_KEYS:
-        if child not in tables or parent not in tables:
-            continue
-        refs = tables[child].filter(F.col(col).isNotNull()).select(
+    for col, parent, parent_col in links:
+        refs = df.filter(F.col(col).isNotNull()).select(
             F.col(ROW_ID[child]).alias("row_id"), F.col(col).alias("ref")
         )
-        keys = tables[parent].select(F.col(parent_col).alias("ref"))
+        keys = parent.select(F.col(parent_col).alias("ref"))
         parts.append(
             refs.join(keys, "ref", "left_anti").select(
                 F.lit(child).alias("table_name"), "row_id", F.lit(f"fk:{col}").alias("rule")
@@ -227,6 +230,15 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Non-NULL references to no existing parent; rule ``fk:<column>``."""
+    parts = []
+    for child, col, parent, parent_col in FOREIGN_KEYS:
+        if child in tables and parent in tables:
+            parts.append(missing_references(child, tables[child], [(col, tables[parent], parent_col)]))
+    return _union(parts)
+
+
 def check_all(tables: dict[str, DataFrame]) -> DataFrame:
     """Every rule over every table given, one row per table, row and rule."""
     row_local = _row_check(tables, {"not_null", "ranges", "email", "types"})
@@ -368,3 +380,8 @@ CHECK_SHOP_INTEGRITY_SQL = "SELECT DISTINCT * FROM (" + " UNION ALL ".join(
         CHECK_TYPES_SQL,
     ]
 ) + ")"
+
+# Reference SQL (DuckDB): every rule's violations among the order lines.
+ORDER_DETAILS_CHECKS_SQL = (
+    "SELECT * FROM (" + CHECK_SHOP_INTEGRITY_SQL + ") WHERE table_name = 'order_details'"
+)

@@ -147,3 +147,12 @@ SELECT report_date,
        CAST(COUNT(*) FILTER (WHERE t IS NULL) AS BIGINT) AS orders_without_lines
 FROM j GROUP BY report_date
 """
+
+# Reference SQL (DuckDB): line revenue of every day that has a line.
+ALL_DAYS_REVENUE_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_details)
+SELECT CAST(o.order_date AS DATE) AS report_date,
+       CAST(SUM(l.quantity * l.unit_price) AS DECIMAL(18,2)) AS total_revenue
+FROM lines l JOIN shop_orders o USING (order_id)
+GROUP BY 1
+"""

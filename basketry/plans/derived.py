@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions import parse_day
-from basketry.operators import customers, derived
+from basketry.operators import customers, derived, textindex
 from basketry.sources.storage import job_dir, read_current, replace_table, write_new_version
 from basketry.sources.tables import read_table
 
@@ -149,3 +149,17 @@ def run_write_userinfo_state_lookup(
     narrow = _t(spark, source_dir, "userinfo").select("id", "name", "state_id", "city", "address")
     write_sorted_copy(narrow, out, ["state_id", "name"], ["state_id", "name", "city", "address"])
     return spark.read.parquet(out)
+
+
+def run_build_product_text_index(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the word postings of the catalogue, sorted by term, and read them back.
+
+    Sorted by term, a search for a few words reads only the files and row
+    groups whose term range holds them.
+    """
+    out = job_dir(spark, "product_text_index", source_dir, output_dir)
+    postings = textindex.build_text_index(_t(spark, source_dir, "shop_products"))
+    write_sorted_copy(postings, out, ["term"], ["term", "product_id"])
+    return spark.read.parquet(out)

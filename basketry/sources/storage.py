@@ -18,6 +18,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry import __version__
+
 _VERSION = re.compile(r"^v(\d{8})$")
 
 
@@ -64,7 +66,7 @@ def job_dir(spark: SparkSession, job: str, source: str, output_dir: str | None =
     if output_dir:
         return output_dir.rstrip("/")
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{output_root(spark)}/basketry/{job}/{tag}"
+    return f"{output_root(spark)}/basketry/{__version__}/{job}/{tag}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
