@@ -147,3 +147,11 @@ FROM shop_orders
 """
 
 WRITE_USERINFO_STATE_LOOKUP_SQL = "SELECT id, name, state_id, city, address FROM userinfo"
+
+WRITE_PRODUCTS_STOCK_LOOKUP_SQL = (
+    "SELECT stock_quantity, name, price, product_id FROM shop_products"
+)
+
+WRITE_ORDER_LINES_PRODUCT_LOOKUP_SQL = (
+    "SELECT product_id, quantity, unit_price, order_id, order_detail_id FROM order_details"
+)

@@ -163,3 +163,35 @@ def run_build_product_text_index(
     postings = textindex.build_text_index(_t(spark, source_dir, "shop_products"))
     write_sorted_copy(postings, out, ["term"], ["term", "product_id"])
     return spark.read.parquet(out)
+
+
+def run_write_products_stock_lookup(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Narrow copy of products sorted by stock, name and price.
+
+    Stands in for a covering stock index: the low-stock report reads only
+    the files and row groups whose stock range lies below its threshold.
+    """
+    out = job_dir(spark, "products_stock_lookup", source_dir, output_dir)
+    narrow = _t(spark, source_dir, "shop_products").select(
+        "stock_quantity", "name", "price", "product_id"
+    )
+    write_sorted_copy(narrow, out, ["stock_quantity"], ["stock_quantity", "name", "price"])
+    return spark.read.parquet(out)
+
+
+def run_write_order_lines_product_lookup(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Narrow copy of order lines sorted by product, quantity and price.
+
+    Stands in for a covering (product, quantity, price) index: a report on
+    a few products reads only their part of the copy.
+    """
+    out = job_dir(spark, "order_lines_product_lookup", source_dir, output_dir)
+    narrow = _t(spark, source_dir, "order_details").select(
+        "product_id", "quantity", "unit_price", "order_id", "order_detail_id"
+    )
+    write_sorted_copy(narrow, out, ["product_id"], ["product_id", "quantity", "unit_price"])
+    return spark.read.parquet(out)
