@@ -141,3 +141,43 @@ def test_prefix_matches_are_contained_in_substring_matches(spark, sf001):
     prefix = {r.product_id for r in R.run_search_prefix(spark, sf001).collect()}
     contains = {r.product_id for r in R.run_search_contains(spark, sf001).collect()}
     assert prefix <= contains
+
+
+def test_scale_settings_grow_with_input():
+    from basketry.plans.tuning import MB, scale_settings
+
+    small = scale_settings(10 * MB)
+    big = scale_settings(10 * 1024 * 1024 * MB)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert big["spark.sql.shuffle.partitions"] == str(10 * 1024 * 1024 // 256)
+    assert scale_settings(1024**5)["spark.sql.shuffle.partitions"] == "200000"
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_approximate_reports_meet_their_bounds(spark, sf001):
+    exact = {
+        r.month: r.n
+        for r in read_table(spark, sf001, "shop_orders")
+        .groupBy(F.trunc(F.to_date("order_date"), "month").alias("month"))
+        .agg(F.countDistinct("customer_id").alias("n"))
+        .collect()
+    }
+    approx = {r.month: r.est_customers for r in R.run_approx_monthly_active_customers(spark, sf001).collect()}
+    assert approx.keys() == exact.keys()
+    errors = [abs(approx[m] - exact[m]) / max(exact[m], 1) for m in exact]
+    assert all(e <= 0.05 for e in errors)
+    assert sum(e <= 0.02 for e in errors) >= 0.95 * len(errors)
+    top = [(r.product_id, r.est_quantity) for r in R.run_approx_popular_products(spark, sf001).collect()]
+    exact_top = [(r.product_id, r.total_quantity) for r in R.run_popular_products(spark, sf001).collect()]
+    assert top == exact_top
+
+
+def test_clustered_users_state_lookup(spark):
+    from basketry.operators import contacts
+    from basketry.sources import generate
+
+    users = generate.generate_userinfo_clustered(spark, 10_000)
+    assert contacts.count_users_by_name_state(users, "JOHN100", 100).first().n == 100
+    assert contacts.count_users_by_state(users, 100).first().n == 100
+    assert contacts.user_addresses_by_state(users, 100).count() == 100
+    assert contacts.count_loaded_users(users, "john.smith@").first().total_records_inserted == 10_000
