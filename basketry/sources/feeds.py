@@ -39,8 +39,8 @@ VALUE_LIST = rf"(?i)^\s*(?:{STRING}|{TIMESTAMP_CALL}|NULL|{NUMBER})(?:\s*,\s*(?:
 # The whole statement: table, column list, value list, optional semicolon.
 STATEMENT = r"(?is)^INSERT\s+INTO\s+(\w+)\s*\(([^()]*)\)\s*VALUES\s*\((.*)\)\s*;?$"
 
-# Date-time text inside TO_TIMESTAMP('...', ...).
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Date-time text inside TO_TIMESTAMP('...', ...): yyyy-MM-dd HH:mm:ss.
+TIMESTAMP_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
 @dataclass(frozen=True)
@@ -171,13 +171,20 @@ def _unquote(token: Column) -> Column:
     return F.replace(body, F.lit("''"), F.lit("'"))
 
 
+def _wall_clock(text: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` as a zone-free timestamp; NULL if not a real time."""
+    part = [F.regexp_extract(text, TIMESTAMP_TEXT, i).cast("int") for i in range(1, 7)]
+    value = F.try_make_timestamp_ntz(*part[:5], part[5].cast("decimal(8,6)"))
+    return F.when(text.rlike(TIMESTAMP_TEXT), value)
+
+
 def _convert(token: Column, column: FeedColumn) -> Column:
     """The typed value of a token; NULL for the literal NULL."""
     if column.kind == "string":
         value = _unquote(token)
     elif column.kind == "timestamp":
         text = _unquote(F.regexp_extract(token, r"(?is)^TO_TIMESTAMP\(\s*('(?:[^']|'')*')", 1))
-        value = F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz")
+        value = _wall_clock(text)
     else:
         value = token.try_cast(column.dtype)
     return F.when(F.upper(token) == "NULL", F.lit(None).cast(column.dtype)).otherwise(
