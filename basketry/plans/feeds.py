@@ -107,6 +107,37 @@ def run_load_insert_feeds(
     )
 
 
+def load_dump_folder(
+    spark: SparkSession, dump_dir: str, output_dir: str, load_time: str = DEFAULT_LOAD_TIME
+) -> DataFrame:
+    """Load the ``*.sql`` dump files of a folder; one summary row per file kind.
+
+    The files are read as text with their line positions (see
+    ``feeds.read_dump_files``) and then loaded exactly like the dump table.
+    """
+    feed = feeds.read_dump_files(spark, dump_dir)
+    line_counts = feed.groupBy("file_name").agg(F.count("*").alias("lines"))
+    parts = []
+    for spec in feeds.SPECS.values():
+        loaded = load_feed(feed, spec, output_dir, load_time)
+        parts.append(
+            loaded.agg(F.count("*").alias("rows_loaded")).select(
+                F.lit(spec.output).alias("table_name"),
+                F.lit(spec.file_name).alias("file_name"),
+                "rows_loaded",
+            )
+        )
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .join(line_counts, "file_name", "left")
+        .select(
+            "table_name",
+            "rows_loaded",
+            (F.coalesce(F.col("lines"), F.lit(0)) - F.col("rows_loaded")).alias("lines_rejected"),
+        )
+    )
+
+
 def accept_order_batch(parsed_orders: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split parsed orders into rows that pass the table's checks and rejects."""
     known = customers.select(F.col("customer_id").alias("_known"))

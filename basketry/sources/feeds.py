@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.ids import dense_ids
@@ -338,3 +338,31 @@ def load_customers(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
         "stmt_id", "file_name", "statement", F.lit("repeated id or email").alias("reason")
     )
     return accepted, repeats
+
+
+def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of ``.sql`` dump files as ``stmt_id, file_name, statement``.
+
+    ``stmt_id`` is the line's position over all files (files by name, lines
+    in file order).  Spark reads each file in splits; a line's position is
+    its split's offset (the number of lines in earlier splits, one row per
+    split) plus its rank inside the split, which comes from the
+    order-preserving row id of the split's task.  No task ever sees more
+    than its own split.
+    """
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("statement"),
+    )
+    splits = raw.groupBy("file_name", "_block").agg(
+        F.min("_row").alias("_first"), F.count("*").alias("_lines")
+    )
+    earlier = Window.orderBy("file_name", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    return raw.join(F.broadcast(splits), ["file_name", "_block"]).select(
+        (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias("stmt_id"),
+        "file_name",
+        "statement",
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
 from decimal import Decimal, InvalidOperation
 
@@ -166,3 +167,29 @@ def test_append_order_batch_is_safe_to_rerun(spark, odd, scratch_dir):
     top = read_table(spark, odd, "shop_orders").agg({"order_id": "max"}).first()[0]
     assert [r[1] for r in sorted(after)] == list(range(top + 1, top + 1 + len(after)))
     assert all(r[4] is not None and r[4] >= 0 and r[3] is not None for r in after)
+
+
+def test_dump_files_read_in_line_order(spark, scratch_dir):
+    # Made-up dump files for the test, one large enough to be read in several splits.
+    folder = f"{scratch_dir}/dumps"
+    os.makedirs(folder)
+    with open(f"{folder}/category_feed.sql", "w") as fh:
+        for i in range(1, 4):
+            fh.write(f"INSERT INTO Category (Category_Name) VALUES ('Cat {i}');\n")
+    with open(f"{folder}/order_details_feed.sql", "w") as fh:
+        for i in range(1, 20001):
+            fh.write(f"INSERT INTO Order_Details (Order_Id, Product_Id, Quantity, Unit_Price) VALUES ({i}, 1, 1, 1.00);\n")
+        fh.write("-- trailing comment without newline")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        feed = feeds.read_dump_files(spark, folder)
+        rows = feed.orderBy("stmt_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r.stmt_id for r in rows] == list(range(1, 20005))
+    assert rows[0].statement.endswith("('Cat 1');") and rows[2].file_name == "category_feed.sql"
+    lines = [r for r in rows if r.file_name == "order_details_feed.sql"]
+    assert [int(r.statement.split("(")[2].split(",")[0]) for r in lines[:-1]] == list(range(1, 20001))
+    loaded = feed_jobs.load_feed(feed, feeds.order_details_feed_spec(), f"{scratch_dir}/out")
+    assert loaded.count() == 20000
+    assert loaded.filter("order_detail_id = order_id").count() == 20000
