@@ -79,15 +79,8 @@ def run_load_order_details_feed(
     )
 
 
-def run_load_insert_feeds(
-    spark: SparkSession,
-    source_dir: str,
-    load_time: str = DEFAULT_LOAD_TIME,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Load all five dump files; one summary row per file."""
-    out = job_dir(spark, "loaded_feeds", source_dir, output_dir)
-    feed = read_table(spark, source_dir, "feed_statements")
+def load_all_feeds(feed: DataFrame, out: str, load_time: str = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Load all five dump files of ``feed``; one row per table with loaded and rejected lines."""
     line_counts = feed.groupBy("file_name").agg(F.count("*").alias("lines"))
     parts = []
     for spec in feeds.SPECS.values():
@@ -99,34 +92,6 @@ def run_load_insert_feeds(
                 "rows_loaded",
             )
         )
-    summary = reduce(DataFrame.unionByName, parts)
-    return summary.join(line_counts, "file_name", "left").select(
-        "table_name",
-        "rows_loaded",
-        (F.coalesce(F.col("lines"), F.lit(0)) - F.col("rows_loaded")).alias("lines_rejected"),
-    )
-
-
-def load_dump_folder(
-    spark: SparkSession, dump_dir: str, output_dir: str, load_time: str = DEFAULT_LOAD_TIME
-) -> DataFrame:
-    """Load the ``*.sql`` dump files of a folder; one summary row per file kind.
-
-    The files are read as text with their line positions (see
-    ``feeds.read_dump_files``) and then loaded exactly like the dump table.
-    """
-    feed = feeds.read_dump_files(spark, dump_dir)
-    line_counts = feed.groupBy("file_name").agg(F.count("*").alias("lines"))
-    parts = []
-    for spec in feeds.SPECS.values():
-        loaded = load_feed(feed, spec, output_dir, load_time)
-        parts.append(
-            loaded.agg(F.count("*").alias("rows_loaded")).select(
-                F.lit(spec.output).alias("table_name"),
-                F.lit(spec.file_name).alias("file_name"),
-                "rows_loaded",
-            )
-        )
     return (
         reduce(DataFrame.unionByName, parts)
         .join(line_counts, "file_name", "left")
@@ -138,6 +103,24 @@ def load_dump_folder(
     )
 
 
+def run_load_insert_feeds(
+    spark: SparkSession,
+    source_dir: str,
+    load_time: str = DEFAULT_LOAD_TIME,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load the five dump files kept in the ``feed_statements`` table."""
+    out = job_dir(spark, "loaded_feeds", source_dir, output_dir)
+    return load_all_feeds(read_table(spark, source_dir, "feed_statements"), out, load_time)
+
+
+def load_dump_folder(
+    spark: SparkSession, dump_dir: str, output_dir: str, load_time: str = DEFAULT_LOAD_TIME
+) -> DataFrame:
+    """Load the ``*.sql`` dump files of a folder, read as text with line positions."""
+    return load_all_feeds(feeds.read_dump_files(spark, dump_dir), output_dir, load_time)
+
+
 def accept_order_batch(parsed_orders: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split parsed orders into rows that pass the table's checks and rejects."""
     known = customers.select(F.col("customer_id").alias("_known"))

@@ -193,3 +193,15 @@ def test_dump_files_read_in_line_order(spark, scratch_dir):
     loaded = feed_jobs.load_feed(feed, feeds.order_details_feed_spec(), f"{scratch_dir}/out")
     assert loaded.count() == 20000
     assert loaded.filter("order_detail_id = order_id").count() == 20000
+
+
+def test_load_dump_folder_matches_table_load(spark, odd, scratch_dir):
+    feed = read_table(spark, odd, "feed_statements").collect()
+    folder = f"{scratch_dir}/dumps"
+    os.makedirs(folder)
+    for name in feeds.SPECS:
+        with open(f"{folder}/{name}", "w") as fh:
+            fh.write("\n".join(r.statement for r in sorted(feed, key=lambda r: r.stmt_id) if r.file_name == name))
+    from_files = feed_jobs.load_dump_folder(spark, folder, f"{scratch_dir}/a")
+    from_table = feed_jobs.run_load_insert_feeds(spark, odd, output_dir=f"{scratch_dir}/b")
+    assert sorted(tuple(r) for r in from_files.collect()) == sorted(tuple(r) for r in from_table.collect())
