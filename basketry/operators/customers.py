@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from basketry.functions import full_name, line_total, money_sum, months_before, parse_day
 from basketry.functions.dates import ntz_literal
 from basketry.operators.revenue import distinct_lines
+from basketry.sources.storage import ensure_checkpoint_dir
 
 
 def _named(customers: DataFrame, name_column: str = "customer_name") -> DataFrame:
@@ -87,16 +88,41 @@ def orders_by_amount(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def top_k_of_known_customers(
+    orders: DataFrame, customers: DataFrame, order: list, k: int, oversample: int = 4
+) -> DataFrame:
+    """The first k orders by ``order`` among orders of known customers.
+
+    Joining every order to the customers would shuffle the whole orders
+    table.  Instead the first ``oversample × k`` orders that name a customer
+    are taken with a bounded sort (no shuffle of the table) and only they are
+    checked against the customers.  If at least k of them are known, the
+    answer is among them: every order outside them comes later in
+    ``order``.  Otherwise the full semi join is used.  The candidate set is
+    checkpointed so it is computed once.
+    """
+    ensure_checkpoint_dir(orders.sparkSession)
+    named = orders.filter(F.col("customer_id").isNotNull())
+    candidates = named.orderBy(*order).limit(oversample * k).checkpoint()
+    known_ids = customers.select("customer_id")
+    known = candidates.join(known_ids, "customer_id", "left_semi")
+    if known.count() < k and candidates.count() == oversample * k:
+        known = named.join(known_ids, "customer_id", "left_semi")
+    return known.orderBy(*order).limit(k)
+
+
 def top_orders_by_amount(orders: DataFrame, customers: DataFrame, k: int = 100) -> DataFrame:
     """The k largest orders of known customers.
 
-    Orders are narrowed to known customers with a semi join, cut to k by a
-    bounded sort, and only those k rows are joined to the names.
+    Cut to k with ``top_k_of_known_customers``; only those k rows are joined
+    to the names.
     """
-    known = orders.select("order_id", "customer_id", "total_amount").join(
-        customers.select("customer_id"), "customer_id", "left_semi"
+    top = top_k_of_known_customers(
+        orders.select("order_id", "customer_id", "total_amount"),
+        customers,
+        [F.desc("total_amount"), F.asc("order_id")],
+        k,
     )
-    top = known.orderBy(F.desc("total_amount"), "order_id").limit(k)
     return (
         top.join(_named(customers, "full_name"), "customer_id")
         .orderBy(F.desc("total_amount"), "order_id")
@@ -134,10 +160,12 @@ def _with_contact(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def recent_orders(orders: DataFrame, customers: DataFrame, k: int = 1000) -> DataFrame:
     """The k newest orders of known customers, with name and email."""
-    known = orders.select("order_id", "customer_id", "order_date").join(
-        customers.select("customer_id"), "customer_id", "left_semi"
+    top = top_k_of_known_customers(
+        orders.select("order_id", "customer_id", "order_date"),
+        customers,
+        [F.desc("order_date"), F.asc("order_id")],
+        k,
     )
-    top = known.orderBy(F.desc("order_date"), "order_id").limit(k)
     return _with_contact(top, customers)
 
 

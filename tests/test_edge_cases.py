@@ -379,3 +379,15 @@ def test_dense_ids_across_many_buckets(spark):
     df = spark.createDataFrame([(i,) for i in ids], "stmt_id bigint")
     got = {r.stmt_id: r.n for r in dense_ids(df, "stmt_id", "n", rows_per_bucket=2).collect()}
     assert got == {v: k + 1 for k, v in enumerate(sorted(ids))}
+
+
+def test_top_k_of_known_customers_falls_back_when_candidates_are_unknown(spark):
+    cust = spark.createDataFrame([(1, "A", "B", "a@b.cd", "p")], SHOP_CUSTOMERS)
+    orders = orders_df(
+        spark,
+        [(i, 99, f"2024-05-{30 - i:02d} 00:00:00", "1.00") for i in range(1, 9)]
+        + [(20, 1, "2024-04-01 00:00:00", "1.00"), (21, 1, "2024-03-01 00:00:00", "1.00")],
+    )
+    order = [F.desc("order_date"), F.asc("order_id")]
+    top = customers.top_k_of_known_customers(orders, cust, order, 2, oversample=2)
+    assert [r.order_id for r in top.collect()] == [20, 21]
