@@ -22,6 +22,15 @@ def add_quantity_lock_column(products: DataFrame) -> DataFrame:
     return products.withColumn("quantity_lock", F.lit(0).cast("tinyint"))
 
 
+def read_lockable_products(spark, path: str) -> DataFrame:
+    """Products stored at ``path``, files with and without the flag alike.
+
+    The schema is merged across files, so rows written before the flag was
+    added (or later without it) are read too and get its default 0.
+    """
+    return with_lock_default(spark.read.option("mergeSchema", "true").parquet(path))
+
+
 def with_lock_default(products: DataFrame) -> DataFrame:
     """Read side of the flag: rows written without it read as 0."""
     if "quantity_lock" not in products.columns:

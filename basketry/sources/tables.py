@@ -9,6 +9,7 @@ types differ from the declaration.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
     DateType,
@@ -116,6 +117,49 @@ SCHEMAS: dict[str, StructType] = {
 ROW_ID = {name: schema.fields[0].name for name, schema in SCHEMAS.items()}
 
 
+# Values a column takes when a row is written without it, per the shop
+# schema: money and counts 0, order dates the load time, contact strings ''.
+# Columns not listed default to NULL.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "shop_products": {"price": "0.00", "stock_quantity": 0},
+    "shop_orders": {"order_date": "LOAD_TIME", "total_amount": "0.00"},
+    "order_details": {"quantity": 0, "unit_price": "0.00"},
+    "userinfo": {
+        "name": "",
+        "email": "",
+        "password": "",
+        "address": "",
+        "city": "",
+        "state_id": 0,
+        "zip": "",
+        "country_id": 0,
+        "account_type": "",
+        "closest_airport": "",
+    },
+}
+
+
+def apply_defaults(df: DataFrame, table: str, load_time: str | None = None) -> DataFrame:
+    """``df`` with every declared column of ``table``, missing ones defaulted.
+
+    Columns ``df`` lacks take the schema default (``LOAD_TIME`` is
+    ``load_time``, or the session's local time); present columns are cast to
+    their declared type and an explicit NULL stays NULL.
+    """
+    defaults = DEFAULTS.get(table, {})
+    present = {c.lower(): c for c in df.columns}
+    out = []
+    for field in SCHEMAS[table].fields:
+        if field.name.lower() in present:
+            value = F.col(present[field.name.lower()])
+        elif defaults.get(field.name) == "LOAD_TIME":
+            value = F.expr(f"TIMESTAMP_NTZ '{load_time}'") if load_time else F.localtimestamp()
+        else:
+            value = F.lit(defaults.get(field.name))
+        out.append(value.cast(field.dataType).alias(field.name))
+    return df.select(*out)
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not carry its declared columns and types."""
 

@@ -181,3 +181,24 @@ def test_clustered_users_state_lookup(spark):
     assert contacts.count_users_by_state(users, 100).first().n == 100
     assert contacts.user_addresses_by_state(users, 100).count() == 100
     assert contacts.count_loaded_users(users, "john.smith@").first().total_records_inserted == 10_000
+
+
+def test_lock_flag_defaults_for_rows_written_without_it(spark, scratch_dir):
+    from basketry.operators import updates
+
+    products = read_table(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001", "shop_products")
+    updates.add_quantity_lock_column(products.limit(5)).write.parquet(f"{scratch_dir}/p")
+    products.limit(3).write.mode("append").parquet(f"{scratch_dir}/p")
+    flags = [r.quantity_lock for r in updates.read_lockable_products(spark, f"{scratch_dir}/p").collect()]
+    assert flags == [0] * 8
+
+
+def test_apply_defaults_fills_only_missing_columns(spark):
+    from basketry.sources.tables import apply_defaults
+
+    rows = spark.createDataFrame([(1, None)], "customer_id bigint, total_amount decimal(8,2)")
+    got = apply_defaults(rows, "shop_orders", "2025-01-01 00:00:00").first()
+    assert got.order_id is None and got.total_amount is None
+    assert got.order_date == dt.datetime(2025, 1, 1)
+    users = apply_defaults(spark.createDataFrame([(7,)], "id bigint"), "userinfo").first()
+    assert (users.name, users.state_id, users.dob) == ("", 0, None)
