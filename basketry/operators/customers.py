@@ -89,45 +89,38 @@ def orders_by_amount(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def top_k_of_known_customers(
-    orders: DataFrame, customers: DataFrame, order: list, k: int, oversample: int = 4
+    orders: DataFrame, contact: DataFrame, order: list, k: int, oversample: int = 4
 ) -> DataFrame:
-    """The first k orders by ``order`` among orders of known customers.
-
-    Joining every order to the customers would shuffle the whole orders
-    table.  Instead the first ``oversample × k`` orders that name a customer
-    are taken with a bounded sort (no shuffle of the table) and only they are
-    checked against the customers.  If at least k of them are known, the
-    answer is among them: every order outside them comes later in
-    ``order``.  Otherwise the full semi join is used.  The candidate set is
-    checkpointed so it is computed once.
+    """The first k orders by ``order`` among orders of known customers, with ``contact``.
+
+    ``contact`` holds ``customer_id`` (unique) and the customer columns to
+    attach.  Joining every order to the customers would shuffle the whole
+    orders table.  Instead the first ``oversample × k`` orders that name a
+    customer are taken with a bounded sort and only they are joined to the
+    customers, in the same join that attaches the contact columns.  If at
+    least k of them are known, the answer is among them: every other order
+    comes later in ``order``.  Otherwise the full join is used.  Candidates
+    and their matches are checkpointed, so each is computed once.
     """
     ensure_checkpoint_dir(orders.sparkSession)
     named = orders.filter(F.col("customer_id").isNotNull())
     candidates = named.orderBy(*order).limit(oversample * k).checkpoint()
-    known_ids = customers.select("customer_id")
-    known = candidates.join(known_ids, "customer_id", "left_semi")
+    known = candidates.join(contact, "customer_id").checkpoint()
     if known.count() < k and candidates.count() == oversample * k:
-        known = named.join(known_ids, "customer_id", "left_semi")
+        known = named.join(contact, "customer_id")
     return known.orderBy(*order).limit(k)
 
 
 def top_orders_by_amount(orders: DataFrame, customers: DataFrame, k: int = 100) -> DataFrame:
-    """The k largest orders of known customers.
-
-    Cut to k with ``top_k_of_known_customers``; only those k rows are joined
-    to the names.
-    """
+    """The k largest orders of known customers, with their names."""
+    order = [F.desc("total_amount"), F.asc("order_id")]
     top = top_k_of_known_customers(
         orders.select("order_id", "customer_id", "total_amount"),
-        customers,
-        [F.desc("total_amount"), F.asc("order_id")],
+        _named(customers, "full_name"),
+        order,
         k,
     )
-    return (
-        top.join(_named(customers, "full_name"), "customer_id")
-        .orderBy(F.desc("total_amount"), "order_id")
-        .select("order_id", "customer_id", "full_name")
-    )
+    return top.orderBy(*order).select("order_id", "customer_id", "full_name")
 
 
 def customers_by_total_spend(
@@ -147,34 +140,32 @@ def customers_by_total_spend(
     return ranked.limit(k) if k is not None else ranked
 
 
-def _with_contact(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    contact = customers.select(
+def _contact(customers: DataFrame) -> DataFrame:
+    return customers.select(
         "customer_id", full_name("first_name", "last_name").alias("full_name"), "email"
     )
-    return (
-        orders.join(contact, "customer_id")
-        .orderBy(F.desc("order_date"), "order_id")
-        .select("order_id", "full_name", "email")
-    )
+
+
+def _newest_first() -> list:
+    return [F.desc("order_date"), F.asc("order_id")]
 
 
 def recent_orders(orders: DataFrame, customers: DataFrame, k: int = 1000) -> DataFrame:
     """The k newest orders of known customers, with name and email."""
     top = top_k_of_known_customers(
-        orders.select("order_id", "customer_id", "order_date"),
-        customers,
-        [F.desc("order_date"), F.asc("order_id")],
-        k,
+        orders.select("order_id", "customer_id", "order_date"), _contact(customers), _newest_first(), k
     )
-    return _with_contact(top, customers)
+    return top.orderBy(*_newest_first()).select("order_id", "full_name", "email")
 
 
 def recent_orders_limit_first(orders: DataFrame, customers: DataFrame, k: int = 1000) -> DataFrame:
     """The k newest orders of all, then only those with a known customer."""
-    top = orders.select("order_id", "customer_id", "order_date").orderBy(
-        F.desc("order_date"), "order_id"
-    ).limit(k)
-    return _with_contact(top, customers)
+    top = orders.select("order_id", "customer_id", "order_date").orderBy(*_newest_first()).limit(k)
+    return (
+        top.join(_contact(customers), "customer_id")
+        .orderBy(*_newest_first())
+        .select("order_id", "full_name", "email")
+    )
 
 
 # Reference SQL (DuckDB) for the default parameters of each report.

@@ -202,3 +202,16 @@ def test_apply_defaults_fills_only_missing_columns(spark):
     assert got.order_date == dt.datetime(2025, 1, 1)
     users = apply_defaults(spark.createDataFrame([(7,)], "id bigint"), "userinfo").first()
     assert (users.name, users.state_id, users.dob) == ("", 0, None)
+
+
+def test_library_imports_without_a_session():
+    import subprocess
+    import sys
+
+    code = (
+        "import importlib, pkgutil, basketry\n"
+        "for m in pkgutil.walk_packages(basketry.__path__, 'basketry.'):\n"
+        "    importlib.import_module(m.name)\n"
+    )
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", code], check=True, cwd=root)
