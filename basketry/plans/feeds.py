@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.ids import dense_ids
 from basketry.sources import feeds
-from basketry.sources.storage import job_dir, path_exists
+from basketry.sources.storage import ensure_checkpoint_dir, job_dir, path_exists
 from basketry.sources.tables import read_table
 
 # Load time used for omitted order dates when none is given.
@@ -26,7 +26,8 @@ def load_feed(
 ) -> DataFrame:
     """Parse one dump file, write its typed table and rejects, read the table back."""
     spark = feed.sparkSession
-    parsed = feeds.parse_feed(feed, spec, load_time)
+    ensure_checkpoint_dir(spark)
+    parsed = feeds.parse_feed(feed, spec, load_time).checkpoint()
     rejected = feeds.rejected_lines(parsed)
     if spec.file_name == "customer_feed.sql":
         rows, repeats = feeds.load_customers(parsed)
@@ -153,13 +154,13 @@ def append_order_batch(
     the same ids.
     """
     spark = orders.sparkSession
-    accepted, rejected = accept_order_batch(parsed_orders, customers)
+    accepted, rejected = accept_order_batch(parsed_orders.drop("order_id"), customers)
     existing = [orders.select("order_id")]
     if path_exists(spark, appended_dir):
         earlier = spark.read.parquet(appended_dir)
         existing.append(earlier.filter(F.col("batch_id") != batch_id).select("order_id"))
     top = reduce(DataFrame.unionByName, existing).agg(F.max("order_id")).first()[0] or 0
-    numbered = dense_ids(accepted.drop("order_id"), "stmt_id", "_rank")
+    numbered = dense_ids(accepted, "stmt_id", "_rank")
     rows = numbered.select(
         "stmt_id",
         (F.lit(top) + F.col("_rank")).cast("bigint").alias("order_id"),
@@ -188,11 +189,15 @@ def run_append_order_batch(
     out = job_dir(spark, "appended_orders", source_dir, output_dir)
     feed = read_table(spark, source_dir, "feed_statements")
     spec = feeds.order_feed_spec()
-    parsed = feeds.accepted_rows(feeds.parse_feed(feed, spec, load_time), spec)
+    ensure_checkpoint_dir(spark)
+    parsed = feeds.parse_feed(feed, spec, load_time).checkpoint()
+    valid = parsed.filter(F.col("reason").isNull()).select(
+        "stmt_id", *[c.name for c in spec.columns]
+    )
     return append_order_batch(
         read_table(spark, source_dir, "shop_orders"),
         read_table(spark, source_dir, "shop_customers"),
-        parsed,
+        valid,
         f"{out}/orders_appended",
         batch_id,
     )
