@@ -1,4 +1,7 @@
-"""Hand-built rows for the cases the shop tables may not show on their own."""
+"""Hand-built rows for the cases the shop tables may not show on their own.
+
+Every customer, email, order and product below is made up for the tests.
+"""
 
 from __future__ import annotations
 
