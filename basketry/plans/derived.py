@@ -77,7 +77,7 @@ def run_big_spenders_from_summary(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Build the summary, then read one month's big spenders from it."""
-    out = job_dir(spark, "monthly_customer_summary", source_dir, output_dir)
+    out = job_dir(spark, "summary_for_big_spenders", source_dir, output_dir)
     summary = write_monthly_summary(_t(spark, source_dir, "shop_orders"), out)
     return derived.big_spenders_from_summary(summary, month, threshold)
 

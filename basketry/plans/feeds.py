@@ -40,7 +40,7 @@ def load_feed(
 
 
 def _run(spark: SparkSession, source_dir: str, file_name: str, load_time: str, output_dir: str | None):
-    out = job_dir(spark, "loaded_feeds", source_dir, output_dir)
+    out = job_dir(spark, f"loaded_{file_name.removesuffix('.sql')}", source_dir, output_dir)
     feed = read_table(spark, source_dir, "feed_statements")
     return load_feed(feed, feeds.SPECS[file_name], out, load_time)
 
