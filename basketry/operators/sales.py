@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions import line_total, money_sum, month_range
 from basketry.operators.revenue import distinct_lines
+from basketry.sources.storage import ensure_checkpoint_dir
 
 
 def orders_in_month(orders: DataFrame, month: str | dt.date) -> DataFrame:
@@ -189,12 +190,17 @@ def bought_together_products(
        ``block`` products; block pair (i, j) of an order is its own join
        key, so a huge order is spread over many tasks instead of one.
     4. Pair counts are partial-aggregated before their shuffle.
+
+    The baskets are checkpointed once, since steps 2 and 3 read them three
+    times.
     """
+    ensure_checkpoint_dir(lines.sparkSession)
     baskets = (
         lines.filter(F.col("order_id").isNotNull())
         .select("order_id", "product_id")
         .join(products.select("product_id"), "product_id", "left_semi")
         .distinct()
+        .checkpoint()
     )
     frequent = (
         baskets.groupBy("product_id")
