@@ -46,7 +46,7 @@ def search_prefix(products: DataFrame, term: str) -> DataFrame:
     return products.filter(hit)
 
 
-# Reference SQL (DuckDB) for the default parameters of each lookup.
+# Expected results as DuckDB SQL for the default parameters of each lookup.
 LOW_STOCK_PRODUCTS_SQL = """
 SELECT product_id, name, stock_quantity FROM shop_products WHERE stock_quantity < 10
 """

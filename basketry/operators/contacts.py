@@ -41,7 +41,7 @@ def count_loaded_users(users: DataFrame, prefix: str) -> DataFrame:
     return users.filter(hit).agg(F.count("*").alias("total_records_inserted"))
 
 
-# Reference SQL (DuckDB) for the default parameters.
+# Expected results as DuckDB SQL for the default parameters.
 COUNT_USERS_BY_NAME_STATE_SQL = """
 SELECT CAST(COUNT(*) AS BIGINT) AS n FROM userinfo
 WHERE state_id = 12 AND strip_accents(lower(name)) = strip_accents(lower('Vela Quorn'))

@@ -168,7 +168,7 @@ def recent_orders_limit_first(orders: DataFrame, customers: DataFrame, k: int =
     )
 
 
-# Reference SQL (DuckDB) for the default parameters of each report.
+# Expected results as DuckDB SQL for the default parameters of each report.
 HIGH_VALUE_CUSTOMERS_SQL = """
 WITH lines AS (SELECT DISTINCT * FROM order_details),
 s AS (SELECT o.customer_id, SUM(l.quantity * l.unit_price) AS spend

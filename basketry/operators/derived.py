@@ -110,7 +110,7 @@ def orders_with_calendar(orders: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the default parameters.
+# Expected results as DuckDB SQL for the default parameters.
 BUILD_ORDER_LINES_WIDE_SQL = """
 SELECT l.order_detail_id, o.customer_id, c.first_name, c.last_name, l.order_id, o.order_date,
        l.product_id, p.name AS product_name, l.quantity, l.unit_price,

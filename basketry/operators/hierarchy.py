@@ -198,7 +198,7 @@ def category_revenue_rollup(
     )
 
 
-# Reference SQL (DuckDB): the same expansion as a recursive query.
+# Expected results as DuckDB SQL: the same expansion as a recursive query.
 CATEGORY_HIERARCHY_SQL = """
 WITH RECURSIVE t AS (
   SELECT category_id, name, description, parent_category_id, 0 AS level,

@@ -257,7 +257,7 @@ def split_clean(
     return clean, quarantined
 
 
-# Reference SQL (DuckDB) over the shop tables.
+# Expected results as DuckDB SQL over the shop tables.
 CHECK_NOT_NULL_SQL = """
 SELECT DISTINCT * FROM (
   SELECT 'shop_categories' AS table_name, category_id AS row_id, 'not_null:category_name' AS rule
@@ -381,7 +381,7 @@ CHECK_SHOP_INTEGRITY_SQL = "SELECT DISTINCT * FROM (" + " UNION ALL ".join(
     ]
 ) + ")"
 
-# Reference SQL (DuckDB): every rule's violations among the order lines.
+# Expected results as DuckDB SQL: every rule's violations among the order lines.
 ORDER_DETAILS_CHECKS_SQL = (
     "SELECT * FROM (" + CHECK_SHOP_INTEGRITY_SQL + ") WHERE table_name = 'order_details'"
 )

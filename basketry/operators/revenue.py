@@ -106,7 +106,7 @@ def daily_revenue_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFra
     )
 
 
-# Reference SQL (DuckDB) for the default parameters of each report.
+# Expected results as DuckDB SQL for the default parameters of each report.
 DAILY_REVENUE_SQL = """
 WITH lines AS (SELECT DISTINCT * FROM order_details),
 day_orders AS (
@@ -148,7 +148,7 @@ SELECT report_date,
 FROM j GROUP BY report_date
 """
 
-# Reference SQL (DuckDB): line revenue of every day that has a line.
+# Expected results as DuckDB SQL: line revenue of every day that has a line.
 ALL_DAYS_REVENUE_SQL = """
 WITH lines AS (SELECT DISTINCT * FROM order_details)
 SELECT CAST(o.order_date AS DATE) AS report_date,

@@ -241,7 +241,7 @@ def bought_together_products(
     )
 
 
-# Reference SQL (DuckDB) for the default parameters of each report.
+# Expected results as DuckDB SQL for the default parameters of each report.
 ORDERS_IN_MONTH_SQL = """
 SELECT order_id FROM shop_orders
 WHERE order_date >= TIMESTAMP '2024-03-01' AND order_date < TIMESTAMP '2024-04-01'

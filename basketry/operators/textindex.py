@@ -74,7 +74,7 @@ def search_fulltext(
     )
 
 
-# Reference SQL (DuckDB): postings with the same word rule.
+# Expected results as DuckDB SQL: postings with the same word rule.
 BUILD_PRODUCT_TEXT_INDEX_SQL = r"""
 WITH w AS (
   SELECT product_id, unnest(list_concat(

@@ -137,7 +137,7 @@ def apply_stock_updates_once(products: DataFrame, updates: DataFrame) -> DataFra
     return merged.select(*out)
 
 
-# Reference SQL (DuckDB) for the default parameters.
+# Expected results as DuckDB SQL for the default parameters.
 APPLY_PROTECTED_UPDATES_SQL = """
 WITH r AS (
   SELECT u.*, p.stock_quantity AS stored,

@@ -68,7 +68,7 @@ def _count_of(name: str, sql: str) -> str:
     return f"SELECT '{name}' AS report_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql})"
 
 
-# Reference SQL (DuckDB): row counts of the default nightly reports.
+# Expected results as DuckDB SQL: row counts of the default nightly reports.
 NIGHTLY_REPORT_PACK_SQL = "\nUNION ALL ".join(
     [
         _count_of("daily_revenue", revenue.DAILY_REVENUE_SQL),

@@ -116,10 +116,10 @@ def run_apply_stock_updates_once(
     return read_current(spark, out).select("product_id", "stock_quantity", "quantity_lock", "status")
 
 
-# Reference SQL (DuckDB): a reload leaves exactly the new rows.
+# Expected results as DuckDB SQL: a reload leaves exactly the new rows.
 RELOAD_TABLE_SQL = "SELECT * FROM shop_products"
 
-# Reference SQL (DuckDB): row counts of the typed tables.
+# Expected results as DuckDB SQL: row counts of the typed tables.
 LOAD_SHOP_TABLES_SQL = "\nUNION ALL ".join(
     f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM {name}"
     for name in LOADED

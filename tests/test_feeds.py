@@ -74,7 +74,7 @@ def typed(token: str, spec: feeds.FeedColumn):
     return value, True
 
 
-def reference_load(lines: list[tuple[int, str]], spec: feeds.FeedSpec) -> list[tuple]:
+def line_by_line_load(lines: list[tuple[int, str]], spec: feeds.FeedSpec) -> list[tuple]:
     """Load ``lines`` one by one, as the dump loader is specified to."""
     out = []
     for stmt_id, statement in sorted(lines):
@@ -123,7 +123,7 @@ def test_loaders_match_line_by_line_reading(spark, odd, scratch_dir, file_name):
     spec = feeds.SPECS[file_name]
     feed = read_table(spark, odd, "feed_statements")
     lines = [(r.stmt_id, r.statement) for r in feed.filter(feed.file_name == file_name).collect()]
-    want = reference_load(lines, spec)
+    want = line_by_line_load(lines, spec)
     got_df = feed_jobs.load_feed(feed, spec, scratch_dir, LOAD_TIME)
     cols = ["stmt_id"] + ([spec.id_column] if spec.id_column else []) + [c.name for c in spec.columns]
     got = sorted(tuple(r) for r in got_df.select(*cols).collect())

@@ -1,4 +1,4 @@
-"""Every job with reference SQL equals it, on the smallest tables and the odd ones.
+"""Every job with DuckDB SQL equals it, on the smallest tables and the odd ones.
 
 The odd tables carry NULL links, repeated rows and repeated keys.  Reports
 with a defined row order are compared in order.
@@ -105,14 +105,14 @@ def _id(case):
 
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 @pytest.mark.parametrize("case", CASES, ids=_id)
-def test_report_equals_reference(spark, request, folder, case):
+def test_report_equals_duckdb(spark, request, folder, case):
     source = request.getfixturevalue(folder)
     run, sql, ordered = case
     assert_same_rows(rows_of(run(spark, source)), sql_rows(source, sql), ordered)
 
 
 @pytest.mark.parametrize("case", WRITING, ids=_id)
-def test_written_table_equals_reference(spark, odd, scratch_dir, case):
+def test_written_table_equals_duckdb(spark, odd, scratch_dir, case):
     run, sql, ordered = case
     got = rows_of(run(spark, odd, output_dir=scratch_dir))
     assert_same_rows(got, sql_rows(odd, sql), ordered)
