@@ -37,9 +37,13 @@ def run_build_order_lines_wide(
 
 
 def write_monthly_summary(orders: DataFrame, path: str) -> DataFrame:
-    """Build the whole monthly summary at ``path`` (partitioned by month)."""
+    """Build the whole monthly summary at ``path`` (partitioned by month).
+
+    Rows are range-partitioned by month first, so each task writes into few
+    month folders.
+    """
     months = orders.select(derived.order_month().alias("month")).distinct()
-    rows = derived.summary_rows(orders, months)
+    rows = derived.summary_rows(orders, months).repartitionByRange("month", "customer_id")
     rows.write.mode("overwrite").partitionBy("month").parquet(path)
     return derived.read_summary(orders.sparkSession.read.parquet(path))
 
@@ -52,7 +56,7 @@ def refresh_monthly_summary(orders: DataFrame, changed: DataFrame, path: str) ->
     neither read from ``orders`` nor rewritten.
     """
     months = derived.touched_months(changed)
-    rows = derived.summary_rows(orders, months)
+    rows = derived.summary_rows(orders, months).repartitionByRange("month", "customer_id")
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -100,7 +104,11 @@ def run_write_orders_by_month(
     """Orders partitioned by ``order_month``; a month filter reads one folder."""
     out = job_dir(spark, "orders_by_month", source_dir, output_dir)
     orders = derived.orders_with_calendar(_t(spark, source_dir, "shop_orders"))
-    orders.write.mode("overwrite").partitionBy("order_month").parquet(out)
+    # Each task takes a contiguous date range, so it writes into one or two
+    # month folders instead of a small file into every month.
+    orders.repartitionByRange("order_date").sortWithinPartitions("order_date").write.mode(
+        "overwrite"
+    ).partitionBy("order_month").parquet(out)
     return spark.read.parquet(out).select(
         "order_id", "customer_id", "order_date", "total_amount", "order_day", "order_month"
     )
