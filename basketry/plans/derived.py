@@ -13,8 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions import parse_day
-from basketry.operators import customers, derived, textindex
-from basketry.sources.storage import job_dir, read_current, replace_table, write_new_version
+from basketry.operators import catalog, customers, derived, textindex
+from basketry.sources.storage import (
+    job_dir,
+    list_children,
+    read_current,
+    replace_table,
+    write_new_version,
+)
 from basketry.sources.tables import read_table
 
 
@@ -203,3 +209,78 @@ def run_write_order_lines_product_lookup(
     )
     write_sorted_copy(narrow, out, ["product_id"], ["product_id", "quantity", "unit_price"])
     return spark.read.parquet(out)
+
+
+def partition_values(spark: SparkSession, table_dir: str, column: str) -> list[str]:
+    """Values of a partition column, read from the folder names (no data scan)."""
+    prefix = f"{column}="
+    return sorted(
+        name[len(prefix):] for name in list_children(spark, table_dir) if name.startswith(prefix)
+    )
+
+
+def newest_months_holding(
+    spark: SparkSession, layout_dir: str, customers_df: DataFrame, k: int
+) -> list[str]:
+    """Newest ``order_month`` partitions that together hold k known-customer orders.
+
+    One small count per month, newest first; all months if there are fewer
+    than k such orders.
+    """
+    orders = spark.read.parquet(layout_dir)
+    known_ids = customers_df.select("customer_id")
+    chosen, found = [], 0
+    for month in reversed(partition_values(spark, layout_dir, "order_month")):
+        chosen.append(month)
+        in_month = orders.filter(F.col("order_month") == F.lit(month).cast("date"))
+        found += (
+            in_month.filter(F.col("customer_id").isNotNull())
+            .join(known_ids, "customer_id", "left_semi")
+            .count()
+        )
+        if found >= k:
+            break
+    return chosen
+
+
+def recent_orders_by_month(
+    spark: SparkSession, layout_dir: str, customers_df: DataFrame, k: int = 1000
+) -> DataFrame:
+    """The k newest orders of known customers, read newest month first.
+
+    ``layout_dir`` holds orders partitioned by ``order_month``.  Every order
+    of an older month is older than every order of a newer one, so the
+    answer lies in the newest months that together hold k orders of known
+    customers (``newest_months_holding``); no other month is read.
+    """
+    chosen = newest_months_holding(spark, layout_dir, customers_df, k)
+    months = [F.lit(m).cast("date") for m in chosen]
+    orders = spark.read.parquet(layout_dir)
+    recent = orders.filter(F.col("order_month").isin(*months)) if months else orders.limit(0)
+    return customers.recent_orders(recent, customers_df, k)
+
+
+def run_recent_orders_from_layout(
+    spark: SparkSession, source_dir: str, k: int = 1000, output_dir: str | None = None
+) -> DataFrame:
+    """Write the month-partitioned orders, then read the newest orders from them."""
+    out = job_dir(spark, "recent_orders_layout", source_dir, output_dir)
+    run_write_orders_by_month(spark, source_dir, output_dir=out)
+    return recent_orders_by_month(spark, out, _t(spark, source_dir, "shop_customers"), k)
+
+
+def low_stock_from_lookup(lookup: DataFrame, threshold: int = 10) -> DataFrame:
+    """Low-stock products from the stock-sorted copy.
+
+    The filter is pushed into the scan; since the copy is sorted by stock,
+    only the files and row groups whose stock range starts below the
+    threshold are read.
+    """
+    return catalog.low_stock_products(lookup, threshold)
+
+
+def run_low_stock_from_lookup(
+    spark: SparkSession, source_dir: str, threshold: int = 10, output_dir: str | None = None
+) -> DataFrame:
+    lookup = run_write_products_stock_lookup(spark, source_dir, output_dir)
+    return low_stock_from_lookup(lookup, threshold)

@@ -89,6 +89,8 @@ WRITING = [
     (derived_jobs.run_write_userinfo_state_lookup, derived.WRITE_USERINFO_STATE_LOOKUP_SQL, False),
     (derived_jobs.run_write_products_stock_lookup, derived.WRITE_PRODUCTS_STOCK_LOOKUP_SQL, False),
     (derived_jobs.run_write_order_lines_product_lookup, derived.WRITE_ORDER_LINES_PRODUCT_LOOKUP_SQL, False),
+    (derived_jobs.run_recent_orders_from_layout, customers.RECENT_ORDERS_SQL, True),
+    (derived_jobs.run_low_stock_from_lookup, catalog.LOW_STOCK_PRODUCTS_SQL, False),
     (derived_jobs.run_build_product_text_index, textindex.BUILD_PRODUCT_TEXT_INDEX_SQL, False),
     (table_jobs.run_reload_table, table_jobs.RELOAD_TABLE_SQL, False),
     (table_jobs.run_add_quantity_lock_column, updates.ADD_QUANTITY_LOCK_COLUMN_SQL, False),

@@ -215,3 +215,17 @@ def test_library_imports_without_a_session():
     )
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     subprocess.run([sys.executable, "-c", code], check=True, cwd=root)
+
+
+def test_newest_orders_read_only_the_newest_months(spark, sf001, scratch_dir):
+    layout = f"{scratch_dir}/by_month"
+    derived_jobs.run_write_orders_by_month(spark, sf001, output_dir=layout)
+    all_months = derived_jobs.partition_values(spark, layout, "order_month")
+    chosen = derived_jobs.newest_months_holding(spark, layout, read_table(spark, sf001, "shop_customers"), 100)
+    assert chosen == list(reversed(all_months))[: len(chosen)]
+    assert len(chosen) < len(all_months) / 4
+
+
+def test_stock_lookup_pushes_the_threshold_into_the_scan(spark, sf001, scratch_dir):
+    low = derived_jobs.run_low_stock_from_lookup(spark, sf001, output_dir=scratch_dir)
+    assert "PushedFilters: [IsNotNull(stock_quantity), LessThan(stock_quantity,10)]" in _plan(low)
