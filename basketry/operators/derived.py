@@ -80,7 +80,8 @@ def summary_rows(orders: DataFrame, months: DataFrame) -> DataFrame:
 
 def touched_months(changed: DataFrame) -> DataFrame:
     """Distinct months of the changed orders' dates (old and new rows alike)."""
-    return changed.filter(F.col("order_date").isNotNull()).select(order_month().alias("month")).distinct()
+    dated = changed.filter(F.col("order_date").isNotNull())
+    return dated.select(order_month().alias("month")).distinct()
 
 
 def read_summary(stored: DataFrame) -> DataFrame:

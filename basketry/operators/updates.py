@@ -92,10 +92,12 @@ def apply_protected_updates(
     out = []
     for c in products.columns:
         if c in columns:
-            out.append(F.coalesce(F.col(f"last_{c}.v"), F.col(c)).cast(products.schema[c].dataType).alias(c))
+            latest = F.coalesce(F.col(f"last_{c}.v"), F.col(c))
+            out.append(latest.cast(products.schema[c].dataType).alias(c))
         else:
             out.append(F.col(c))
-    out.append(F.coalesce(F.col("rejected_requests"), F.lit(0)).cast("bigint").alias("rejected_requests"))
+    rejected = F.coalesce(F.col("rejected_requests"), F.lit(0)).cast("bigint")
+    out.append(rejected.alias("rejected_requests"))
     return merged.select(*out)
 
 
@@ -105,7 +107,12 @@ def fail_on_rejected(requests: DataFrame) -> DataFrame:
         "status",
         F.when(
             F.col("status") == REJECTED,
-            F.raise_error(F.concat(F.lit("update rejected for protected product "), F.col("product_id").cast("string"))),
+            F.raise_error(
+                F.concat(
+                    F.lit("update rejected for protected product "),
+                    F.col("product_id").cast("string"),
+                )
+            ),
         ).otherwise(F.col("status")),
     )
 
