@@ -245,16 +245,22 @@ def check_all(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([row_local, check_unique(tables), check_foreign_keys(tables)])
 
 
-def split_clean(
-    table: str, df: DataFrame, violations: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``table`` without any violation, and the others with their rules."""
+def with_status(table: str, df: DataFrame, violations: DataFrame) -> DataFrame:
+    """Rows of ``table`` with ``status`` (``clean`` or ``quarantine``) and their ``rules``.
+
+    One left join against the violations (at most one row per row id, so
+    a repeated id still joins to a single row of rules); clean rows carry no
+    rules.
+    """
     key = ROW_ID[table]
-    mine = violations.filter(F.col("table_name") == table)
-    rules = mine.groupBy("row_id").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
-    clean = df.join(mine.select(F.col("row_id").alias(key)), key, "left_anti")
-    quarantined = df.join(rules.withColumnRenamed("row_id", key), key)
-    return clean, quarantined
+    rules = (
+        violations.filter(F.col("table_name") == table)
+        .groupBy("row_id")
+        .agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+        .withColumnRenamed("row_id", key)
+    )
+    status = F.when(F.col("rules").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    return df.join(rules, key, "left").withColumn("status", status)
 
 
 # Expected results as DuckDB SQL over the shop tables.

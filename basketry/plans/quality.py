@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.operators import quality
 from basketry.sources.storage import job_dir, replace_table
@@ -47,16 +48,28 @@ def run_check_shop_integrity(
 ) -> DataFrame:
     """Whole validation job.
 
-    Writes ``violations``, then for every table a ``clean/<table>`` copy
-    without violating rows and a ``quarantine/<table>`` copy of the
-    violating rows with their rules.  Every output is overwritten, so a
-    rerun replaces it.  Returns the violations read back.
+    Writes ``violations``, then every table once, partitioned by ``status``:
+    ``rows/<table>/status=clean`` holds the rows without violations and
+    ``rows/<table>/status=quarantine`` the others with their rules.  Every
+    output is overwritten, so a rerun replaces it.  Returns the violations
+    read back.
     """
     out = job_dir(spark, "check_shop_integrity", source_dir, output_dir)
     tables = _tables(spark, source_dir, SIX)
     violations = replace_table(quality.check_all(tables), f"{out}/violations")
     for name, df in tables.items():
-        clean, quarantined = quality.split_clean(name, df, violations)
-        clean.write.mode("overwrite").parquet(f"{out}/clean/{name}")
-        quarantined.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
+        checked = quality.with_status(name, df, violations)
+        checked.write.mode("overwrite").partitionBy("status").parquet(f"{out}/rows/{name}")
     return violations
+
+
+def clean_rows(spark: SparkSession, integrity_dir: str, table: str) -> DataFrame:
+    """Rows of ``table`` without violations, as written by the validation job."""
+    rows = spark.read.parquet(f"{integrity_dir}/rows/{table}")
+    return rows.filter(F.col("status") == "clean").drop("rules", "status")
+
+
+def quarantined_rows(spark: SparkSession, integrity_dir: str, table: str) -> DataFrame:
+    """Rows of ``table`` with violations and their rules."""
+    rows = spark.read.parquet(f"{integrity_dir}/rows/{table}")
+    return rows.filter(F.col("status") == "quarantine").drop("status")

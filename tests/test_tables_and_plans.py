@@ -229,3 +229,19 @@ def test_newest_orders_read_only_the_newest_months(spark, sf001, scratch_dir):
 def test_stock_lookup_pushes_the_threshold_into_the_scan(spark, sf001, scratch_dir):
     low = derived_jobs.run_low_stock_from_lookup(spark, sf001, output_dir=scratch_dir)
     assert "PushedFilters: [IsNotNull(stock_quantity), LessThan(stock_quantity,10)]" in _plan(low)
+
+
+def test_integrity_job_splits_every_row_into_clean_or_quarantine(spark, odd, scratch_dir):
+    from basketry.plans import quality as quality_jobs
+
+    violations = quality_jobs.run_check_shop_integrity(spark, odd, output_dir=scratch_dir)
+    for table in quality_jobs.SIX:
+        source = read_table(spark, odd, table)
+        clean = quality_jobs.clean_rows(spark, scratch_dir, table)
+        held = quality_jobs.quarantined_rows(spark, scratch_dir, table)
+        assert clean.count() + held.count() == source.count()
+        assert clean.columns == source.columns
+        bad = {r.row_id for r in violations.filter(F.col("table_name") == table).collect()}
+        key = source.columns[0]
+        assert {r[key] for r in held.collect()} == bad
+        assert not ({r[key] for r in clean.collect()} & bad)
