@@ -15,12 +15,15 @@ A node ends in one of three states:
   as a repeated id in its ancestor segment.
 
 Nodes on a cycle (and their descendants) stop as soon as the repetition
-appears, so their segments stay short.  The state table is checkpointed to
-the shared checkpoint folder every round to keep the lineage flat.
+appears, so their segments stay short.  Each round checkpoints only the
+nodes still open (finished ones are kept as they were), which keeps the
+lineage flat and the per-round writes shrinking.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,19 +75,24 @@ def resolve_ancestry(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         .alias("anc_names"),
     ).checkpoint()
 
+    # Finished nodes never change again: they are kept in checkpointed parts
+    # and only the open nodes are rewritten each round.
+    done_parts = [state.filter(F.col("status") != OPEN)]
+    open_rows = state.filter(F.col("status") == OPEN)
     for _ in range(max_rounds):
-        if state.filter(F.col("status") == OPEN).isEmpty():
+        if open_rows.isEmpty():
             break
-        target = state.select(
+        everyone = reduce(DataFrame.unionByName, done_parts + [open_rows])
+        target = everyone.select(
             F.col("category_id").alias("t_id"),
             F.col("status").alias("t_status"),
             F.col("ptr").alias("t_ptr"),
             F.col("anc_ids").alias("t_ids"),
             F.col("anc_names").alias("t_names"),
         )
-        open_rows = state.filter(F.col("status") == OPEN).join(
-            target, F.col("ptr") == F.col("t_id"), "left"
-        )
+        # Every open node's target exists: a missing parent is an orphan
+        # from the start, and a target's own target exists by the same rule.
+        joined = open_rows.join(target, F.col("ptr") == F.col("t_id"))
         merged_ids = F.concat("t_ids", "anc_ids")
         repeated = F.size(F.array_distinct(merged_ids)) < F.size(merged_ids)
         loops = repeated | F.array_contains(merged_ids, F.col("category_id"))
@@ -95,7 +103,7 @@ def resolve_ancestry(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
             .when(F.col("t_status") == REACHED, F.lit(REACHED))
             .otherwise(F.lit(OPEN))
         )
-        advanced = open_rows.select(
+        advanced = joined.select(
             "category_id",
             "name",
             "description",
@@ -104,12 +112,12 @@ def resolve_ancestry(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("t_ptr").alias("ptr"),
             merged_ids.alias("anc_ids"),
             F.concat("t_names", "anc_names").alias("anc_names"),
-        )
-        state = state.filter(F.col("status") != OPEN).unionByName(advanced).checkpoint()
-    else:
-        state = state.withColumn(
-            "status", F.when(F.col("status") == OPEN, F.lit(CYCLE)).otherwise(F.col("status"))
-        )
+        ).checkpoint()
+        done_parts.append(advanced.filter(F.col("status") != OPEN))
+        open_rows = advanced.filter(F.col("status") == OPEN)
+    state = reduce(DataFrame.unionByName, done_parts + [open_rows]).withColumn(
+        "status", F.when(F.col("status") == OPEN, F.lit(CYCLE)).otherwise(F.col("status"))
+    )
     return state.select(
         "category_id",
         "name",
