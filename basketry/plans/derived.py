@@ -120,24 +120,26 @@ def run_write_orders_by_month(
     )
 
 
-def write_sorted_copy(df: DataFrame, path: str, range_keys: list[str], sort_keys: list[str]) -> None:
+def write_sorted_copy(
+    df: DataFrame,
+    path: str,
+    range_keys: list[str],
+    sort_keys: list[str],
+    files: int | None = None,
+) -> None:
     """Range-partition on ``range_keys`` and sort each file by ``sort_keys``.
 
     Each file then covers a narrow key range and its row groups carry tight
     min/max statistics, so an equality or range filter on the leading key
-    skips every file and row group outside it.  Adaptive execution sizes
-    the ranges from the data.
+    skips every row group outside it.  Without ``files``, adaptive execution
+    sizes the ranges from the data.
     """
-    (
-        df.repartitionByRange(*range_keys)
-        .sortWithinPartitions(*sort_keys)
-        .write.mode("overwrite")
-        .parquet(path)
-    )
+    ranged = df.repartitionByRange(files, *range_keys) if files else df.repartitionByRange(*range_keys)
+    ranged.sortWithinPartitions(*sort_keys).write.mode("overwrite").parquet(path)
 
 
 def run_write_orders_date_lookup(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, files: int | None = None
 ) -> DataFrame:
     out = job_dir(spark, "orders_date_lookup", source_dir, output_dir)
     narrow = _t(spark, source_dir, "shop_orders").select(
@@ -147,7 +149,9 @@ def run_write_orders_date_lookup(
         "customer_id",
         "order_id",
     )
-    write_sorted_copy(narrow, out, ["order_day"], ["order_day", "order_date", "total_amount"])
+    write_sorted_copy(
+        narrow, out, ["order_day"], ["order_day", "order_date", "total_amount"], files
+    )
     return spark.read.parquet(out)
 
 

@@ -245,3 +245,27 @@ def test_integrity_job_splits_every_row_into_clean_or_quarantine(spark, odd, scr
         key = source.columns[0]
         assert {r[key] for r in held.collect()} == bad
         assert not ({r[key] for r in clean.collect()} & bad)
+
+
+def _scan_output_rows(df) -> int:
+    """Rows the Parquet scans produced for ``df`` (after row-group skipping)."""
+    df.collect()
+    total, stack = 0, [df._jdf.queryExecution().executedPlan()]
+    while stack:
+        node = stack.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            stack.append(node.executedPlan())
+        if kind == "FileSourceScanExec":
+            total += node.metrics().apply("numOutputRows").value()
+        children = node.children()
+        stack.extend(children.apply(i) for i in range(children.size()))
+    return total
+
+
+def test_one_day_read_from_the_date_copy_skips_row_groups(spark, sf001, scratch_dir):
+    lookup = derived_jobs.run_write_orders_date_lookup(spark, sf001, output_dir=scratch_dir, files=16)
+    total = lookup.count()
+    day = derived_jobs.orders_on_day(lookup, "2024-03-15")
+    scanned = _scan_output_rows(day)
+    assert 0 < scanned < total / 4
