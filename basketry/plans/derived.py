@@ -161,11 +161,13 @@ def orders_on_day(lookup: DataFrame, day: str | dt.date) -> DataFrame:
 
 
 def run_write_userinfo_state_lookup(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, files: int | None = None
 ) -> DataFrame:
     out = job_dir(spark, "userinfo_state_lookup", source_dir, output_dir)
     narrow = _t(spark, source_dir, "userinfo").select("id", "name", "state_id", "city", "address")
-    write_sorted_copy(narrow, out, ["state_id", "name"], ["state_id", "name", "city", "address"])
+    write_sorted_copy(
+        narrow, out, ["state_id", "name"], ["state_id", "name", "city", "address"], files
+    )
     return spark.read.parquet(out)
 
 

@@ -269,3 +269,13 @@ def test_one_day_read_from_the_date_copy_skips_row_groups(spark, sf001, scratch_
     day = derived_jobs.orders_on_day(lookup, "2024-03-15")
     scanned = _scan_output_rows(day)
     assert 0 < scanned < total / 4
+
+
+def test_one_state_read_from_the_state_copy_skips_row_groups(spark, sf001, scratch_dir):
+    from basketry.operators import contacts
+
+    lookup = derived_jobs.run_write_userinfo_state_lookup(spark, sf001, output_dir=scratch_dir, files=16)
+    total = lookup.count()
+    one_state = contacts.user_addresses_by_state(lookup, 30)
+    scanned = _scan_output_rows(one_state)
+    assert one_state.count() <= scanned < total / 4
