@@ -28,6 +28,7 @@ from basketry.functions import line_total, money_sum
 from basketry.operators import derived, quality, updates
 from basketry.operators.revenue import distinct_lines
 from basketry.sources.storage import path_exists
+from basketry.sources.tables import ORDER_DETAILS, SHOP_ORDERS
 
 # Hash buckets of the order-line store; a batch re-reads only the buckets
 # holding the orders it touches.
@@ -121,6 +122,8 @@ def stream_monthly_customer_summary(orders_stream: DataFrame, out: str) -> DataF
         )
 
     run_until_caught_up(orders_stream, handle, f"{out}/_checkpoint")
+    if not path_exists(spark, summary):
+        return derived.monthly_customer_summary(spark.createDataFrame([], SHOP_ORDERS))
     return derived.read_summary(spark.read.parquet(summary))
 
 
@@ -246,7 +249,10 @@ def stream_order_lines_wide(
 
     deduped = lines_stream.dropDuplicates(["order_detail_id"])
     run_until_caught_up(deduped, handle, f"{out}/_checkpoint")
-    return _read_or_empty(spark, wide, "order_detail_id bigint").drop("batch_id")
+    if not path_exists(spark, wide):
+        no_lines = spark.createDataFrame([], ORDER_DETAILS)
+        return derived.order_lines_wide(customers, orders, no_lines, products)
+    return spark.read.parquet(wide).drop("batch_id")
 
 
 # --- order-line validation ------------------------------------------------------

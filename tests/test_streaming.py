@@ -100,3 +100,22 @@ def test_stock_updates_stream_out_of_order(spark, odd, scratch_dir):
     )
     assert_same_rows(rows_of(got), rows_of(want))
     assert os.path.isdir(f"{scratch_dir}/out/products")
+
+
+def test_empty_streams_give_empty_results_with_their_columns(spark, odd, scratch_dir):
+    empty = f"{scratch_dir}/nothing"
+    os.makedirs(empty)
+    summary = jobs.stream_monthly_customer_summary(stream_of(spark, empty, "shop_orders"), f"{scratch_dir}/a")
+    assert summary.columns == ["month", "customer_id", "total_spent"] and summary.count() == 0
+    wide = jobs.stream_order_lines_wide(
+        stream_of(spark, empty, "order_details"),
+        read_table(spark, odd, "shop_customers"),
+        read_table(spark, odd, "shop_orders"),
+        read_table(spark, odd, "shop_products"),
+        f"{scratch_dir}/b",
+    )
+    assert wide.count() == 0 and len(wide.columns) == 11
+    revenue_out = jobs.stream_daily_revenue(
+        stream_of(spark, empty, "shop_orders"), stream_of(spark, empty, "order_details"), f"{scratch_dir}/c"
+    )
+    assert revenue_out.columns == ["report_date", "total_revenue"] and revenue_out.count() == 0
