@@ -17,9 +17,21 @@ from pyspark.sql import functions as F
 APPLIED, REJECTED, IGNORED, UNCHANGED = "applied", "rejected", "ignored", "unchanged"
 
 
+def add_column(df: DataFrame, name: str, dtype: str, default: object) -> DataFrame:
+    """``df`` plus column ``name`` of type ``dtype``, back-filled with ``default``."""
+    return df.withColumn(name, F.lit(default).cast(dtype))
+
+
+def read_with_default(df: DataFrame, name: str, dtype: str, default: object) -> DataFrame:
+    """Read side of an added column: rows written without it get ``default``."""
+    if name not in df.columns:
+        return add_column(df, name, dtype, default)
+    return df.withColumn(name, F.coalesce(F.col(name), F.lit(default)).cast(dtype))
+
+
 def add_quantity_lock_column(products: DataFrame) -> DataFrame:
     """Products plus the ``quantity_lock`` flag, back-filled with 0."""
-    return products.withColumn("quantity_lock", F.lit(0).cast("tinyint"))
+    return add_column(products, "quantity_lock", "tinyint", 0)
 
 
 def read_lockable_products(spark, path: str) -> DataFrame:
@@ -33,11 +45,7 @@ def read_lockable_products(spark, path: str) -> DataFrame:
 
 def with_lock_default(products: DataFrame) -> DataFrame:
     """Read side of the flag: rows written without it read as 0."""
-    if "quantity_lock" not in products.columns:
-        return add_quantity_lock_column(products)
-    return products.withColumn(
-        "quantity_lock", F.coalesce(F.col("quantity_lock"), F.lit(0)).cast("tinyint")
-    )
+    return read_with_default(products, "quantity_lock", "tinyint", 0)
 
 
 def classify_requests(
