@@ -73,3 +73,16 @@ def test_pointer_doubling_equals_walking_up(spark, seed):
         assert resolved[node].status == status
         if status == "reached":
             assert list(resolved[node].anc_ids) == ancestors
+
+
+@pytest.mark.parametrize("seed,per_bucket", [(7, 3), (8, 17), (9, 1000)])
+def test_dense_ids_equal_ranks(spark, seed, per_bucket):
+    from basketry.operators.ids import dense_ids
+
+    rng = random.Random(seed)
+    # Sparse ids with a dense cluster, so equal-width buckets would be uneven.
+    ids = sorted(set(rng.sample(range(1, 10**9), 150) + list(range(500, 700))))
+    rng.shuffle(ids)
+    df = spark.createDataFrame([(i,) for i in ids], "stmt_id bigint").repartition(5)
+    got = {r.stmt_id: r.n for r in dense_ids(df, "stmt_id", "n", start=11, rows_per_bucket=per_bucket).collect()}
+    assert got == {v: k + 11 for k, v in enumerate(sorted(ids))}
