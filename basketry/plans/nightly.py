@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ def nightly_report_pack(
     threshold: float = 500,
     term: str = "camera",
     k: int = 10,
+    parallel: bool = True,
 ) -> DataFrame:
     """Write each standing report as ``target_dir/<report>``; one count row per report.
 
@@ -46,14 +48,23 @@ def nightly_report_pack(
             t("shop_orders"), t("order_details"), t("shop_products"), k
         ),
     }
-    counts = []
-    for name, build in reports.items():
-        build().write.mode("overwrite").parquet(f"{target_dir}/{name}")
-        counts.append(
-            spark.read.parquet(f"{target_dir}/{name}")
-            .agg(F.count("*").alias("row_count"))
-            .select(F.lit(name).alias("report_name"), "row_count")
-        )
+    def store(name: str) -> None:
+        reports[name]().write.mode("overwrite").parquet(f"{target_dir}/{name}")
+
+    if parallel:
+        # The reports are independent: submitting them from separate threads
+        # lets Spark schedule their jobs side by side.
+        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+            list(pool.map(store, reports))
+    else:
+        for name in reports:
+            store(name)
+    counts = [
+        spark.read.parquet(f"{target_dir}/{name}")
+        .agg(F.count("*").alias("row_count"))
+        .select(F.lit(name).alias("report_name"), "row_count")
+        for name in reports
+    ]
     return reduce(DataFrame.unionByName, counts)
 
 
