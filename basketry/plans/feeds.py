@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.ids import dense_ids
+from basketry.plans.concurrency import run_all
 from basketry.sources import feeds
 from basketry.sources.storage import ensure_checkpoint_dir, job_dir, path_exists
 from basketry.sources.tables import read_table
@@ -83,16 +84,16 @@ def run_load_order_details_feed(
 def load_all_feeds(feed: DataFrame, out: str, load_time: str = DEFAULT_LOAD_TIME) -> DataFrame:
     """Load all five dump files of ``feed``; one row per table with loaded and rejected lines."""
     line_counts = feed.groupBy("file_name").agg(F.count("*").alias("lines"))
-    parts = []
-    for spec in feeds.SPECS.values():
-        loaded = load_feed(feed, spec, out, load_time)
-        parts.append(
-            loaded.agg(F.count("*").alias("rows_loaded")).select(
-                F.lit(spec.output).alias("table_name"),
-                F.lit(spec.file_name).alias("file_name"),
-                "rows_loaded",
-            )
+    specs = list(feeds.SPECS.values())
+    loaded = run_all([lambda spec=spec: load_feed(feed, spec, out, load_time) for spec in specs])
+    parts = [
+        table.agg(F.count("*").alias("rows_loaded")).select(
+            F.lit(spec.output).alias("table_name"),
+            F.lit(spec.file_name).alias("file_name"),
+            "rows_loaded",
         )
+        for spec, table in zip(specs, loaded)
+    ]
     return (
         reduce(DataFrame.unionByName, parts)
         .join(line_counts, "file_name", "left")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import catalog, customers, recommend, revenue, sales
+from basketry.plans.concurrency import run_all
 from basketry.sources.storage import job_dir
 from basketry.sources.tables import read_table
 
@@ -51,14 +51,7 @@ def nightly_report_pack(
     def store(name: str) -> None:
         reports[name]().write.mode("overwrite").parquet(f"{target_dir}/{name}")
 
-    if parallel:
-        # The reports are independent: submitting them from separate threads
-        # lets Spark schedule their jobs side by side.
-        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
-            list(pool.map(store, reports))
-    else:
-        for name in reports:
-            store(name)
+    run_all([lambda name=name: store(name) for name in reports], parallel)
     counts = [
         spark.read.parquet(f"{target_dir}/{name}")
         .agg(F.count("*").alias("row_count"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import quality
+from basketry.plans.concurrency import run_all
 from basketry.sources.storage import job_dir, replace_table
 from basketry.sources.tables import read_table
 
@@ -57,9 +58,11 @@ def run_check_shop_integrity(
     out = job_dir(spark, "check_shop_integrity", source_dir, output_dir)
     tables = _tables(spark, source_dir, SIX)
     violations = replace_table(quality.check_all(tables), f"{out}/violations")
-    for name, df in tables.items():
-        checked = quality.with_status(name, df, violations)
+    def split(name: str) -> None:
+        checked = quality.with_status(name, tables[name], violations)
         checked.write.mode("overwrite").partitionBy("status").parquet(f"{out}/rows/{name}")
+
+    run_all([lambda name=name: split(name) for name in tables])
     return violations
 
 

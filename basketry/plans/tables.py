@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import updates
+from basketry.plans.concurrency import run_all
 from basketry.sources.storage import job_dir, read_current, write_new_version
 from basketry.sources.tables import SCHEMAS, read_checked, read_table, table_path
 
@@ -33,14 +34,18 @@ def load_shop_tables(
     row_count`` counted on the written tables.
     """
     typed = {name: read_checked(spark, table_path(source_dir, name), SCHEMAS[name]) for name in names}
-    counts = []
-    for name, df in typed.items():
-        df.write.mode("overwrite").parquet(f"{target_dir}/{name}")
-        counts.append(
-            spark.read.parquet(f"{target_dir}/{name}")
-            .agg(F.count("*").alias("row_count"))
-            .select(F.lit(name).alias("table_name"), "row_count")
-        )
+    run_all(
+        [
+            lambda name=name, df=df: df.write.mode("overwrite").parquet(f"{target_dir}/{name}")
+            for name, df in typed.items()
+        ]
+    )
+    counts = [
+        spark.read.parquet(f"{target_dir}/{name}")
+        .agg(F.count("*").alias("row_count"))
+        .select(F.lit(name).alias("table_name"), "row_count")
+        for name in typed
+    ]
     return reduce(DataFrame.unionByName, counts)
 
 
