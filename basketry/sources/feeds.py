@@ -222,14 +222,30 @@ def parse_feed(feed: DataFrame, spec: FeedSpec, load_time: str | None = None) ->
     unknown = F.exists(cols, lambda c: ~c.isin(known))
     repeated = F.size(F.array_distinct(cols)) < F.size(cols)
     missing = [F.array_contains(cols, r.lower()) for r in spec.required]
-    tokens = {}
+    # Each column's token and typed value are computed once, as columns of
+    # their own, and the checks and the output read those columns.
+    parsed = parsed.withColumns(
+        {
+            f"_tok_{column.name}": F.when(
+                F.array_position(cols, column.source.lower()) > 0,
+                F.try_element_at(vals, F.array_position(cols, column.source.lower()).cast("int")),
+            )
+            for column in spec.columns
+        }
+    )
+    parsed = parsed.withColumns(
+        {
+            f"_val_{column.name}": _convert(F.col(f"_tok_{column.name}"), column)
+            for column in spec.columns
+        }
+    )
+    tokens = {column.name: F.col(f"_tok_{column.name}") for column in spec.columns}
     bad_value = F.lit(False)
     for column in spec.columns:
-        pos = F.array_position(cols, column.source.lower()).cast("int")
-        token = F.when(pos > 0, F.try_element_at(vals, pos))
-        tokens[column.name] = token
+        token = tokens[column.name]
         kind_ok = F.coalesce(_token_kind_ok(token, column.kind), F.lit(True))
-        converted_ok = token.isNull() | (F.upper(token) == "NULL") | _convert(token, column).isNotNull()
+        converted = F.col(f"_val_{column.name}")
+        converted_ok = token.isNull() | (F.upper(token) == "NULL") | converted.isNotNull()
         bad_value = bad_value | ~kind_ok | ~converted_ok
     reason = (
         F.when(~F.col("_shape") | ~F.col("_vals_ok"), F.lit("malformed statement"))
@@ -246,7 +262,7 @@ def parse_feed(feed: DataFrame, spec: FeedSpec, load_time: str | None = None) ->
     out = [F.col("stmt_id"), F.col("file_name"), F.col("statement"), reason.alias("reason")]
     for column in spec.columns:
         token = tokens[column.name]
-        value = _convert(token, column)
+        value = F.col(f"_val_{column.name}")
         if column.default == "LOAD_TIME":
             default = (
                 F.expr(f"TIMESTAMP_NTZ '{load_time}'") if load_time else F.localtimestamp()
