@@ -279,3 +279,17 @@ def test_one_state_read_from_the_state_copy_skips_row_groups(spark, sf001, scrat
     one_state = contacts.user_addresses_by_state(lookup, 30)
     scanned = _scan_output_rows(one_state)
     assert one_state.count() <= scanned < total / 4
+
+
+def test_apply_scale_settings_reads_the_input_size(spark, sf001):
+    from basketry.plans.tuning import apply_scale_settings, input_bytes
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        size = input_bytes(spark, sf001)
+        assert size > 1_000_000
+        settings = apply_scale_settings(spark, sf001, target_partition_bytes=1_000_000)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == settings["spark.sql.shuffle.partitions"]
+        assert int(settings["spark.sql.shuffle.partitions"]) >= size // 1_000_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
