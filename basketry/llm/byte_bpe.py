@@ -162,6 +162,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                 block, ids, counts, cuts, size = block + 1, [], [], [], 0
         if ids:
             yield block_rows(block, ids, counts, cuts)
+        pa.default_memory_pool().release_unused()
 
     def encode_words(batches):
         merge = tiktoken.Encoding("words", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
@@ -221,15 +222,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], tokens_col: str = "tokens") -> DataFrame:
-    """``encoded`` plus ``decoded``, the bytes that its token ids stand for.
+    """``encoded`` with the bytes that its tokens stand for, ``decoded``, in place of the tokens.
 
     Null tokens decode to null, no tokens to no bytes.  An id that the
     vocabulary lacks fails the job.  A column ``decoded`` is replaced.
     """
     by_id = sorted((rank, token) for token, rank in ranks.items())
-    kept = [c for c in encoded.columns if c != "decoded"]
+    kept = [c for c in encoded.columns if c not in ("decoded", tokens_col)]
     schema = T.StructType([*(encoded.schema[c] for c in kept), T.StructField("decoded", T.BinaryType())])
-    at = kept.index(tokens_col)
 
     def join_bytes(batches):
         table = pa.array([token for _, token in by_id], pa.large_binary())
@@ -238,7 +238,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], tokens_col: str = "token
         for whole in batches:
             for begin in range(0, whole.num_rows, 1000):
                 batch = whole.slice(begin, 1000)
-                packed = batch.column(at).to_pylist()
+                packed = batch.column(len(kept)).to_pylist()
                 ids = np.frombuffer(b"".join(p or b"" for p in packed), "<u4")
                 found = table.take(pa.array(row[ids]))
                 ends = np.frombuffer(found.buffers()[1], np.int64)[found.offset : found.offset + len(found) + 1]
@@ -246,14 +246,13 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], tokens_col: str = "token
                 stops = np.concatenate([[0], np.cumsum([len(p or b"") // 4 for p in packed], dtype=np.int64)])
                 edges = ends[stops].tolist() if len(ids) else [0] * len(stops)
                 texts = [None if p is None else bytes(data[a:b]) for p, a, b in zip(packed, edges, edges[1:])]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*kept, "decoded"])
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.binary())], names=[*kept, "decoded"])
 
-    return encoded.select(*kept).mapInArrow(join_bytes, schema)
+    return encoded.select(*kept, tokens_col).mapInArrow(join_bytes, schema)
 
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Per document: number of tokens, digest of the ids, digest of the decoded text."""
     ranks = read_ranks(ranks_path)
-    return decode(encode(docs, ranks), ranks).select(
-        "doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    encoded = encode(docs, ranks).withColumn("ids_sha256", F.sha2("tokens", 256))
+    return decode(encoded, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -8,12 +8,13 @@ in the environment variable ``TOKENIZER_DIR``.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import byte_bpe, decontaminate, simhash
-from basketry.sources.storage import ensure_checkpoint_dir
+from basketry.llm import byte_bpe, decontaminate, language_id, line_dedup, sharding, simhash, url_filter
+from basketry.sources.storage import ensure_checkpoint_dir, output_root
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -29,6 +30,19 @@ def tokenized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return byte_bpe.token_digests(_table(spark, sf_dir, "documents"), ranks)
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predicted language per document, learned from three quarters of the labelled ones.
+
+    ``held_out`` marks the documents that learning never sees, so the share of
+    right answers among them is the accuracy on new text.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = language_id.learn(docs.filter("not held_out"))
+    found = language_id.identify(docs.select("doc_id", "held_out", "text"), model)
+    return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+
+
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint and group of near-duplicates, per document."""
     found = simhash.near_duplicates(_table(spark, sf_dir, "documents"))
@@ -47,3 +61,42 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents without the lines that many sources share, with the number of lines removed."""
+    return line_dedup.remove_shared_lines(_table(spark, sf_dir, "documents")).select("doc_id", "text", "lines_removed")
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page is kept, by its address.
+
+    The last number in a page's path is the id of the document it shows.  A
+    page is good if that document is labelled as of quality and not toxic.
+    """
+    pages = _table(spark, sf_dir, "pages").select("page_id", "url")
+    number = F.regexp_extract(url_filter.host_and_path("url")[1], "([0-9]{1,18})[^0-9/]*/?$", 1)
+    pages = pages.withColumn("doc_id", F.when(number != "", number.cast("long")))
+    labels = _table(spark, sf_dir, "labels").groupBy("doc_id").agg(F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    found = url_filter.judge_urls(
+        pages.join(labels, "doc_id", "left"),
+        block=["net/", "example.com/de/"],
+        allow=["example.net/en/", "org/fr/"],
+    )
+    return found.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document stands in eight shuffled training shards, read back from the shards."""
+    docs = _table(spark, sf_dir, "documents")
+    shards = sharding.write_shards(docs, f"{output_root(spark)}/shards/{uuid.uuid4()}", n_shards=8)
+    text = F.coalesce("text", F.lit(""))
+    return shards.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        sharding.shard_of("doc_id", 9).alias("grown_shard"),
+    )

@@ -10,6 +10,7 @@ import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from basketry.llm import byte_bpe
 
@@ -36,10 +37,10 @@ def test_equals_library_on_odd_rows(spark, ranks):
     rows = [(i // 2, t, "x", "y") for i, t in enumerate(texts)]  # repeated ids
     docs = spark.createDataFrame(rows, "doc_id long, text string, tokens string, block string").repartition(3)
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    got = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).collect()
+    got = byte_bpe.decode(byte_bpe.encode(docs, ranks).withColumn("packed", F.col("tokens")), ranks).collect()
     want = sorted((i, library.encode_ordinary(t or ""), (t or "").encode()) for i, t, _, _ in rows)
-    assert sorted((r.doc_id, np.frombuffer(r.tokens, "<u4").tolist(), bytes(r.decoded)) for r in got) == want
-    assert all(r.n_tokens == len(r.tokens) // 4 for r in got)
+    assert sorted((r.doc_id, np.frombuffer(r.packed, "<u4").tolist(), bytes(r.decoded)) for r in got) == want
+    assert all(r.n_tokens == len(r.packed) // 4 for r in got)
 
 
 def test_empty_table(spark, ranks):
