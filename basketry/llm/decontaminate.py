@@ -176,3 +176,9 @@ def find_benchmark(
 
     types = [to_arrow_type(f.dataType) for f in schema.fields[1:]]
     return docs.select(id_col, text_col).mapInArrow(search, schema).withColumnRenamed("id", id_col)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that repeat a window of ``benchmark``; all others stay as they are."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
+    return find_benchmark(rows, benchmark, window, id_col="row").filter("n_hit = 0").select("row.*")

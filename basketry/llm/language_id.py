@@ -83,7 +83,8 @@ def learn(
     by_hash = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
     picked = usable.select(id_col, lang_col).withColumn("place", F.row_number().over(by_hash)).filter(F.col("place") <= texts_per_language)
     picked = picked.select(F.col(id_col).alias("picked")).distinct()
-    sample = usable.join(picked, usable[id_col] == picked["picked"], "left_semi").select(id_col, lang_col, text_col)
+    # The picked ids are few whatever the input: a fixed number per language.
+    sample = usable.join(F.broadcast(picked), usable[id_col] == picked["picked"], "left_semi").select(id_col, lang_col, text_col)
 
     def grams(batches):
         for batch in batches:

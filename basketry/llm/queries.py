@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import byte_bpe, decontaminate, language_id, line_dedup, sharding, simhash, url_filter
+from basketry.llm import byte_bpe, decontaminate, language_id, line_dedup, secret_scan, sharding, simhash, topk_search, url_filter
 from basketry.sources.storage import ensure_checkpoint_dir, output_root
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -63,6 +63,17 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def leaked_credentials(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every credential in the documents, with its place and how sure the forest is."""
+    return secret_scan.scan(_table(spark, sf_dir, "documents"))
+
+
+def related_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best matches among all documents for every fiftieth one."""
+    docs = _table(spark, sf_dir, "documents")
+    return topk_search.similar_documents(docs, docs.filter("doc_id % 50 = 0"), k=10)
+
+
 def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents without the lines that many sources share, with the number of lines removed."""
     return line_dedup.remove_shared_lines(_table(spark, sf_dir, "documents")).select("doc_id", "text", "lines_removed")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.llm.columns import fresh
 from basketry.llm.components import connected_components
 
 #: Most fingerprints of one index entry that are compared pair by pair.
@@ -110,3 +111,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
     by_bits = named.join(least, "component").select("bits", "component_id")
     return marked.join(by_bits, "bits").select(id_col, "bits", "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, the one with the smallest id.
+
+    Rows that repeat an id and its text count as one; rows without an id stay.
+    """
+    groups = near_duplicates(docs, shingle_words, id_col, text_col)
+    gone = groups.filter(F.col(id_col) != F.col("component_id")).select(id_col)
+    same_text = fresh(docs, "same_text")
+    kept = docs.join(gone, id_col, "left_anti").withColumn(same_text, F.xxhash64(text_col))
+    return kept.dropDuplicates([id_col, same_text]).select(*docs.columns)

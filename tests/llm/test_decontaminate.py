@@ -62,3 +62,12 @@ def test_several_benchmark_blocks(spark, monkeypatch):
 def test_empty_tables(spark):
     assert found(spark, [], [(1, "a b")]) == []
     assert found(spark, [(1, "a b")], []) == [(1, 2, 0, [])]
+
+
+def test_clean_rows_stay_as_they_are(spark):
+    item = " ".join(f"word{i}" for i in range(12))
+    rows = [(1, "x " + item, "a"), (None, item, "b"), (None, None, "c"), (2, item[:40], None), (2, item[:40], None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_hit string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = [tuple(r) for r in decontaminate.drop_contaminated(docs, benchmark).collect()]
+    assert sorted(got, key=str) == sorted(rows[2:], key=str)

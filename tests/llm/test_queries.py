@@ -17,6 +17,12 @@ JOBS = {
 }
 
 
+def test_reports_on_some_records(spark, odd):
+    assert queries.leaked_credentials(spark, odd).count() > 0
+    best = queries.related_documents(spark, odd).filter("rank = 1")
+    assert best.filter("query = doc_id").count() > 0.8 * best.count() > 0
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_one_row_per_record(spark, odd, job):
     table = spark.read.parquet(f"{odd}/{JOBS[job]}.parquet")

@@ -73,3 +73,10 @@ def test_long_chain_of_edges(spark):
     edges = [(a, b) for a, b in zip(names, names[1:])] + [(20_000, 20_001), (5, 5)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {n: min(names) for n in names} | {20_000: 20_000, 20_001: 20_000}
+
+
+def test_one_of_each_group_stays(spark):
+    rows = [(1, "a b c d", 1), (2, "A b c d", 2), (2, "A b c d", 2), (3, "something else here", 3), (3, "something else here", 3), (None, "a b c d", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, same_text int")
+    got = sorted(((r.doc_id, r.same_text) for r in simhash.keep_one_of_each(docs).collect()), key=str)
+    assert got == [(1, 1), (3, 3), (None, 4)]
