@@ -5,15 +5,15 @@ and the mean length are summed over all shards, so a document scores the same
 wherever it lies and the best of all shards are the best overall.
 
 Within a shard, block-max WAND finds the best documents without scoring all:
-a word's postings are in blocks with their highest possible score, and
-documents whose blocks cannot reach the k-th best score so far are skipped.
+each word's postings are in blocks with their highest score, and blocks whose
+highest scores together cannot reach the k-th best document so far are
+skipped.  Whole blocks are weighed at once rather than one document after the
+other, which suits array operations.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -109,53 +109,38 @@ def telling_words(queries: DataFrame, frequencies: DataFrame, n_docs: int, n_wor
     return terms.withColumn("idf", idf).withColumn("place", F.row_number().over(best)).filter(F.col("place") <= n_words).select("query", "word", "idf")
 
 
-def best_in_shard(lists: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[float, int]]:
-    """Block-max WAND: the ``k`` best (score, -document) over postings (documents ascending, scores).
+def with_bounds(docs: np.ndarray, scores: np.ndarray, n_docs: int) -> tuple:
+    """Postings (ascending documents and their scores) with the block of each, and each block's highest score."""
+    blocks = docs // BLOCK
+    tops = np.zeros(-(-n_docs // BLOCK))
+    np.maximum.at(tops, blocks, scores)
+    return docs, scores, blocks, tops
 
-    Ties go to the smaller document.
+
+def best_in_shard(lists: list[tuple], k: int, n_docs: int) -> list[tuple[int, float]]:
+    """Block-max pruning: the ``k`` best documents and scores over postings ``with_bounds``.
+
+    A block can score no more than the sum of its words' highest scores.  The
+    most promising blocks are scored first; of the others only those whose sum
+    reaches the k-th best score so far.  Ties go to the smaller document.
     """
-    cursors = []
-    for docs, scores in lists:
-        tops = np.maximum.reduceat(scores, np.arange(0, len(scores), BLOCK)).tolist()
-        cursors.append([int(docs[0]), 0, docs.tolist(), scores.tolist(), tops, max(tops)])
-
-    def move(cursor, doc):
-        at = bisect_left(cursor[2], doc, cursor[1])
-        cursor[0], cursor[1] = (cursor[2][at], at) if at < len(cursor[2]) else (math.inf, at)
-
-    best: list[tuple[float, int]] = []
-    while True:
-        cursors = sorted((c for c in cursors if c[0] != math.inf), key=lambda c: c[0])
-        limit = best[0][0] if len(best) == k else -1.0
-        bound, pivot = 0.0, None
-        for i, c in enumerate(cursors):
-            bound += c[5]
-            if bound > limit:
-                pivot = i
-                break
-        if pivot is None:
-            return best
-        doc = cursors[pivot][0]
-        while pivot + 1 < len(cursors) and cursors[pivot + 1][0] == doc:
-            pivot += 1
-        bound, ends = 0.0, cursors[pivot + 1][0] if pivot + 1 < len(cursors) else math.inf
-        for c in cursors[: pivot + 1]:  # the bound of the blocks that hold the pivot document
-            block = bisect_left(c[2], doc, c[1]) // BLOCK
-            if block < len(c[4]):
-                bound += c[4][block]
-                ends = min(ends, c[2][min((block + 1) * BLOCK, len(c[2])) - 1] + 1)
-        if bound <= limit:
-            for c in cursors[: pivot + 1]:
-                move(c, max(ends, doc + 1))
-        elif cursors[0][0] == doc:
-            score = math.fsum(c[3][c[1]] for c in cursors[: pivot + 1])
-            (heapq.heappush if len(best) < k else heapq.heappushpop)(best, (score, -doc))
-            for c in cursors[: pivot + 1]:
-                move(c, doc + 1)
-        else:
-            for c in cursors[:pivot]:
-                if c[0] < doc:
-                    move(c, doc)
+    bound = np.sum([tops for *_, tops in lists], axis=0)
+    first = np.zeros(len(bound), bool)
+    first[np.argsort(-bound)[:k]] = True
+    totals = np.zeros(n_docs)
+
+    def score(chosen):
+        for docs, scores, blocks, _ in lists:
+            own = chosen[blocks]
+            totals[docs[own]] += scores[own]
+
+    score(first)
+    reached = np.partition(totals, -k)[-k] if n_docs > k else 0.0
+    score(~first & (bound > 0) & (bound >= reached - 1e-9))
+    last = np.partition(totals, -k)[-k] if n_docs > k else 0.0
+    found = np.flatnonzero((totals > 0) & (totals >= last))
+    found = found[np.lexsort((found, -totals[found]))][:k]
+    return list(zip(found.tolist(), totals[found].tolist()))
 
 
 def search(index: DataFrame, queries: DataFrame, n_docs: int, n_words: int, k: int = 10, id_type: T.DataType = T.LongType()) -> DataFrame:
@@ -187,17 +172,22 @@ def search(index: DataFrame, queries: DataFrame, n_docs: int, n_words: int, k: i
             place = pc.index_in(flat.field("word"), value_set=words).to_pylist()
             idf = flat.field("idf").to_pylist()
             norm = K1 * (1 - B + B * lengths / max(mean, 1e-9))
+            known: dict[int, tuple] = {}
+
+            def postings_of(word: int, weight: float) -> tuple:
+                if word not in known:
+                    own = slice(ends[word] - sizes[word], ends[word])
+                    tf, who = counts[own].astype(np.float64), docs[own]
+                    by_id = np.argsort(rank[who])
+                    known[word] = with_bounds(rank[who][by_id], (weight * tf * (K1 + 1) / (tf + norm[who]))[by_id], len(ids))
+                return known[word]
+
             at = 0
             for query, n in zip(asked["query"].to_pylist(), pc.list_value_length(terms).to_pylist()):
-                lists = []
-                for j in range(at, at + n):
-                    if place[j] is not None:
-                        own = slice(ends[place[j]] - sizes[place[j]], ends[place[j]])
-                        tf, who = counts[own].astype(np.float64), docs[own]
-                        by_id = np.argsort(rank[who])
-                        lists.append((rank[who][by_id], (idf[j] * tf * (K1 + 1) / (tf + norm[who]))[by_id]))
+                lists = [postings_of(place[j], idf[j]) for j in range(at, at + n) if place[j] is not None]
                 at += n
-                found += [(query, ids[int(order[-doc])].as_py(), score) for score, doc in (best_in_shard(lists, k) if lists else [])]
+                if lists:
+                    found += [(query, ids[int(order[doc])].as_py(), score) for doc, score in best_in_shard(lists, k, len(ids))]
         columns = list(zip(*found)) or [[], [], []]
         return pa.table({"query": pa.array(columns[0], asked.schema.field("query").type), "doc_id": pa.array(columns[1], asked.schema.field("query").type), "score": pa.array(columns[2], pa.float64())})
 

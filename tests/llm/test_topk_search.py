@@ -25,8 +25,9 @@ def test_wand_equals_full_scoring():
             for d, s in zip(docs.tolist(), scores.tolist()):
                 totals[d] += s
         want = sorted(totals.items(), key=lambda x: (-round(x[1], 9), x[0]))[:7]
-        got = sorted(topk_search.best_in_shard(lists, 7), key=lambda x: (-round(x[0], 9), -x[1]))
-        assert [(-d, round(s, 9)) for s, d in got] == [(d, round(s, 9)) for d, s in want]
+        got = topk_search.best_in_shard([topk_search.with_bounds(d, s, n) for d, s in lists], 7, n)
+        got = sorted(got, key=lambda x: (-round(x[1], 9), x[0]))
+        assert [(d, round(s, 9)) for d, s in got] == [(d, round(s, 9)) for d, s in want]
 
 
 def test_search_equals_plain_bm25(spark, monkeypatch):
