@@ -6,8 +6,6 @@ leave the JVM.
 """
 
 from basketry.functions.dates import (
-    day_range,
-    month_range,
     months_before,
     ntz_literal,
     parse_day,
@@ -27,7 +25,6 @@ from basketry.functions.text import (
 __all__ = [
     "MONEY",
     "TOKEN_PATTERN",
-    "day_range",
     "fold",
     "folded_contains",
     "folded_equals",
@@ -35,7 +32,6 @@ __all__ = [
     "full_name",
     "line_total",
     "money_sum",
-    "month_range",
     "months_before",
     "ntz_literal",
     "parse_day",

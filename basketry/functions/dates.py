@@ -12,7 +12,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -54,15 +54,31 @@ def ntz_literal(value: dt.date | dt.datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value:%Y-%m-%d %H:%M:%S.%f}'")
 
 
-def day_range(column: str, day: str | dt.date) -> Column:
-    """``column`` falls on the calendar day (00:00:00 to 23:59:59.999999)."""
+def orders_between(orders: DataFrame, start: dt.date, end: dt.date | None = None) -> DataFrame:
+    """Orders from ``start`` up to, but not including, ``end`` (if given).
+
+    Layouts that carry ``order_day`` or ``order_month`` are filtered on these
+    too: Parquet keeps no usable bounds for the time stamp, but it does for
+    dates, and a month is a partition that is then not read at all.
+    """
+    found = orders.filter(F.col("order_date") >= ntz_literal(start))
+    if end:
+        found = found.filter(F.col("order_date") < ntz_literal(end))
+    for column, first in (("order_day", start), ("order_month", start.replace(day=1))):
+        if column in orders.columns:
+            found = found.filter(F.col(column) >= F.lit(first))
+            if end:
+                found = found.filter(F.col(column) < F.lit(end))
+    return found
+
+
+def orders_on(orders: DataFrame, day: str | dt.date) -> DataFrame:
+    """Orders of one calendar day."""
     start = parse_day(day)
-    end = start + dt.timedelta(days=1)
-    return (F.col(column) >= ntz_literal(start)) & (F.col(column) < ntz_literal(end))
+    return orders_between(orders, start, start + dt.timedelta(days=1))
 
 
-def month_range(column: str, month: str | dt.date) -> Column:
-    """``column`` falls in the calendar month."""
+def orders_in(orders: DataFrame, month: str | dt.date) -> DataFrame:
+    """Orders of one calendar month."""
     start = parse_month(month)
-    end = months_before(start, -1)
-    return (F.col(column) >= ntz_literal(start)) & (F.col(column) < ntz_literal(end))
+    return orders_between(orders, start, months_before(start, -1))

@@ -56,11 +56,15 @@ def full_name(first: Column | str, last: Column | str) -> Column:
 def tokens(col: Column | str) -> Column:
     """Lower-cased words of at least three characters, accents kept.
 
+    Words are cut before they are lower-cased: some capitals become a letter
+    and a combining mark, which would end the word.
+
     A NULL text has no words (an empty array).
     """
     col = F.col(col) if isinstance(col, str) else col
-    words = F.regexp_extract_all(F.lower(col), F.lit(TOKEN_PATTERN), 0)
-    return F.filter(
+    words = F.regexp_extract_all(col, F.lit(TOKEN_PATTERN), 0)
+    long_enough = F.filter(
         F.coalesce(words, F.array().cast("array<string>")),
         lambda w: F.char_length(w) >= MIN_TOKEN_LENGTH,
     )
+    return F.transform(long_enough, F.lower)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions import full_name, line_total, money_sum, months_before, parse_day
-from basketry.functions.dates import ntz_literal
+from basketry.functions.dates import orders_between
 from basketry.operators.revenue import distinct_lines
 from basketry.sources.storage import ensure_checkpoint_dir
 
@@ -25,10 +25,8 @@ def _named(customers: DataFrame, name_column: str = "customer_name") -> DataFram
 
 def _orders_since(orders: DataFrame, as_of: str | dt.date, until: str | dt.date | None) -> DataFrame:
     since = months_before(parse_day(as_of), 1)
-    cond = F.col("order_date") >= ntz_literal(since)
-    if until is not None:
-        cond = cond & (F.col("order_date") < ntz_literal(parse_day(until)))
-    return orders.filter(cond & F.col("customer_id").isNotNull())
+    recent = orders_between(orders, since, None if until is None else parse_day(until))
+    return recent.filter(F.col("customer_id").isNotNull())
 
 
 def high_value_customers(
@@ -168,6 +166,30 @@ def recent_orders_limit_first(orders: DataFrame, customers: DataFrame, k: int =
     )
 
 
+def orders_of_customer(orders: DataFrame, customer_id: int) -> DataFrame:
+    """Every order of one customer, newest first."""
+    own = orders.filter(F.col("customer_id") == customer_id).select("order_id", "order_date", "total_amount")
+    return own.orderBy(F.desc("order_date"), "order_id")
+
+
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Per month of first order, how many customers ordered in each month since.
+
+    Orders shrink to one row per customer and month before anything else, and
+    to one row per pair of months before the cohort sizes join.
+    """
+    months = (
+        orders.filter(F.col("customer_id").isNotNull())
+        .select("customer_id", F.trunc("order_date", "month").alias("month"))
+        .distinct()
+    )
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    active = months.join(first, "customer_id").groupBy("cohort_month", since).agg(F.count("*").alias("active_customers"))
+    sizes = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    return active.join(sizes, "cohort_month").select("cohort_month", "months_since", "cohort_size", "active_customers")
+
+
 # Expected results as DuckDB SQL for the default parameters of each report.
 HIGH_VALUE_CUSTOMERS_SQL = """
 WITH lines AS (SELECT DISTINCT * FROM order_details),
@@ -217,3 +239,18 @@ SELECT t.order_id, c.first_name || ' ' || c.last_name AS full_name, c.email
 FROM t JOIN shop_customers c USING (customer_id)
 ORDER BY t.order_date DESC, t.order_id
 """
+
+COHORT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, date_trunc('month', order_date)::DATE AS month
+           FROM shop_orders WHERE customer_id IS NOT NULL),
+f AS (SELECT customer_id, min(month) AS cohort_month FROM m GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_since,
+       (SELECT count(*) FROM f g WHERE g.cohort_month = f.cohort_month) AS cohort_size,
+       count(*) AS active_customers
+FROM m JOIN f USING (customer_id) GROUP BY 1, 2
+"""
+
+CUSTOMER_ORDERS_NEWEST_FIRST_SQL = """
+SELECT order_id, order_date, total_amount FROM shop_orders
+WHERE customer_id = 1 ORDER BY order_date DESC, order_id
+"""

@@ -34,7 +34,7 @@ from basketry.sources.storage import ensure_checkpoint_dir
 REACHED, ORPHAN, CYCLE, OPEN = "reached", "orphan", "cycle", "open"
 
 
-def resolve_ancestry(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_ancestry(nodes: DataFrame) -> DataFrame:
     """Per node: ``status`` and, when reached, the ancestors root first.
 
     Returns ``category_id, name, description, parent_category_id, status,
@@ -79,9 +79,7 @@ def resolve_ancestry(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     # and only the open nodes are rewritten each round.
     done_parts = [state.filter(F.col("status") != OPEN)]
     open_rows = state.filter(F.col("status") == OPEN)
-    for _ in range(max_rounds):
-        if open_rows.isEmpty():
-            break
+    while not open_rows.isEmpty():  # a cycle ends once an id repeats
         everyone = reduce(DataFrame.unionByName, done_parts + [open_rows])
         target = everyone.select(
             F.col("category_id").alias("t_id"),
@@ -115,9 +113,7 @@ def resolve_ancestry(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         ).checkpoint()
         done_parts.append(advanced.filter(F.col("status") != OPEN))
         open_rows = advanced.filter(F.col("status") == OPEN)
-    state = reduce(DataFrame.unionByName, done_parts + [open_rows]).withColumn(
-        "status", F.when(F.col("status") == OPEN, F.lit(CYCLE)).otherwise(F.col("status"))
-    )
+    state = reduce(DataFrame.unionByName, done_parts)
     return state.select(
         "category_id",
         "name",

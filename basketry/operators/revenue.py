@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions import MONEY, day_range, line_total, money_sum, parse_day
-from basketry.functions.dates import ntz_literal
+from basketry.functions import MONEY, line_total, money_sum, parse_day
+from basketry.functions.dates import orders_between, orders_on
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def daily_revenue(orders: DataFrame, lines: DataFrame, day: str | dt.date) -> Da
     A line belongs to the day when its order was placed that day; lines
     without a known order never count.
     """
-    day_orders = orders.filter(day_range("order_date", day))
+    day_orders = orders_on(orders, day)
     return _line_revenue_by_day(day_orders, lines)
 
 
@@ -55,17 +55,14 @@ def daily_revenue_range(
     limit: int = 1000,
 ) -> DataFrame:
     """Line revenue per day over ``[start, end)``, in date order, first ``limit`` days."""
-    lo, hi = parse_day(start), parse_day(end)
-    in_range = orders.filter(
-        (F.col("order_date") >= ntz_literal(lo)) & (F.col("order_date") < ntz_literal(hi))
-    )
+    in_range = orders_between(orders, parse_day(start), parse_day(end))
     return _line_revenue_by_day(in_range, lines).orderBy("report_date").limit(limit)
 
 
 def daily_revenue_headers(orders: DataFrame, day: str | dt.date) -> DataFrame:
     """Σ of the recorded order totals of one day, without reading any line."""
     return (
-        orders.filter(day_range("order_date", day))
+        orders_on(orders, day)
         .groupBy(F.to_date("order_date").alias("report_date"))
         .agg(money_sum("total_amount").alias("total_revenue"))
     )

@@ -14,14 +14,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions import line_total, money_sum, month_range
+from basketry.functions import line_total, money_sum, parse_day
+from basketry.functions.dates import orders_between, orders_in
 from basketry.operators.revenue import distinct_lines
 from basketry.sources.storage import ensure_checkpoint_dir
 
 
 def orders_in_month(orders: DataFrame, month: str | dt.date) -> DataFrame:
     """Ids of the orders placed in the calendar month (guest orders included)."""
-    return orders.filter(month_range("order_date", month)).select("order_id")
+    return orders_in(orders, month).select("order_id")
 
 
 def _month_lines(orders: DataFrame, lines: DataFrame, month: str | dt.date) -> DataFrame:
@@ -241,6 +242,27 @@ def bought_together_products(
     )
 
 
+def products_to_restock(
+    products: DataFrame, orders: DataFrame, lines: DataFrame, as_of: str | dt.date, days: int = 30
+) -> DataFrame:
+    """Products that sold more in the ``days`` before ``as_of`` than they have in stock.
+
+    Units are summed per product before the products join, so a best seller's
+    lines are folded in the tasks that read them.
+    """
+    end = parse_day(as_of)
+    recent = orders_between(orders, end - dt.timedelta(days=days), end).select("order_id")
+    sold = distinct_lines(lines.filter(F.col("product_id").isNotNull()).join(recent, "order_id", "left_semi"))
+    units = sold.groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
+    shortfall = (F.col("units_sold") - F.col("stock_quantity")).alias("shortfall")
+    return (
+        products.join(units, "product_id")
+        .filter((F.col("units_sold") > 0) & (F.col("units_sold") > F.col("stock_quantity")))
+        .select("product_id", "name", "stock_quantity", "units_sold", shortfall)
+        .orderBy(F.desc("shortfall"), "product_id")
+    )
+
+
 # Expected results as DuckDB SQL for the default parameters of each report.
 ORDERS_IN_MONTH_SQL = """
 SELECT order_id FROM shop_orders
@@ -322,3 +344,12 @@ SELECT x.product_id AS product_a, y.product_id AS product_b,
 FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
 GROUP BY 1, 2 HAVING COUNT(*) >= 5
 """
+
+PRODUCTS_TO_RESTOCK_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_details),
+s AS (SELECT product_id, sum(quantity)::BIGINT AS units_sold FROM l JOIN shop_orders USING (order_id)
+      WHERE order_date >= TIMESTAMP '2024-10-16' AND order_date < TIMESTAMP '2024-11-15' GROUP BY 1)
+SELECT product_id, name, stock_quantity, units_sold, units_sold - stock_quantity AS shortfall
+FROM shop_products JOIN s USING (product_id) WHERE units_sold > 0 AND units_sold > stock_quantity
+ORDER BY shortfall DESC, product_id
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions import parse_day
-from basketry.operators import catalog, customers, derived, textindex
+from basketry.operators import catalog, customers, derived, revenue, textindex
 from basketry.sources.storage import (
     job_dir,
     list_children,
@@ -127,14 +127,16 @@ def write_sorted_copy(
     sort_keys: list[str],
     files: int | None = None,
 ) -> None:
-    """Range-partition on ``range_keys`` and sort each file by ``sort_keys``.
+    """Range-partition on ``range_keys``, then ``sort_keys``, and sort each file by ``sort_keys``.
 
-    Each file then covers a narrow key range and its row groups carry tight
+    The further keys split a leading value that a large part of the rows
+    share, such as one day's orders, over several files.  Each file then covers a narrow key range and its row groups carry tight
     min/max statistics, so an equality or range filter on the leading key
     skips every row group outside it.  Without ``files``, adaptive execution
     sizes the ranges from the data.
     """
-    ranged = df.repartitionByRange(files, *range_keys) if files else df.repartitionByRange(*range_keys)
+    keys = list(dict.fromkeys([*range_keys, *sort_keys]))
+    ranged = df.repartitionByRange(files, *keys) if files else df.repartitionByRange(*keys)
     ranged.sortWithinPartitions(*sort_keys).write.mode("overwrite").parquet(path)
 
 
@@ -150,7 +152,7 @@ def run_write_orders_date_lookup(
         "order_id",
     )
     write_sorted_copy(
-        narrow, out, ["order_day"], ["order_day", "order_date", "total_amount"], files
+        narrow, out, ["order_day"], ["order_day", "order_date", "total_amount", "order_id"], files
     )
     return spark.read.parquet(out)
 
@@ -160,6 +162,25 @@ def orders_on_day(lookup: DataFrame, day: str | dt.date) -> DataFrame:
     return lookup.filter(F.col("order_day") == F.lit(parse_day(day)))
 
 
+def run_daily_revenue_headers_from_lookup(
+    spark: SparkSession, source_dir: str, day: str = "2024-03-15", output_dir: str | None = None
+) -> DataFrame:
+    """Write the date-sorted orders, then sum one day's header totals from them."""
+    lookup = run_write_orders_date_lookup(spark, source_dir, output_dir)
+    return revenue.daily_revenue_headers(lookup, day)
+
+
+def run_customer_orders_newest_first(
+    spark: SparkSession, source_dir: str, customer_id: int = 1, output_dir: str | None = None
+) -> DataFrame:
+    """Write the orders sorted by customer, newest first, then read one customer's from them."""
+    out = job_dir(spark, "customer_orders_lookup", source_dir, output_dir)
+    orders = _t(spark, source_dir, "shop_orders").select("customer_id", "order_date", "order_id", "total_amount")
+    newest = [F.col("customer_id"), F.desc("order_date"), F.col("order_id")]
+    orders.repartitionByRange(*newest).sortWithinPartitions(*newest).write.mode("overwrite").parquet(out)
+    return customers.orders_of_customer(spark.read.parquet(out), customer_id)
+
+
 def run_write_userinfo_state_lookup(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, files: int | None = None
 ) -> DataFrame:

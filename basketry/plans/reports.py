@@ -303,3 +303,14 @@ def run_users_per_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_count_loaded_users(spark: SparkSession, source_dir: str, prefix: str = "ka") -> DataFrame:
     return contacts.count_loaded_users(_t(spark, source_dir, "userinfo"), prefix)
+
+
+def run_customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.cohort_retention(_t(spark, source_dir, "shop_orders"))
+
+
+def run_products_to_restock(
+    spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, days: int = 30
+) -> DataFrame:
+    tables = [_t(spark, source_dir, t) for t in ("shop_products", "shop_orders", "order_details")]
+    return sales.products_to_restock(*tables, as_of, days)

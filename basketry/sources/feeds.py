@@ -29,8 +29,11 @@ from pyspark.sql import functions as F
 from basketry.operators.ids import dense_ids
 from basketry.sources.storage import ensure_checkpoint_dir
 
-# One value of a VALUES list.
-STRING = r"'(?:[^']|'')*'"
+# One value of a VALUES list.  The possessive quantifiers never step back, so
+# a string of any length needs no stack.
+STRING = r"'[^']*+(?:''[^']*+)*+'"
+# White space that may surround a statement.
+BLANKS = " \t\r\n\f"
 TIMESTAMP_CALL = r"TO_TIMESTAMP\(\s*" + STRING + r"\s*,\s*" + STRING + r"\s*\)"
 NUMBER = r"-?\d+(?:\.\d+)?"
 TOKEN = rf"(?i){STRING}|{TIMESTAMP_CALL}|NULL|{NUMBER}"
@@ -183,7 +186,7 @@ def _convert(token: Column, column: FeedColumn) -> Column:
     if column.kind == "string":
         value = _unquote(token)
     elif column.kind == "timestamp":
-        text = _unquote(F.regexp_extract(token, r"(?is)^TO_TIMESTAMP\(\s*('(?:[^']|'')*')", 1))
+        text = _unquote(F.regexp_extract(token, rf"(?is)^TO_TIMESTAMP\(\s*({STRING})", 1))
         value = _wall_clock(text)
     else:
         value = token.try_cast(column.dtype)
@@ -199,7 +202,7 @@ def parse_feed(feed: DataFrame, spec: FeedSpec, load_time: str | None = None) ->
     and one column per table column.
     """
     lines = feed.filter(F.col("file_name") == spec.file_name)
-    text = F.trim(F.col("statement"))
+    text = F.trim(F.col("statement"), F.lit(BLANKS))
     parsed = lines.select(
         "stmt_id",
         "file_name",

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from basketry.functions import line_total, money_sum
 from basketry.operators import derived, quality, updates
 from basketry.operators.revenue import distinct_lines
-from basketry.sources.storage import path_exists
+from basketry.sources.storage import path_exists, write_new_version
 from basketry.sources.tables import ORDER_DETAILS, SHOP_ORDERS
 
 # Hash buckets of the order-line store; a batch re-reads only the buckets
@@ -84,9 +84,10 @@ def _distinct_values(df: DataFrame, column: str) -> list:
     return [row[0] for row in df.select(column).distinct().collect()]
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The stored rows; a store that no batch has written a row to yet is empty."""
     if path_exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
@@ -180,7 +181,7 @@ def stream_daily_revenue(orders_stream: DataFrame, lines_stream: DataFrame, out:
         )
         _overwrite_partitions(new_orders, order_store, ["order_month", "batch_id"])
         _overwrite_partitions(new_lines, line_store, ["bucket", "batch_id"])
-        orders = spark.read.parquet(order_store).select("order_id", "order_day", "order_month")
+        orders = _read_or_empty(spark, order_store, "order_id bigint, order_day date, order_month date")
         line_months = orders.join(new_lines.select("order_id").distinct(), "order_id", "left_semi")
         months = _distinct_values(
             new_orders.select("order_month").unionByName(line_months.select("order_month")),
@@ -191,7 +192,11 @@ def stream_daily_revenue(orders_stream: DataFrame, lines_stream: DataFrame, out:
             month_orders.select(F.pmod(F.xxhash64("order_id"), F.lit(LINE_BUCKETS)).alias("bucket")),
             "bucket",
         )
-        lines = spark.read.parquet(line_store).filter(F.col("bucket").isin(buckets))
+        lines = _read_or_empty(
+            spark,
+            line_store,
+            "order_detail_id bigint, order_id bigint, quantity int, unit_price decimal(6,2), bucket int",
+        ).filter(F.col("bucket").isin(buckets))
         revenue = (
             distinct_lines(lines.select("order_detail_id", "order_id", "quantity", "unit_price"))
             .join(month_orders, "order_id")
@@ -249,10 +254,9 @@ def stream_order_lines_wide(
 
     deduped = lines_stream.dropDuplicates(["order_detail_id"])
     run_until_caught_up(deduped, handle, f"{out}/_checkpoint")
-    if not path_exists(spark, wide):
-        no_lines = spark.createDataFrame([], ORDER_DETAILS)
-        return derived.order_lines_wide(customers, orders, no_lines, products)
-    return spark.read.parquet(wide).drop("batch_id")
+    no_lines = spark.createDataFrame([], ORDER_DETAILS)
+    schema = derived.order_lines_wide(customers, orders, no_lines, products).schema
+    return _read_or_empty(spark, wide, schema)
 
 
 # --- order-line validation ------------------------------------------------------
@@ -312,12 +316,14 @@ def stream_stock_updates_once(products: DataFrame, updates_stream: DataFrame, ou
     "First" is the smallest ``update_id``, whatever the arrival order: the
     smallest id per product is streaming state (a running ``min``), each
     batch stores the products it changed, and the product snapshot is
-    rewritten as a new version from the products and all stored minima.
+    rewritten as a new version (``storage.read_current`` of ``out/products``
+    finds the latest) from the products and all stored minima.
     """
     spark = updates_stream.sparkSession
     firsts_dir, snapshot_dir = f"{out}/first_requests", f"{out}/products"
     products = updates.add_quantity_lock_column(products.drop("quantity_lock"))
     known = products.select("product_id")
+    first_columns = "product_id bigint, update_id bigint, stock_quantity int"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(
@@ -327,9 +333,8 @@ def stream_stock_updates_once(products: DataFrame, updates_stream: DataFrame, ou
             F.lit(batch_id).alias("batch_id"),
         )
         _overwrite_partitions(changed, firsts_dir, ["batch_id"])
-        firsts = spark.read.parquet(firsts_dir).drop("batch_id")
-        snapshot = updates.apply_stock_updates_once(products, firsts)
-        snapshot.write.mode("overwrite").parquet(f"{snapshot_dir}/batch_id={batch_id}")
+        snapshot = updates.apply_stock_updates_once(products, _read_or_empty(spark, firsts_dir, first_columns))
+        write_new_version(snapshot, snapshot_dir)
 
     eligible = updates_stream.filter(F.col("stock_quantity").isNotNull()).join(
         known, "product_id", "left_semi"
@@ -338,11 +343,7 @@ def stream_stock_updates_once(products: DataFrame, updates_stream: DataFrame, ou
         F.min(F.struct("update_id", "stock_quantity")).alias("first")
     )
     run_until_caught_up(firsts, handle, f"{out}/_checkpoint", "update")
-    if not path_exists(spark, firsts_dir):
-        return updates.apply_stock_updates_once(products, spark.createDataFrame(
-            [], "product_id bigint, update_id bigint, stock_quantity int"
-        )).select("product_id", "stock_quantity", "quantity_lock", "status")
-    firsts_all = spark.read.parquet(firsts_dir).drop("batch_id")
+    firsts_all = _read_or_empty(spark, firsts_dir, first_columns)
     return updates.apply_stock_updates_once(products, firsts_all).select(
         "product_id", "stock_quantity", "quantity_lock", "status"
     )

@@ -205,3 +205,18 @@ def test_load_dump_folder_matches_table_load(spark, odd, scratch_dir):
     from_files = feed_jobs.load_dump_folder(spark, folder, f"{scratch_dir}/a")
     from_table = feed_jobs.run_load_insert_feeds(spark, odd, output_dir=f"{scratch_dir}/b")
     assert sorted(tuple(r) for r in from_files.collect()) == sorted(tuple(r) for r in from_table.collect())
+
+
+def test_long_strings_and_surrounding_tabs(spark):
+    name = "long''name " * 5000
+    rows = [(1, "category_feed.sql", f"\t INSERT INTO Category (Category_Name) VALUES ('{name}');\t")]
+    feed = spark.createDataFrame(rows, "stmt_id long, file_name string, statement string")
+    parsed = feeds.parse_feed(feed, feeds.category_feed_spec()).first()
+    assert parsed.reason is None and parsed.category_name == name.replace("''", "'")
+
+
+def test_word_with_a_capital_that_lowers_to_two_characters(spark):
+    from basketry.functions import text
+
+    row = spark.createDataFrame([("In İstanbul-Ost",)], "t string").select(text.tokens("t")).first()
+    assert row[0] == ["i\u0307stanbul", "ost"]

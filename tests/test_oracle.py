@@ -69,6 +69,8 @@ CASES = [
     (R.run_count_users_by_state, contacts.COUNT_USERS_BY_STATE_SQL, False),
     (R.run_user_addresses_by_state, contacts.USER_ADDRESSES_BY_STATE_SQL, False),
     (R.run_users_per_state, contacts.USERS_PER_STATE_SQL, False),
+    (R.run_customer_cohort_retention, customers.COHORT_RETENTION_SQL, False),
+    (R.run_products_to_restock, sales.PRODUCTS_TO_RESTOCK_SQL, True),
     (R.run_count_loaded_users, contacts.COUNT_LOADED_USERS_SQL, False),
     (quality_jobs.run_check_not_null, quality.CHECK_NOT_NULL_SQL, False),
     (quality_jobs.run_check_ranges, quality.CHECK_RANGES_SQL, False),
@@ -90,6 +92,8 @@ WRITING = [
     (derived_jobs.run_write_products_stock_lookup, derived.WRITE_PRODUCTS_STOCK_LOOKUP_SQL, False),
     (derived_jobs.run_write_order_lines_product_lookup, derived.WRITE_ORDER_LINES_PRODUCT_LOOKUP_SQL, False),
     (derived_jobs.run_recent_orders_from_layout, customers.RECENT_ORDERS_SQL, True),
+    (derived_jobs.run_customer_orders_newest_first, customers.CUSTOMER_ORDERS_NEWEST_FIRST_SQL, True),
+    (derived_jobs.run_daily_revenue_headers_from_lookup, revenue.DAILY_REVENUE_HEADERS_SQL, False),
     (derived_jobs.run_low_stock_from_lookup, catalog.LOW_STOCK_PRODUCTS_SQL, False),
     (derived_jobs.run_build_product_text_index, textindex.BUILD_PRODUCT_TEXT_INDEX_SQL, False),
     (table_jobs.run_reload_table, table_jobs.RELOAD_TABLE_SQL, False),

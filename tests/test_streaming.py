@@ -119,3 +119,26 @@ def test_empty_streams_give_empty_results_with_their_columns(spark, odd, scratch
         stream_of(spark, empty, "shop_orders"), stream_of(spark, empty, "order_details"), f"{scratch_dir}/c"
     )
     assert revenue_out.columns == ["report_date", "total_revenue"] and revenue_out.count() == 0
+
+
+def test_lines_before_any_order_and_price_only_requests(spark, odd, scratch_dir):
+    orders, lines = read_table(spark, odd, "shop_orders"), read_table(spark, odd, "order_details")
+    tables = [read_table(spark, odd, t) for t in ("shop_customers", "shop_orders", "shop_products")]
+    split_into_files(spark, lines.limit(50), f"{scratch_dir}/lines_in", 1, "order_detail_id")
+    split_into_files(spark, orders.limit(0), f"{scratch_dir}/orders_in", 1, "order_id")
+    streams = [stream_of(spark, f"{scratch_dir}/{f}_in", t) for f, t in (("orders", "shop_orders"), ("lines", "order_details"))]
+    assert jobs.stream_daily_revenue(*streams, f"{scratch_dir}/a").count() == 0
+    wide = jobs.stream_order_lines_wide(streams[1], tables[0], orders.limit(0), tables[2], f"{scratch_dir}/b")
+    assert wide.count() == 0
+    requests = read_table(spark, odd, "stock_updates").withColumn("stock_quantity", F.lit(None).cast("int"))
+    split_into_files(spark, requests, f"{scratch_dir}/requests_in", 1, "update_id")
+    got = jobs.stream_stock_updates_once(tables[2], stream_of(spark, f"{scratch_dir}/requests_in", "stock_updates"), f"{scratch_dir}/c")
+    assert got.count() == tables[2].count()
+
+
+def test_clean_lines_only(spark, scratch_dir):
+    lines = spark.createDataFrame([(1, 1, 1, 2, None)], SCHEMAS["order_details"]).withColumn("unit_price", F.lit(5).cast("decimal(6,2)"))
+    split_into_files(spark, lines, f"{scratch_dir}/lines_in", 1, "order_detail_id")
+    known = spark.createDataFrame([(1, 1)], "order_id long, product_id long")
+    got = jobs.stream_check_order_details(stream_of(spark, f"{scratch_dir}/lines_in", "order_details"), known, known, f"{scratch_dir}/a")
+    assert got.count() == 0
