@@ -72,7 +72,9 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
     connected through a third that is linked to both.
     """
     bits = F.col("bits")
-    entries = distinct.select(
+    # Each value becomes 64 entries, so the few small partitions are spread first.
+    parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = distinct.repartition(parts, "bits").select(
         bits, F.explode(F.array(*[_left_out(bits, half, bit) for half in (0, 1) for bit in range(32)])).alias("entry")
     )
     sizes = entries.groupBy("entry").agg(F.count("*").alias("n")).filter("n > 1")
