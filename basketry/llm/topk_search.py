@@ -29,6 +29,7 @@ from basketry.llm.decontaminate import words_of
 K1, B = 1.2, 0.75
 BLOCK = 64  # postings that share an upper bound
 SHARD_CHARS = 32_000_000
+TEXTS_AT_ONCE = 200  # texts cut into words at a time
 QUERY_BLOCK = 20_000  # queries that a task holds at a time
 
 
@@ -40,35 +41,35 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     of their own.
     """
 
-    def shard_row(shard: int, ids: list, texts: list) -> pa.RecordBatch:
-        lengths = np.fromiter(map(len, texts), np.uint32, len(texts))
-        coded = pa.chunked_array([pa.array(t, pa.binary()) for t in texts]).combine_chunks().dictionary_encode()
-        owner = np.repeat(np.arange(len(texts)), lengths)
-        code = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64) * len(texts) + owner
+    def shard_row(shard: int, ids: list, lengths: list, coded: list) -> pa.RecordBatch:
+        chunks = pa.chunked_array(coded).unify_dictionaries().chunks
+        words, lengths = chunks[-1].dictionary, np.array(lengths, np.uint32)
+        code = np.concatenate([c.indices.to_numpy(zero_copy_only=False) for c in chunks]).astype(np.int64)
+        code = code * len(lengths) + np.repeat(np.arange(len(lengths)), lengths)
         code, counts = np.unique(code, return_counts=True)
-        sizes = np.bincount(code // len(texts), minlength=len(coded.dictionary)).astype(np.uint32)
-        postings = pack([pa.concat_arrays(ids), lengths, sizes, (code % len(texts)).astype(np.uint32), counts.astype(np.uint32)])
+        sizes = np.bincount(code // len(lengths), minlength=len(words)).astype(np.uint32)
+        postings = pack([pa.concat_arrays(ids), lengths, sizes, (code % len(lengths)).astype(np.uint32), counts.astype(np.uint32)])
         return pa.RecordBatch.from_arrays(
-            [pa.array([shard]), pa.array([len(texts)]), pa.array([int(lengths.sum())]), pa.array([pack([coded.dictionary, sizes])], pa.binary()), pa.array([postings], pa.binary())],
+            [pa.array([shard]), pa.array([len(lengths)]), pa.array([int(lengths.sum())]), pa.array([pack([words, sizes])], pa.binary()), pa.array([postings], pa.binary())],
             names=["shard", "n_docs", "n_words", "words", "postings"],
         )
 
     def index(batches):
-        shard, ids, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
+        shard, ids, lengths, coded, size = TaskContext.get().partitionId() << 32, [], [], [], 0
         for batch in batches:
-            begin = 0
-            column = batch.column(1)
-            for i in range(batch.num_rows):
-                text = column[i].as_py()
-                texts.append(words_of(text))
-                size += len(text or "")
+            for begin in range(0, batch.num_rows, TEXTS_AT_ONCE):  # words are kept as numbers, not as objects
+                part = batch.slice(begin, TEXTS_AT_ONCE)
+                texts = [words_of(t.as_py()) for t in part.column(1)]
+                ids.append(part.column(0))
+                lengths += map(len, texts)
+                coded.append(pa.array([w for t in texts for w in t], pa.binary()).dictionary_encode())
+                size += part.column(1).nbytes
                 if size >= SHARD_CHARS:
-                    yield shard_row(shard, [*ids, batch.column(0).slice(begin, i + 1 - begin)], texts)
-                    shard, ids, texts, size, begin = shard + 1, [], [], 0, i + 1
-            if begin < batch.num_rows:
-                ids.append(batch.column(0).slice(begin))
-        if texts:
-            yield shard_row(shard, ids, texts)
+                    yield shard_row(shard, ids, lengths, coded)
+                    shard, ids, lengths, coded, size = shard + 1, [], [], [], 0
+        if ids:
+            yield shard_row(shard, ids, lengths, coded)
+        pa.default_memory_pool().release_unused()
 
     return docs.select(id_col, text_col).mapInArrow(index, "shard long, n_docs long, n_words long, words binary, postings binary")
 

@@ -32,6 +32,7 @@ def test_wand_equals_full_scoring():
 
 def test_search_equals_plain_bm25(spark, monkeypatch):
     monkeypatch.setattr(topk_search, "SHARD_CHARS", 3000)
+    monkeypatch.setattr(topk_search, "TEXTS_AT_ONCE", 20)
     monkeypatch.setattr(topk_search, "QUERY_BLOCK", 5)
     draw = random.Random(9)
     texts = [" ".join(f"w{int(draw.paretovariate(0.6)) % 400}" for _ in range(draw.randint(1, 80))) for _ in range(400)]
