@@ -31,6 +31,7 @@ BLOCK = 64  # postings that share an upper bound
 SHARD_CHARS = 32_000_000
 TEXTS_AT_ONCE = 200  # texts cut into words at a time
 QUERY_BLOCK = 20_000  # queries that a task holds at a time
+LANES = 8  # tasks that share the shards for one block of queries
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -118,14 +119,17 @@ def with_bounds(docs: np.ndarray, scores: np.ndarray, n_docs: int) -> tuple:
     return docs, scores, blocks, tops
 
 
-def best_in_shard(lists: list[tuple], k: int, n_docs: int) -> list[tuple[int, float]]:
+def best_in_shard(lists: list[tuple], k: int, n_docs: int, floor: float = 0.0) -> list[tuple[int, float]]:
     """Block-max pruning: the ``k`` best documents and scores over postings ``with_bounds``.
 
     A block can score no more than the sum of its words' highest scores.  The
     most promising blocks are scored first; of the others only those whose sum
-    reaches the k-th best score so far.  Ties go to the smaller document.
+    reaches the k-th best score so far.  Documents under ``floor`` are left
+    out.  Ties go to the smaller document.
     """
     bound = np.sum([tops for *_, tops in lists], axis=0)
+    if bound.max() < floor - 1e-9:
+        return []
     first = np.zeros(len(bound), bool)
     first[np.argsort(-bound)[:k]] = True
     totals = np.zeros(n_docs)
@@ -137,64 +141,115 @@ def best_in_shard(lists: list[tuple], k: int, n_docs: int) -> list[tuple[int, fl
 
     score(first)
     reached = np.partition(totals, -k)[-k] if n_docs > k else 0.0
-    score(~first & (bound > 0) & (bound >= reached - 1e-9))
+    score(~first & (bound > 0) & (bound >= max(reached, floor) - 1e-9))
     last = np.partition(totals, -k)[-k] if n_docs > k else 0.0
-    found = np.flatnonzero((totals > 0) & (totals >= last))
+    found = np.flatnonzero((totals > 0) & (totals >= max(last, floor)))
     found = found[np.lexsort((found, -totals[found]))][:k]
     return list(zip(found.tolist(), totals[found].tolist()))
 
 
+class Shard:
+    """One shard of the index, opened for searching."""
+
+    def __init__(self, words: bytes, postings: bytes, mean: float):
+        self.words, _ = unpack(words)
+        self.ids, lengths, self.sizes, self.docs, self.counts = unpack(postings)
+        self.order = np.argsort(self.ids.to_numpy(zero_copy_only=False), kind="stable")  # ties by id
+        self.rank = np.empty(len(self.order), np.int64)
+        self.rank[self.order] = np.arange(len(self.order))
+        self.ends = np.cumsum(self.sizes, dtype=np.int64)
+        self.norm = K1 * (1 - B + B * lengths / max(mean, 1e-9))
+        self.known: dict[int, tuple] = {}
+
+    def postings_of(self, word: int, idf: float) -> tuple:
+        """Documents (by id) with ``word``, what it adds to the score of each, and the blocks' bounds."""
+        if word not in self.known:
+            own = slice(self.ends[word] - self.sizes[word], self.ends[word])
+            tf, who = self.counts[own].astype(np.float64), self.docs[own]
+            by_id = np.argsort(self.rank[who])
+            scores = idf * tf * (K1 + 1) / (tf + self.norm[who])
+            self.known[word] = with_bounds(self.rank[who][by_id], scores[by_id], len(self.ids))
+        return self.known[word]
+
+    def improve(self, terms: pa.Array, best: list[list], k: int) -> None:
+        """Merge this shard's hits into ``best``, which has the ``k`` best (score, id) so far per query of ``terms``."""
+        flat = terms.flatten()
+        place = pc.index_in(flat.field("word"), value_set=self.words).to_pylist()
+        idf = flat.field("idf").to_pylist()
+        at = 0
+        for query, n in enumerate(pc.list_value_length(terms).to_pylist()):
+            lists = [self.postings_of(place[j], idf[j]) for j in range(at, at + n) if place[j] is not None]
+            at += n
+            if lists:
+                floor = best[query][-1][0] if len(best[query]) == k else 0.0
+                hits = [(score, self.ids[int(self.order[doc])].as_py()) for doc, score in best_in_shard(lists, k, len(self.ids), floor)]
+                if hits:
+                    best[query] = sorted(best[query] + hits, key=lambda hit: (-hit[0], hit[1] is None, hit[1]))[:k]
+
+
 def search(index: DataFrame, queries: DataFrame, n_docs: int, n_words: int, k: int = 10, id_type: T.DataType = T.LongType()) -> DataFrame:
     """The ``k`` best documents per query: ``query``, ``rank`` from 1, ``doc_id`` and ``score``.
 
     ``queries`` has a row per ``query`` and ``word`` with its ``idf``.  Ties go
-    to the smaller document id.  Every shard meets the queries block by block.
+    to the smaller document id.  The shards are dealt into ``LANES`` lanes.  A
+    task takes one block of queries through the shards of one lane, one after
+    the other, and keeps the best so far: the later shards have to beat them,
+    and the number of hits handed on does not grow with the number of shards.
     """
     total = queries.select("query").distinct().count()
     blocks = max(1, math.ceil(total / QUERY_BLOCK))
     mean = n_words / max(1, n_docs)
-    packed = queries.groupBy("query").agg(F.collect_list(F.struct("word", "idf")).alias("terms"))
-    packed = packed.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks)))
-    shards = index.select("shard", "postings", "words", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
-    everywhere = shards.select(F.col("shard").alias("to_shard"), F.col("block").alias("asked_block"))
-    asked = packed.join(everywhere, F.col("block") == F.col("asked_block")).select("to_shard", "asked_block", "query", "terms")
-
-    def find(shard: pa.Table, asked: pa.Table) -> pa.Table:
-        found = []
-        if len(shard) and len(asked):
-            words, _ = unpack(shard["words"][0].as_py())
-            ids, lengths, sizes, docs, counts = unpack(shard["postings"][0].as_py())
-            order = np.argsort(ids.to_numpy(zero_copy_only=False), kind="stable")  # ties by id
-            rank = np.empty(len(order), np.int64)
-            rank[order] = np.arange(len(order))
-            ends = np.cumsum(sizes, dtype=np.int64)
-            terms = asked["terms"].combine_chunks()
-            flat = terms.flatten()
-            place = pc.index_in(flat.field("word"), value_set=words).to_pylist()
-            idf = flat.field("idf").to_pylist()
-            norm = K1 * (1 - B + B * lengths / max(mean, 1e-9))
-            known: dict[int, tuple] = {}
-
-            def postings_of(word: int, weight: float) -> tuple:
-                if word not in known:
-                    own = slice(ends[word] - sizes[word], ends[word])
-                    tf, who = counts[own].astype(np.float64), docs[own]
-                    by_id = np.argsort(rank[who])
-                    known[word] = with_bounds(rank[who][by_id], (weight * tf * (K1 + 1) / (tf + norm[who]))[by_id], len(ids))
-                return known[word]
-
-            at = 0
-            for query, n in zip(asked["query"].to_pylist(), pc.list_value_length(terms).to_pylist()):
-                lists = [postings_of(place[j], idf[j]) for j in range(at, at + n) if place[j] is not None]
-                at += n
-                if lists:
-                    found += [(query, ids[int(order[doc])].as_py(), score) for doc, score in best_in_shard(lists, k, len(ids))]
-        columns = list(zip(*found)) or [[], [], []]
-        return pa.table({"query": pa.array(columns[0], asked.schema.field("query").type), "doc_id": pa.array(columns[1], asked.schema.field("query").type), "score": pa.array(columns[2], pa.float64())})
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asked = (
+        queries.groupBy("query")
+        .agg(F.collect_list(F.struct("word", "idf")).alias("terms"))
+        .select(F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int").alias("block"), every(LANES).alias("lane"), "query", "terms")
+    )
+    lane = F.pmod(F.xxhash64("shard"), F.lit(LANES)).cast("int")
+    shards = index.select(every(blocks).alias("block"), lane.alias("lane"), "shard", "words", "postings")
+    # A block's queries come before its shards: their shard is null.
+    together = asked.unionByName(shards, allowMissingColumns=True).repartition(blocks * LANES, "block", "lane")
+    together = together.sortWithinPartitions("block", "lane", F.asc_nulls_first("shard"))
+
+    def find(batches):
+        now, names, terms, best = None, [], [], []
+
+        def results():
+            rows = [(query, doc, score) for query, hits in zip(names, best) for score, doc in hits]
+            columns = list(zip(*rows)) or [[], [], []]
+            kinds = [id_arrow, id_arrow, pa.float64()]
+            return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=["query", "doc_id", "score"])
+
+        for batch in batches:
+            id_arrow = batch.schema.field("query").type
+            keys = list(zip(batch["block"].to_pylist(), batch["lane"].to_pylist()))
+            is_query = batch["shard"].is_null().to_pylist()
+            row = 0
+            while row < len(keys):
+                if keys[row] != now:
+                    if best:
+                        yield results()
+                    now, names, terms, best = keys[row], [], [], []
+                if is_query[row]:
+                    end = row
+                    while end < len(keys) and keys[end] == now and is_query[end]:
+                        end += 1
+                    names += batch["query"].slice(row, end - row).to_pylist()
+                    terms.append(batch["terms"].slice(row, end - row))
+                    best += [[] for _ in range(end - row)]
+                    row = end
+                else:
+                    if names:
+                        terms = [pa.concat_arrays(terms)]
+                        Shard(batch["words"][row].as_py(), batch["postings"][row].as_py(), mean).improve(terms[0], best, k)
+                    row += 1
+        if best:
+            yield results()
+        pa.default_memory_pool().release_unused()
 
     schema = T.StructType([T.StructField("query", id_type), T.StructField("doc_id", id_type), T.StructField("score", T.DoubleType())])
-    hits = shards.groupBy("shard", "block").cogroup(asked.groupBy("to_shard", "asked_block")).applyInArrow(find, schema)
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
+    hits = together.mapInArrow(find, schema)
+    best = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     return hits.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query", "rank", "doc_id", "score")
 
 
