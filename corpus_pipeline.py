@@ -46,10 +46,12 @@ def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to it again."""
+    ensure_checkpoint_dir(spark)
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
     about = docs.select(F.struct("doc_id", "lang", "source", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")).alias("about"), "text")
-    encoded = byte_bpe.encode(about, ranks, id_col="about").withColumn("packed", F.col("tokens"))
-    decoded = byte_bpe.decode(encoded, ranks)
+    # Saved in between, so that a task holds either what encoding needs or what decoding needs.
+    encoded = byte_bpe.encode(about, ranks, id_col="about").checkpoint()
+    decoded = byte_bpe.decode(encoded.withColumn("packed", F.col("tokens")), ranks)
     same = (F.sha2("decoded", 256) == F.col("about.digest")).alias("decodes_to_text")
     return decoded.select("about.doc_id", "about.lang", "about.source", "n_tokens", F.col("packed").alias("tokens"), same)
 
