@@ -148,36 +148,42 @@ def append_order_batch(
 ) -> DataFrame:
     """Append accepted rows of one parsed batch after the current largest order id.
 
-    Appended rows live in ``appended_dir`` partitioned by ``batch_id``; the
-    batch's partition is replaced on every run, and the largest id is taken
-    over the base orders and all *other* batches, so rerunning the same
-    batch (or restarting it after a failure) appends it exactly once with
-    the same ids.
+    Appended rows live in ``appended_dir`` partitioned by ``batch_id``.  A batch
+    that is there already stays as it is, so running it again, also after
+    later batches, returns the same rows with the same ids.  A batch without
+    accepted rows appends nothing and returns no rows.
     """
     spark = orders.sparkSession
     accepted, rejected = accept_order_batch(parsed_orders.drop("order_id"), customers)
-    existing = [orders.select("order_id")]
-    if path_exists(spark, appended_dir):
-        earlier = spark.read.parquet(appended_dir)
-        existing.append(earlier.filter(F.col("batch_id") != batch_id).select("order_id"))
-    top = reduce(DataFrame.unionByName, existing).agg(F.max("order_id")).first()[0] or 0
-    numbered = dense_ids(accepted, "stmt_id", "_rank")
-    rows = numbered.select(
+    columns = accepted.select(
         "stmt_id",
-        (F.lit(top) + F.col("_rank")).cast("bigint").alias("order_id"),
+        F.lit(0).cast("bigint").alias("order_id"),
         "customer_id",
         "order_date",
         "total_amount",
         F.lit(batch_id).alias("batch_id"),
-    )
+    ).schema
+    appended = lambda: spark.read.schema(columns).parquet(appended_dir)
+    own_rows = lambda: appended().filter(F.col("batch_id") == batch_id).drop("batch_id")
+    existing = orders.select("order_id")
+    if path_exists(spark, appended_dir):
+        if not own_rows().isEmpty():
+            return own_rows()
+        existing = existing.unionByName(appended().select("order_id"))
+    top = existing.agg(F.max("order_id")).first()[0] or 0
+    numbered = dense_ids(accepted, "stmt_id", "_rank")
+    rows = numbered.withColumn("order_id", (F.lit(top) + F.col("_rank")).cast("bigint"))
+    # The orders are written last: once they are there, the batch is complete.
+    rejected.write.mode("overwrite").parquet(f"{appended_dir}_rejected/batch_id={batch_id}")
     (
-        rows.write.mode("overwrite")
+        rows.withColumn("batch_id", F.lit(batch_id))
+        .select(*columns.names)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(appended_dir)
     )
-    rejected.write.mode("overwrite").parquet(f"{appended_dir}_rejected/batch_id={batch_id}")
-    return spark.read.parquet(appended_dir).filter(F.col("batch_id") == batch_id).drop("batch_id")
+    return own_rows()
 
 
 def run_append_order_batch(

@@ -32,13 +32,11 @@ def input_bytes(spark: SparkSession, path: str) -> int:
 def scale_settings(
     total_bytes: int,
     min_partitions: int = 8,
-    max_partitions: int = 200_000,
     target_partition_bytes: int = 256 * MB,
     max_split_bytes: int = 256 * MB,
 ) -> dict[str, str]:
     """Runtime SQL settings for a job reading ``total_bytes`` of Parquet."""
-    partitions = math.ceil(total_bytes / target_partition_bytes)
-    partitions = max(min_partitions, min(max_partitions, partitions))
+    partitions = max(min_partitions, math.ceil(total_bytes / target_partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(max_split_bytes),

@@ -220,3 +220,22 @@ def test_word_with_a_capital_that_lowers_to_two_characters(spark):
 
     row = spark.createDataFrame([("In İstanbul-Ost",)], "t string").select(text.tokens("t")).first()
     assert row[0] == ["i\u0307stanbul", "ost"]
+
+
+def test_order_batches_keep_their_ids(spark, scratch_dir):
+    orders = spark.createDataFrame([(100,)], "order_id bigint")
+    customers = spark.createDataFrame([(1,)], "customer_id bigint")
+    columns = "stmt_id bigint, order_id bigint, customer_id bigint, order_date timestamp_ntz, total_amount decimal(10,2)"
+
+    def append(name, n, amount=5):
+        day, amount = dt.datetime(2024, 1, 1), Decimal(amount)
+        batch = spark.createDataFrame([(i, None, 1, day, amount) for i in range(n)], columns)
+        found = feed_jobs.append_order_batch(orders, customers, batch, f"{scratch_dir}/appended", name)
+        return sorted(r.order_id for r in found.collect())
+
+    assert append("refused", 2, amount=-1) == []
+    assert append("a", 2) == [101, 102]
+    assert append("b", 3) == [103, 104, 105]
+    assert append("a", 2) == [101, 102]
+    assert append("empty", 0) == []
+    assert append("c", 1) == [106]
