@@ -177,14 +177,17 @@ def category_revenue_rollup(
     reached = resolve_ancestry(nodes).filter(F.col("status") == REACHED).select(
         "category_id", "anc_ids"
     )
-    own = (
+    per_product = (
         distinct_lines(lines.select("order_detail_id", "product_id", "quantity", "unit_price"))
-        .join(
-            products.filter(F.col("category_id").isNotNull()).select("product_id", "category_id"),
-            "product_id",
-        )
+        .groupBy("product_id")
+        .agg(F.sum(line_total()).alias("revenue"))
+    )
+    own = (
+        products.filter(F.col("category_id").isNotNull())
+        .select("product_id", "category_id")
+        .join(per_product, "product_id")
         .groupBy("category_id")
-        .agg(F.sum(line_total()).alias("own"))
+        .agg(F.sum("revenue").alias("own"))
     )
     with_own = reached.join(own, "category_id", "left")
     spread = with_own.filter(F.col("own").isNotNull()).select(

@@ -3,7 +3,8 @@
 Unit and revenue sums are grouped by product.  Product popularity is heavily
 skewed (one product can carry a large share of all lines), so every sum is a
 partial aggregate before its shuffle: a hot product becomes one row per map
-task, never a whole partition.  Top-k results are ``orderBy().limit()``,
+task, never a whole partition.  Whether a product is known is checked on those
+sums, not on the lines.  Top-k results are ``orderBy().limit()``,
 which Spark runs as a per-partition bounded sort and a k-row merge.
 """
 
@@ -52,11 +53,11 @@ def monthly_top_products(
     orders: DataFrame, lines: DataFrame, products: DataFrame, month: str | dt.date, k: int = 1
 ) -> DataFrame:
     """Best-selling known products of the month by units, with their names."""
-    known = products.select("product_id")
     totals = (
-        distinct_lines(_month_lines(orders, lines, month).join(known, "product_id", "left_semi"))
+        distinct_lines(_month_lines(orders, lines, month))
         .groupBy("product_id")
         .agg(F.sum("quantity").cast("bigint").alias("product_total_quantity"))
+        .join(products.select("product_id"), "product_id", "left_semi")
     )
     top = totals.orderBy(F.desc("product_total_quantity"), "product_id").limit(k)
     return (
@@ -74,19 +75,23 @@ def monthly_top_products_all_months(
     The ``row_number() <= k`` filter lets Spark keep only k rows per month
     in each map task before the shuffle, so a month is never gathered whole.
     """
-    order_months = orders.select(
-        "order_id", F.trunc(F.to_date("order_date"), "month").alias("month")
-    )
-    counted = (
-        lines.select("order_detail_id", "order_id", "product_id", "quantity")
-        .join(products.select("product_id"), "product_id", "left_semi")
-        .join(order_months, "order_id")
-    )
-    totals = (
+    return best_of_each_month(monthly_units(orders, lines), products, k)
+
+
+def monthly_units(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Units sold per calendar month and product id (copies once)."""
+    months = orders.select("order_id", F.trunc(F.to_date("order_date"), "month").alias("month"))
+    counted = lines.select("order_detail_id", "order_id", "product_id", "quantity").join(months, "order_id")
+    return (
         distinct_lines(counted)
         .groupBy("month", "product_id")
         .agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
     )
+
+
+def best_of_each_month(totals: DataFrame, products: DataFrame, k: int) -> DataFrame:
+    """The k known products with the most units per month of ``totals`` (``month, product_id, total_quantity``)."""
+    totals = totals.join(products.select("product_id"), "product_id", "left_semi")
     rank = Window.partitionBy("month").orderBy(F.desc("total_quantity"), "product_id")
     top = totals.withColumn("place", F.row_number().over(rank)).filter(F.col("place") <= k)
     return top.join(
@@ -98,13 +103,11 @@ def monthly_top_products_all_months(
 
 def product_units(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Units sold per known product over all lines (copies once)."""
-    counted = lines.select("order_detail_id", "product_id", "quantity").join(
-        products.select("product_id"), "product_id", "left_semi"
-    )
     return (
-        distinct_lines(counted)
+        distinct_lines(lines.select("order_detail_id", "product_id", "quantity"))
         .groupBy("product_id")
         .agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
+        .join(products.select("product_id"), "product_id", "left_semi")
     )
 
 
@@ -145,11 +148,8 @@ def approx_monthly_active_customers(orders: DataFrame, rsd: float = 0.005) -> Da
 
 def product_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Σ quantity × unit_price per known product, largest first."""
-    counted = lines.select("order_detail_id", "product_id", "quantity", "unit_price").join(
-        products.select("product_id"), "product_id", "left_semi"
-    )
     totals = (
-        distinct_lines(counted)
+        distinct_lines(lines.select("order_detail_id", "product_id", "quantity", "unit_price"))
         .groupBy("product_id")
         .agg(money_sum(line_total()).alias("product_revenue"))
     )
@@ -162,10 +162,8 @@ def product_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def product_order_value(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per product, Σ of the whole order's recorded total, once per line."""
-    counted = (
-        lines.select("order_detail_id", "order_id", "product_id")
-        .join(products.select("product_id"), "product_id", "left_semi")
-        .join(orders.select("order_id", "total_amount"), "order_id")
+    counted = lines.select("order_detail_id", "order_id", "product_id").join(
+        orders.select("order_id", "total_amount"), "order_id"
     )
     totals = (
         distinct_lines(counted)
@@ -199,7 +197,6 @@ def bought_together_products(
     baskets = (
         lines.filter(F.col("order_id").isNotNull())
         .select("order_id", "product_id")
-        .join(products.select("product_id"), "product_id", "left_semi")
         .distinct()
         .checkpoint()
     )
@@ -208,6 +205,7 @@ def bought_together_products(
         .count()
         .filter(F.col("count") >= min_orders)
         .select("product_id")
+        .join(products.select("product_id"), "product_id", "left_semi")
     )
     kept = baskets.join(frequent, "product_id", "left_semi")
     sizes = kept.groupBy("order_id").agg(F.count("*").alias("n"))
@@ -306,6 +304,15 @@ SELECT month, place, product_id, p.name AS product_name, total_quantity
 FROM r JOIN shop_products p USING (product_id) WHERE place <= 3
 """
 
+MONTHLY_TOP_PRODUCTS_FROM_SUMMARY_SQL = f"""
+SELECT t.*, month IN (
+  SELECT date_trunc('month', old_order_date)::DATE FROM order_changes WHERE old_order_date IS NOT NULL
+  UNION ALL
+  SELECT date_trunc('month', order_date)::DATE FROM shop_orders
+  WHERE order_date IS NOT NULL AND order_id IN (SELECT order_id FROM order_changes)) AS refreshed
+FROM ({MONTHLY_TOP_PRODUCTS_ALL_MONTHS_SQL}) t
+"""
+
 POPULAR_PRODUCTS_SQL = """
 WITH lines AS (SELECT DISTINCT * FROM order_details),
 t AS (SELECT product_id, CAST(SUM(quantity) AS BIGINT) AS total_quantity FROM lines
