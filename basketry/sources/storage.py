@@ -47,13 +47,17 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder for job outputs and lineage cuts.
 
     This is the cluster's ``spark.checkpoint.dir``; where the session has
-    none, its warehouse folder.
+    none, its warehouse folder.  On a cluster that folder must not be a local
+    one, which other machines cannot read.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        on_cluster = not spark.sparkContext.master.startswith("local")
+        if on_cluster and _fs(spark, root)[0].getScheme() == "file":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     return str(root).rstrip("/")
 
 
