@@ -22,12 +22,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from basketry.functions import line_total, money_sum
 from basketry.operators import derived, quality, updates
 from basketry.operators.revenue import distinct_lines
-from basketry.sources.storage import path_exists, write_new_version
+from basketry.sources.storage import list_children, path_exists, write_new_version
 from basketry.sources.tables import ORDER_DETAILS, SHOP_ORDERS
 
 # Hash buckets of the order-line store; a batch re-reads only the buckets
@@ -84,6 +84,12 @@ def _distinct_values(df: DataFrame, column: str) -> list:
     return [row[0] for row in df.select(column).distinct().collect()]
 
 
+def _batches(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the ``batch_id`` folders under ``path``."""
+    names = [n for n in list_children(spark, path) if n.startswith("batch_id=")]
+    return [int(n.removeprefix("batch_id=")) for n in names]
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The stored rows; a store that no batch has written a row to yet is empty."""
     if path_exists(spark, path):
@@ -229,34 +235,36 @@ def stream_order_lines_wide(
     Repeated copies of a line are dropped by a streaming de-duplication on
     ``order_detail_id`` (its seen ids live in the state store).  A line
     whose order, customer or product is not there yet is parked in
-    ``pending/batch_id=<n>`` and retried by the next batch, so it is
-    written once its links exist.
+    ``pending/batch_id=<n>``.  Every run tries the parked lines again at its
+    end, with or without new lines, so a line is written once its links
+    exist.  What the parked lines of batch n gave is stored as batch -(n + 2).
     """
     spark = lines_stream.sparkSession
     wide, pending = f"{out}/order_lines_wide", f"{out}/pending"
     columns = ["order_detail_id", "order_id", "product_id", "quantity", "unit_price"]
+    schema = derived.order_lines_wide(customers, orders, spark.createDataFrame([], ORDER_DETAILS), products).schema
+    stored_schema = StructType([*schema.fields, StructField("batch_id", IntegerType())])
+
+    def parked(batch_id: int) -> DataFrame:
+        return _read_or_empty(spark, f"{pending}/batch_id={batch_id}", ORDER_DETAILS).select(*columns)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        waiting = _read_or_empty(
-            spark,
-            f"{pending}/batch_id={batch_id - 1}",
-            "order_detail_id bigint, order_id bigint, product_id bigint, quantity int, "
-            "unit_price decimal(6,2)",
-        )
+        late = _read_or_empty(spark, wide, stored_schema).filter(F.col("batch_id") == -(batch_id + 1))
+        waiting = parked(batch_id - 1).join(late.select("order_detail_id"), "order_detail_id", "left_anti")
         candidates = batch.select(*columns).unionByName(waiting.select(*columns)).persist()
         joined = derived.order_lines_wide(customers, orders, candidates, products)
-        joined.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(wide)
+        _overwrite_partitions(joined.withColumn("batch_id", F.lit(batch_id)), wide, ["batch_id"])
         still = candidates.join(joined.select("order_detail_id"), "order_detail_id", "left_anti")
         still.write.mode("overwrite").parquet(f"{pending}/batch_id={batch_id}")
         candidates.unpersist()
 
     deduped = lines_stream.dropDuplicates(["order_detail_id"])
     run_until_caught_up(deduped, handle, f"{out}/_checkpoint")
-    no_lines = spark.createDataFrame([], ORDER_DETAILS)
-    schema = derived.order_lines_wide(customers, orders, no_lines, products).schema
-    return _read_or_empty(spark, wide, schema)
+    last = max(_batches(spark, pending), default=-1)
+    if last >= 0:
+        found = derived.order_lines_wide(customers, orders, parked(last), products)
+        _overwrite_partitions(found.withColumn("batch_id", F.lit(-(last + 2))), wide, ["batch_id"])
+    return _read_or_empty(spark, wide, schema).select(*schema.names)
 
 
 # --- order-line validation ------------------------------------------------------
@@ -267,29 +275,47 @@ def stream_check_order_details(
 ) -> DataFrame:
     """Validate streamed order lines; violations and clean lines are written.
 
-    Row rules and unknown references are judged batch by batch; a repeated
-    ``order_detail_id`` is found by a streaming count per id kept in the
-    state store, which reports the id as soon as its second copy arrives.
+    Row rules are judged batch by batch.  Lines with an unknown order or
+    product are set aside as ``open`` and judged again at the end of every
+    run, as their order may come later.  A repeated ``order_detail_id`` is
+    found by a streaming count per id kept in the state store, which reports
+    the id as soon as its second copy arrives.
+
+    Lines without any violation go to ``clean`` at the end of a run, under
+    the run's last batch.  A copy that arrives in a later run stays out; the
+    line itself has been passed on by then.
     """
     spark = lines_stream.sparkSession
     row_dir, unique_dir, clean_dir = f"{out}/row_violations", f"{out}/unique_violations", f"{out}/clean"
+    lines_dir, open_dir = f"{out}/lines", f"{out}/open"
+    links = [("order_id", orders, "order_id"), ("product_id", products, "product_id")]
+    stored_lines = StructType([*ORDER_DETAILS.fields, StructField("batch_id", IntegerType())])
 
     def handle_rows(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        row_local = quality.row_rule_violations("order_details", batch, {"not_null", "ranges"})
-        refs = quality.missing_references(
-            "order_details",
-            batch,
-            [("order_id", orders, "order_id"), ("product_id", products, "product_id")],
-        )
-        found = row_local.unionByName(refs).withColumn("batch_id", F.lit(batch_id))
-        _overwrite_partitions(found, row_dir, ["batch_id"])
-        clean = batch.join(
-            found.select(F.col("row_id").alias("order_detail_id")), "order_detail_id", "left_anti"
-        ).withColumn("batch_id", F.lit(batch_id))
-        _overwrite_partitions(clean, clean_dir, ["batch_id"])
+        found = quality.row_rule_violations("order_details", batch, {"not_null", "ranges"})
+        _overwrite_partitions(found.withColumn("batch_id", F.lit(batch_id)), row_dir, ["batch_id"])
+        refs = quality.missing_references("order_details", batch, links)
+        ids = lambda violations: violations.select(F.col("row_id").alias("order_detail_id"))
+        marked = batch.withColumn("batch_id", F.lit(batch_id))
+        _overwrite_partitions(marked.join(ids(found), "order_detail_id", "left_anti"), lines_dir, ["batch_id"])
+        _overwrite_partitions(marked.join(ids(refs), "order_detail_id", "left_semi"), open_dir, ["batch_id"])
         batch.unpersist()
 
+    def pass_on_clean_lines(missing: DataFrame, repeated: DataFrame) -> None:
+        last = max(_batches(spark, lines_dir), default=-1)
+        if last < 0:
+            return
+        earlier = max((n for n in _batches(spark, clean_dir) if n < last), default=-1)
+        passed = _read_or_empty(spark, clean_dir, stored_lines).filter(F.col("batch_id") <= earlier)
+        lines = _read_or_empty(spark, lines_dir, stored_lines)
+        was_open = _read_or_empty(spark, open_dir, stored_lines).filter(F.col("batch_id") <= earlier)
+        settled = was_open.select("order_detail_id").join(passed, "order_detail_id", "left_anti")
+        late = lines.filter(F.col("batch_id") <= earlier).join(settled, "order_detail_id", "left_semi")
+        bad = missing.select("row_id").union(repeated.select("row_id")).withColumnRenamed("row_id", "order_detail_id")
+        clean = lines.filter(F.col("batch_id") > earlier).unionByName(late).join(bad, "order_detail_id", "left_anti")
+        clean.select(*ORDER_DETAILS.names).write.mode("overwrite").parquet(f"{clean_dir}/batch_id={last}")
+
     def handle_counts(batch: DataFrame, batch_id: int) -> None:
         repeated = batch.filter(F.col("copies") > 1).select(
             F.lit("order_details").alias("table_name"),
@@ -303,7 +329,10 @@ def stream_check_order_details(
     counts = lines_stream.groupBy("order_detail_id").agg(F.count("*").alias("copies"))
     run_until_caught_up(counts, handle_counts, f"{out}/_checkpoint_unique", "update")
     schema = "table_name string, row_id bigint, rule string, batch_id int"
-    parts = [_read_or_empty(spark, row_dir, schema), _read_or_empty(spark, unique_dir, schema)]
+    repeated = _read_or_empty(spark, unique_dir, schema)
+    missing = quality.missing_references("order_details", _read_or_empty(spark, open_dir, ORDER_DETAILS), links)
+    pass_on_clean_lines(missing, repeated)
+    parts = [_read_or_empty(spark, row_dir, schema), repeated, missing]
     return reduce(DataFrame.unionByName, [p.select("table_name", "row_id", "rule") for p in parts]).distinct()
 
 

@@ -142,3 +142,34 @@ def test_clean_lines_only(spark, scratch_dir):
     known = spark.createDataFrame([(1, 1)], "order_id long, product_id long")
     got = jobs.stream_check_order_details(stream_of(spark, f"{scratch_dir}/lines_in", "order_details"), known, known, f"{scratch_dir}/a")
     assert got.count() == 0
+
+
+def test_late_parents_and_copies(spark, scratch_dir):
+    """Made-up lines: 1 is fine, 2 comes twice, the order of 3 arrives after the last line."""
+    rows = [(1, 1, 1), (2, 1, 1), (2, 1, 1), (3, 9, 1)]
+    lines = spark.createDataFrame(rows, "order_detail_id long, order_id long, product_id long").selectExpr(
+        "*", "2 AS quantity", "CAST(5 AS DECIMAL(6,2)) AS unit_price"
+    )
+    split_into_files(spark, lines, f"{scratch_dir}/lines_in", 1, "order_detail_id")
+    orders = spark.sql("SELECT id AS order_id, 1L AS customer_id, TIMESTAMP_NTZ'2024-01-01 00:00:00' AS order_date FROM VALUES (1L), (9L) AS t(id)")
+    products = spark.sql("SELECT 1L AS product_id, 'cup' AS name")
+    customers = spark.sql("SELECT 1L AS customer_id, 'A' AS first_name, 'B' AS last_name")
+    for known, rules, clean, wide in [
+        (orders.filter("order_id = 1"), {(2, "unique:order_detail_id"), (3, "fk:order_id")}, [1], [1, 2]),
+        (orders, {(2, "unique:order_detail_id")}, [1, 3], [1, 2, 3]),
+        (orders, {(2, "unique:order_detail_id")}, [1, 3], [1, 2, 3]),
+    ]:
+        stream = stream_of(spark, f"{scratch_dir}/lines_in", "order_details")
+        found = jobs.stream_check_order_details(stream, known, products, f"{scratch_dir}/a")
+        assert {(r.row_id, r.rule) for r in found.collect()} == rules
+        assert sorted(r.order_detail_id for r in spark.read.parquet(f"{scratch_dir}/a/clean").collect()) == clean
+        got = jobs.stream_order_lines_wide(stream, customers, known, products, f"{scratch_dir}/b")
+        assert sorted(r.order_detail_id for r in got.collect()) == wide
+    # A further line arrives: lines that were late before are not written again.
+    more = lines.limit(1).withColumn("order_detail_id", F.lit(4).cast("long"))
+    more.coalesce(1).write.parquet(f"{scratch_dir}/lines_in/part_77")
+    stream = stream_of(spark, f"{scratch_dir}/lines_in", "order_details")
+    got = jobs.stream_order_lines_wide(stream, customers, orders, products, f"{scratch_dir}/b")
+    assert sorted(r.order_detail_id for r in got.collect()) == [1, 2, 3, 4]
+    jobs.stream_check_order_details(stream, orders, products, f"{scratch_dir}/a")
+    assert sorted(r.order_detail_id for r in spark.read.parquet(f"{scratch_dir}/a/clean").collect()) == [1, 3, 4]
