@@ -78,6 +78,27 @@ def summary_rows(orders: DataFrame, months: DataFrame) -> DataFrame:
     return live.unionByName(empty)
 
 
+def orders_before(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """The orders as they were before ``changes``, the log of changed orders."""
+    old = changes.filter(F.col("old_order_date").isNotNull()).select(
+        "order_id",
+        F.col("old_customer_id").alias("customer_id"),
+        F.col("old_order_date").alias("order_date"),
+        F.col("old_total_amount").alias("total_amount"),
+    )
+    same = orders.join(changes.select("order_id"), "order_id", "left_anti")
+    return same.select(*old.columns).unionByName(old)
+
+
+def changed_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """``order_id`` and ``order_date`` of every changed order, before and after."""
+    old = changes.filter(F.col("old_order_date").isNotNull()).select(
+        "order_id", F.col("old_order_date").alias("order_date")
+    )
+    now = orders.join(changes.select("order_id"), "order_id", "left_semi")
+    return old.unionByName(now.select("order_id", "order_date"))
+
+
 def touched_months(changed: DataFrame) -> DataFrame:
     """Distinct months of the changed orders' dates (old and new rows alike)."""
     dated = changed.filter(F.col("order_date").isNotNull())

@@ -63,7 +63,9 @@ def search_fulltext(
         doc_freq = hits.groupBy("term").agg(F.count("*").alias("df"))
         hits = hits.join(doc_freq, "term")
     else:
-        hits = index.join(terms, "term", "left_semi")
+        # Named in the filter, the few words reach the scan, which skips all others.
+        words = [row.term for row in terms.collect()]
+        hits = index.filter(F.col("term").isin(words))
     n_docs = products.agg(F.count("*")).scalar()
     weight = F.col("tf") * F.pow(F.log10(n_docs / F.col("df")), 2)
     scores = hits.groupBy("product_id").agg(F.sum(weight).alias("score"))

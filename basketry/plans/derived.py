@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions import parse_day
-from basketry.operators import catalog, customers, derived, revenue, textindex
+from basketry.operators import catalog, customers, derived, revenue, sales, textindex
 from basketry.sources.storage import (
     job_dir,
     list_children,
@@ -72,6 +72,54 @@ def refresh_monthly_summary(orders: DataFrame, changed: DataFrame, path: str) ->
     return derived.read_summary(orders.sparkSession.read.parquet(path))
 
 
+def run_refresh_monthly_customer_summary(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring the summary of the orders before the logged changes up to date with the orders now."""
+    out = job_dir(spark, "refreshed_customer_summary", source_dir, output_dir)
+    orders, changes = (_t(spark, source_dir, name) for name in ("shop_orders", "order_changes"))
+    write_monthly_summary(derived.orders_before(orders, changes), out)
+    return refresh_monthly_summary(orders, derived.changed_orders(orders, changes), out)
+
+
+def write_monthly_units(
+    orders: DataFrame, lines: DataFrame, path: str, months: DataFrame | None = None
+) -> DataFrame:
+    """Store the units sold per month and product at ``path``, or only replace ``months`` there.
+
+    Every month also gets one row without product and units.  It replaces the
+    rows of a month that has become empty; reports on known products never
+    see it.
+    """
+    overwrite = "static" if months is None else "dynamic"
+    if months is None:
+        months = orders.select(derived.order_month().alias("month")).distinct()
+    else:  # at most one row for each calendar month
+        orders = orders.withColumn("month", derived.order_month()).join(F.broadcast(months), "month", "left_semi")
+    none = months.select("month", F.lit(None).cast("bigint").alias("product_id"), F.lit(None).cast("bigint").alias("total_quantity"))
+    rows = sales.monthly_units(orders, lines).unionByName(none).repartitionByRange("month", "product_id")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("month").parquet(path)
+    return orders.sparkSession.read.schema("product_id bigint, total_quantity bigint, month date").parquet(path)
+
+
+def run_monthly_top_products_from_summary(
+    spark: SparkSession, source_dir: str, k: int = 3, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh the monthly product summary for the logged changes, then read each month's best sellers.
+
+    ``refreshed`` marks the months that a changed order had or has its date in.
+    """
+    out = job_dir(spark, "monthly_product_summary", source_dir, output_dir)
+    names = ("shop_orders", "order_details", "shop_products", "order_changes")
+    orders, lines, products, changes = (_t(spark, source_dir, name) for name in names)
+    write_monthly_units(derived.orders_before(orders, changes), lines, out)
+    touched = derived.touched_months(derived.changed_orders(orders, changes))
+    stored = write_monthly_units(orders, lines, out, touched)
+    best = sales.best_of_each_month(stored, products, k)
+    marked = best.join(F.broadcast(touched.withColumn("refreshed", F.lit(True))), "month", "left")
+    return marked.withColumn("refreshed", F.coalesce("refreshed", F.lit(False)))
+
+
 def run_monthly_customer_summary(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -206,6 +254,14 @@ def run_build_product_text_index(
     return spark.read.parquet(out)
 
 
+def run_search_fulltext(
+    spark: SparkSession, source_dir: str, query: str = "camera", output_dir: str | None = None
+) -> DataFrame:
+    """Write the word postings, then rank the products for ``query`` from them."""
+    index = run_build_product_text_index(spark, source_dir, output_dir)
+    return textindex.search_fulltext(_t(spark, source_dir, "shop_products"), query, index)
+
+
 def run_write_products_stock_lookup(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:

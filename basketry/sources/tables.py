@@ -92,6 +92,16 @@ STOCK_UPDATES = _schema(
     ("source", StringType()),
 )
 
+ORDER_CHANGES = _schema(
+    ("order_id", LongType()),
+    ("old_customer_id", LongType()),
+    ("old_order_date", TimestampNTZType()),
+    ("old_total_amount", DecimalType(8, 2)),
+    ("new_customer_id", LongType()),
+    ("new_order_date", TimestampNTZType()),
+    ("new_total_amount", DecimalType(8, 2)),
+)
+
 FEED_STATEMENTS = _schema(
     ("stmt_id", LongType()), ("file_name", StringType()), ("statement", StringType())
 )
@@ -111,6 +121,7 @@ SCHEMAS: dict[str, StructType] = {
     "userinfo": USERINFO,
     "stock_updates": STOCK_UPDATES,
     "feed_statements": FEED_STATEMENTS,
+    "order_changes": ORDER_CHANGES,
 }
 
 # First column of each table: the id a check reports a row by.

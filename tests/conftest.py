@@ -20,6 +20,7 @@ TABLES = [
     "userinfo",
     "stock_updates",
     "feed_statements",
+    "order_changes",
 ]
 
 

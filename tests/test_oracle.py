@@ -94,6 +94,9 @@ WRITING = [
     (derived_jobs.run_recent_orders_from_layout, customers.RECENT_ORDERS_SQL, True),
     (derived_jobs.run_customer_orders_newest_first, customers.CUSTOMER_ORDERS_NEWEST_FIRST_SQL, True),
     (derived_jobs.run_daily_revenue_headers_from_lookup, revenue.DAILY_REVENUE_HEADERS_SQL, False),
+    (derived_jobs.run_refresh_monthly_customer_summary, derived.MONTHLY_CUSTOMER_SUMMARY_SQL, False),
+    (derived_jobs.run_monthly_top_products_from_summary, sales.MONTHLY_TOP_PRODUCTS_FROM_SUMMARY_SQL, False),
+    (derived_jobs.run_search_fulltext, textindex.SEARCH_FULLTEXT_SQL, True),
     (derived_jobs.run_low_stock_from_lookup, catalog.LOW_STOCK_PRODUCTS_SQL, False),
     (derived_jobs.run_build_product_text_index, textindex.BUILD_PRODUCT_TEXT_INDEX_SQL, False),
     (table_jobs.run_reload_table, table_jobs.RELOAD_TABLE_SQL, False),
