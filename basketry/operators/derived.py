@@ -48,6 +48,31 @@ def order_lines_wide(
     )
 
 
+def changed_lines(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Wide lines that differ between two states, with what happened to each.
+
+    ``change`` is ``added``, ``removed`` or ``altered``; the order's columns
+    are those after the change, for removed lines those before.
+    ``old_date`` and ``new_date`` tell which months the change touches.
+    """
+    key = "order_detail_id"
+    pack = lambda df, name: df.select(key, F.struct(*[c for c in after.columns if c != key]).alias(name))
+    both = pack(before, "old").join(pack(after, "new"), key, "full")
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .when(F.col("old") != F.col("new"), "altered")
+    )
+    now = F.coalesce("new", "old")
+    return both.withColumn("change", change).filter("change IS NOT NULL").select(
+        key,
+        "change",
+        *[now[c].alias(c) for c in ("order_id", "customer_id", "order_date")],
+        F.col("old.order_date").alias("old_date"),
+        F.col("new.order_date").alias("new_date"),
+    )
+
+
 def order_month(column: str = "order_date") -> F.Column:
     return F.trunc(F.to_date(F.col(column)), "month")
 
@@ -133,6 +158,26 @@ def orders_with_calendar(orders: DataFrame) -> DataFrame:
 
 
 # Expected results as DuckDB SQL for the default parameters.
+REFRESH_ORDER_LINES_WIDE_SQL = """
+WITH lines AS (
+  SELECT DISTINCT order_detail_id, order_id FROM order_details
+  WHERE product_id IN (SELECT product_id FROM shop_products)),
+earlier AS (
+  SELECT order_id, customer_id, order_date FROM shop_orders WHERE order_id NOT IN (SELECT order_id FROM order_changes)
+  UNION ALL
+  SELECT order_id, old_customer_id, old_order_date FROM order_changes WHERE old_order_date IS NOT NULL),
+a AS (SELECT * FROM lines JOIN earlier USING (order_id) WHERE customer_id IN (SELECT customer_id FROM shop_customers)),
+b AS (SELECT order_detail_id, order_id, customer_id, order_date FROM lines JOIN shop_orders USING (order_id)
+      WHERE customer_id IN (SELECT customer_id FROM shop_customers))
+SELECT order_detail_id,
+       CASE WHEN a.order_id IS NULL THEN 'added' WHEN b.order_id IS NULL THEN 'removed' ELSE 'altered' END AS change,
+       coalesce(b.order_id, a.order_id) AS order_id,
+       coalesce(b.customer_id, a.customer_id) AS customer_id,
+       coalesce(b.order_date, a.order_date) AS order_date
+FROM a FULL JOIN b USING (order_detail_id)
+WHERE a.customer_id IS DISTINCT FROM b.customer_id OR a.order_date IS DISTINCT FROM b.order_date
+"""
+
 BUILD_ORDER_LINES_WIDE_SQL = """
 SELECT l.order_detail_id, o.customer_id, c.first_name, c.last_name, l.order_id, o.order_date,
        l.product_id, p.name AS product_name, l.quantity, l.unit_price,

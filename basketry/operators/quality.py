@@ -263,6 +263,32 @@ def with_status(table: str, df: DataFrame, violations: DataFrame) -> DataFrame:
     return df.join(rules, key, "left").withColumn("status", status)
 
 
+def with_rejection(table: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """``df`` plus ``reason``: why a constrained table would reject the row, or ``accepted``.
+
+    The first that applies of ``rule`` (a row rule is broken), ``email`` (an
+    accepted customer with a smaller id has it, ignoring case and accents)
+    and ``parent`` (a reference to no row of ``parents``, the accepted rows
+    of the tables before this one).
+    """
+    broken = reduce(Column.__or__, [F.coalesce(rule.fails(), F.lit(False)) for rule in ROW_RULES[table]])
+    judged = df.withColumn("reason", F.when(broken, "rule"))
+    if table in UNIQUE_EMAIL:
+        key = ROW_ID[table]
+        judged = judged.withColumn("_email", fold("email"))
+        valid = judged.filter(F.col("reason").isNull())
+        first = valid.groupBy("_email").agg(F.min(key).alias("_first"))
+        taken = F.col("_first") < F.col(key)
+        judged = judged.join(first, "_email", "left").withColumn("reason", F.coalesce("reason", F.when(taken, "email")))
+    for child, column, parent, key in FOREIGN_KEYS:
+        if child == table:
+            keys = parents[parent].select(F.col(key).alias(column)).distinct().withColumn("_known", F.lit(True))
+            missing = F.col(column).isNotNull() & F.col("_known").isNull()
+            judged = judged.join(keys, column, "left").withColumn("reason", F.coalesce("reason", F.when(missing, "parent")))
+            judged = judged.drop("_known")
+    return judged.select(*df.columns, F.coalesce("reason", F.lit("accepted")).alias("reason"))
+
+
 # Expected results as DuckDB SQL over the shop tables.
 CHECK_NOT_NULL_SQL = """
 SELECT DISTINCT * FROM (
@@ -391,3 +417,31 @@ CHECK_SHOP_INTEGRITY_SQL = "SELECT DISTINCT * FROM (" + " UNION ALL ".join(
 ORDER_DETAILS_CHECKS_SQL = (
     "SELECT * FROM (" + CHECK_SHOP_INTEGRITY_SQL + ") WHERE table_name = 'order_details'"
 )
+
+LOAD_CONSTRAINED_SHOP_TABLES_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT table_name, row_id FROM (
+    SELECT * FROM ({CHECK_NOT_NULL_SQL}) UNION ALL SELECT * FROM ({CHECK_RANGES_SQL})
+    UNION ALL SELECT * FROM ({CHECK_EMAIL_SQL}) UNION ALL SELECT * FROM ({CHECK_TYPES_SQL}))
+  WHERE table_name <> 'userinfo'),
+valid AS (SELECT customer_id, strip_accents(lower(email)) AS email FROM shop_customers
+          WHERE customer_id NOT IN (SELECT row_id FROM r WHERE table_name = 'shop_customers')),
+taken AS (SELECT customer_id FROM valid QUALIFY customer_id > MIN(customer_id) OVER (PARTITION BY email)),
+products AS (SELECT * FROM shop_products WHERE product_id NOT IN (SELECT row_id FROM r WHERE table_name = 'shop_products')),
+lost_products AS (SELECT product_id FROM products WHERE category_id NOT IN (
+  SELECT category_id FROM shop_categories
+  WHERE category_id NOT IN (SELECT row_id FROM r WHERE table_name = 'shop_categories'))),
+orders AS (SELECT * FROM shop_orders WHERE order_id NOT IN (SELECT row_id FROM r WHERE table_name = 'shop_orders')),
+lost_orders AS (SELECT order_id FROM orders WHERE customer_id NOT IN (
+  SELECT customer_id FROM valid WHERE customer_id NOT IN (SELECT customer_id FROM taken))),
+lost_lines AS (
+  SELECT order_detail_id FROM order_details
+  WHERE order_detail_id NOT IN (SELECT row_id FROM r WHERE table_name = 'order_details')
+    AND (order_id NOT IN (SELECT order_id FROM orders WHERE order_id NOT IN (SELECT order_id FROM lost_orders))
+      OR product_id NOT IN (SELECT product_id FROM products WHERE product_id NOT IN (SELECT product_id FROM lost_products))))
+SELECT table_name, row_id, 'rule' AS reason FROM r
+UNION SELECT 'shop_customers', customer_id, 'email' FROM taken
+UNION SELECT 'shop_products', product_id, 'parent' FROM lost_products
+UNION SELECT 'shop_orders', order_id, 'parent' FROM lost_orders
+UNION SELECT 'order_details', order_detail_id, 'parent' FROM lost_lines
+"""

@@ -42,6 +42,49 @@ def run_build_order_lines_wide(
     return replace_table(wide, out)
 
 
+def refresh_order_lines_wide(
+    customers: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame, changes: DataFrame, out: str
+) -> DataFrame:
+    """Bring the wide lines at ``out/lines`` up to date after ``changes`` and return the lines that changed.
+
+    Only lines of changed orders are compared, and only the months they touch
+    are rewritten.  Every rewritten month also gets one row without an
+    ``order_detail_id``, which replaces the rows of a month that has become
+    empty; readers leave it out.
+    """
+    spark = orders.sparkSession
+    ids = changes.select("order_id").distinct()
+    own = lambda df: df.join(ids, "order_id", "left_semi")
+    after = derived.order_lines_wide(customers, own(orders), own(lines), products)
+    stored = spark.read.parquet(f"{out}/lines").filter(F.col("order_detail_id").isNotNull())
+    changed = replace_table(derived.changed_lines(own(stored).select(*after.columns), after), f"{out}/changed")
+    dates = changed.select(F.explode(F.array("old_date", "new_date")).alias("order_date"))
+    months = derived.touched_months(dates)
+    # At most one row for each calendar month.
+    current = orders.withColumn("month", derived.order_month()).join(F.broadcast(months), "month", "left_semi")
+    _write_wide_by_month(derived.order_lines_wide(customers, current, lines, products), months, f"{out}/lines", "dynamic")
+    return changed.drop("old_date", "new_date")
+
+
+def _write_wide_by_month(wide: DataFrame, months: DataFrame, path: str, overwrite: str) -> None:
+    rows = wide.withColumn("month", derived.order_month()).unionByName(months, allowMissingColumns=True)
+    rows = rows.repartitionByRange("month", "order_detail_id")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("month").parquet(path)
+
+
+def run_refresh_order_lines_wide(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the wide lines of the orders before the logged changes, then refresh them."""
+    out = job_dir(spark, "refreshed_order_lines_wide", source_dir, output_dir)
+    names = ("shop_customers", "shop_orders", "order_details", "shop_products", "order_changes")
+    customers_df, orders, lines, products, changes = (_t(spark, source_dir, name) for name in names)
+    before = derived.orders_before(orders, changes)
+    wide = derived.order_lines_wide(customers_df, before, lines, products)
+    _write_wide_by_month(wide, derived.touched_months(before), f"{out}/lines", "static")
+    return refresh_order_lines_wide(customers_df, orders, lines, products, changes, out)
+
+
 def write_monthly_summary(orders: DataFrame, path: str) -> DataFrame:
     """Build the whole monthly summary at ``path`` (partitioned by month).
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import quality
 from basketry.plans.concurrency import run_all
 from basketry.sources.storage import job_dir, replace_table
-from basketry.sources.tables import read_table
+from basketry.sources.tables import ROW_ID, read_table
 
 FIVE = ["shop_categories", "shop_products", "shop_customers", "shop_orders", "order_details"]
 SIX = FIVE + ["userinfo"]
@@ -66,6 +68,30 @@ def run_check_shop_integrity(
     return violations
 
 
+def run_load_constrained_shop_tables(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the shop tables with every constraint enforced, parents before children.
+
+    ``<table>/reason=accepted`` holds the loaded rows, the other folders of a
+    table the rejected ones.  Rows whose parent was rejected are rejected
+    too; an order line that is repeated exactly is loaded once; a rerun
+    replaces everything.  Returns the rejected rows.
+    """
+    out = job_dir(spark, "constrained_tables", source_dir, output_dir)
+    accepted: dict[str, DataFrame] = {}
+    rejected = []
+    for name in FIVE:
+        rows = read_table(spark, source_dir, name)
+        judged = quality.with_rejection(name, rows.distinct() if name == "order_details" else rows, accepted)
+        judged.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/{name}")
+        stored = spark.read.schema(judged.schema).parquet(f"{out}/{name}")
+        accepted[name] = stored.filter(F.col("reason") == "accepted")
+        refused = stored.filter(F.col("reason") != "accepted")
+        rejected.append(refused.select(F.lit(name).alias("table_name"), F.col(ROW_ID[name]).alias("row_id"), "reason"))
+    return reduce(DataFrame.union, rejected).distinct()
+
+
 def clean_rows(spark: SparkSession, integrity_dir: str, table: str) -> DataFrame:
     """Rows of ``table`` without violations, as written by the validation job."""
     rows = spark.read.parquet(f"{integrity_dir}/rows/{table}")

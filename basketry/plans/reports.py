@@ -216,6 +216,13 @@ def run_search_fulltext(spark: SparkSession, source_dir: str, query: str = DEFAU
     return textindex.search_fulltext(_t(spark, source_dir, "shop_products"), query)
 
 
+def run_recommend_bought_together(
+    spark: SparkSession, source_dir: str, k: int = 10, min_orders: int = 5
+) -> DataFrame:
+    names = ("shop_customers", "shop_orders", "order_details", "shop_products")
+    return recommend.recommend_bought_together(*(_t(spark, source_dir, name) for name in names), k, min_orders)
+
+
 def run_purchased_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return recommend.purchased_products(
         _t(spark, source_dir, "shop_orders"),

@@ -61,6 +61,7 @@ CASES = [
     (R.run_recommend_pairs, recommend.RECOMMEND_PAIRS_SQL, False),
     (R.run_recommend_products, recommend.RECOMMEND_PRODUCTS_SQL, True),
     (R.run_recommend_products_not_in, recommend.RECOMMEND_PRODUCTS_NOT_IN_SQL, True),
+    (R.run_recommend_bought_together, recommend.RECOMMEND_BOUGHT_TOGETHER_SQL, False),
     (R.run_category_hierarchy, hierarchy.CATEGORY_HIERARCHY_SQL, False),
     (R.run_category_ancestors, hierarchy.CATEGORY_ANCESTORS_SQL, False),
     (R.run_unreachable_categories, hierarchy.UNREACHABLE_CATEGORIES_SQL, False),
@@ -97,6 +98,8 @@ WRITING = [
     (derived_jobs.run_refresh_monthly_customer_summary, derived.MONTHLY_CUSTOMER_SUMMARY_SQL, False),
     (derived_jobs.run_monthly_top_products_from_summary, sales.MONTHLY_TOP_PRODUCTS_FROM_SUMMARY_SQL, False),
     (derived_jobs.run_search_fulltext, textindex.SEARCH_FULLTEXT_SQL, True),
+    (derived_jobs.run_refresh_order_lines_wide, derived.REFRESH_ORDER_LINES_WIDE_SQL, False),
+    (quality_jobs.run_load_constrained_shop_tables, quality.LOAD_CONSTRAINED_SHOP_TABLES_SQL, False),
     (derived_jobs.run_low_stock_from_lookup, catalog.LOW_STOCK_PRODUCTS_SQL, False),
     (derived_jobs.run_build_product_text_index, textindex.BUILD_PRODUCT_TEXT_INDEX_SQL, False),
     (table_jobs.run_reload_table, table_jobs.RELOAD_TABLE_SQL, False),

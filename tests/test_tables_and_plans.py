@@ -293,3 +293,10 @@ def test_apply_scale_settings_reads_the_input_size(spark, sf001):
         assert int(settings["spark.sql.shuffle.partitions"]) >= size // 1_000_000
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_refreshed_wide_lines_equal_a_rebuild(spark, odd, scratch_dir):
+    derived_jobs.run_refresh_order_lines_wide(spark, odd, output_dir=f"{scratch_dir}/a")
+    want = derived_jobs.run_build_order_lines_wide(spark, odd, output_dir=f"{scratch_dir}/b")
+    stored = spark.read.parquet(f"{scratch_dir}/a/lines").filter("order_detail_id IS NOT NULL")
+    assert_same_rows(rows_of(stored.select(*want.columns)), rows_of(want))
