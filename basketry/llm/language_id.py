@@ -100,7 +100,7 @@ def learn(
             T.StructField("slots", T.ArrayType(T.IntegerType())),
         ]
     )
-    rows = sorted(sample.mapInArrow(grams, schema).collect(), key=lambda r: (r.lang, hash(r.id), r.slots))
+    rows = sorted(sample.mapInArrow(grams, schema).collect(), key=lambda r: (r.lang, r.id is None, r.id, r.slots))
     languages = sorted({r.lang for r in rows})
     marks = [r for lang in languages for r in [r for r in rows if r.lang == lang][:landmarks_per_language]]
     slots = np.unique(np.concatenate([np.array(r.slots) for r in marks])) if marks else np.zeros(0, np.int64)
