@@ -150,7 +150,8 @@ def test_scale_settings_grow_with_input():
     big = scale_settings(10 * 1024 * 1024 * MB)
     assert small["spark.sql.shuffle.partitions"] == "8"
     assert big["spark.sql.shuffle.partitions"] == str(10 * 1024 * 1024 // 256)
-    assert scale_settings(1024**5)["spark.sql.shuffle.partitions"] == "200000"
+    # No upper cap: a partition stays at 256 MB at any size.
+    assert scale_settings(1024**5)["spark.sql.shuffle.partitions"] == str(1024**5 // (256 * MB))
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
