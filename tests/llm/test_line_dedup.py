@@ -45,3 +45,18 @@ def test_odd_rows(spark):
     assert got == sorted(want)
     assert clean(spark, rows).filter(F.lit(False)).count() == 0
     assert clean(spark, []).count() == 0
+
+
+def test_short_pages_lose_their_menu(spark):
+    menu = "Home and news\nContact and imprint\nAll rights reserved by the owners"
+    rows = [(i, f"{menu}\n" + f"a long report of page {i} " * 9, f"s{i}", None, "") for i in range(12)]
+    rows += [(i, f"{menu}\nshort {i}", f"s{i % 12}", None, "") for i in range(20, 40)]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in clean(spark, rows).collect()}
+    assert got == {i: (text.removeprefix(f"{menu}\n"), 3) for i, text, *_ in rows}
+
+
+def test_changed_copies_leave_one_whole(spark):
+    article = "\n".join(f"sentence {i} of an article that many sites took over" for i in range(9))
+    rows = [(i, f"{article}\nseen on site {i}", f"s{i}", None, "") for i in range(15)]
+    got = {r.doc_id: r.text for r in clean(spark, rows).collect()}
+    assert got == {i: text if i == 0 else f"seen on site {i}" for i, text, *_ in rows}
