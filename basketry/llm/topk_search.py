@@ -89,30 +89,22 @@ def document_frequencies(index: DataFrame) -> DataFrame:
     return index.select("words").mapInArrow(counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def telling_words(queries: DataFrame, frequencies: DataFrame, n_docs: int, n_words: int = 12, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each text as a query of the ``n_words`` words that say most about it (count times rarity).
-
-    All words of the text compete but those that no other document has.
-    """
+def telling_words(queries: DataFrame, frequencies: DataFrame, n_docs: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each text as a query of all its distinct words that documents have, with how telling each is (``idf``)."""
 
     def split(batches):
         for batch in batches:
             for query, text in zip(batch.column(0), batch.column(1)):
-                words, counts = np.unique(np.array(words_of(text.as_py()), object), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([query.as_py()] * len(words), batch.schema.field(0).type), pa.array(words, pa.binary()), pa.array(counts, pa.int64())],
-                    names=["query", "word", "tf"],
-                )
+                words = list(set(words_of(text.as_py())))
+                yield pa.RecordBatch.from_arrays([pa.array([query.as_py()] * len(words), batch.schema.field(0).type), pa.array(words, pa.binary())], names=["query", "word"])
 
-    schema = T.StructType([T.StructField("query", queries.schema[id_col].dataType), T.StructField("word", T.BinaryType()), T.StructField("tf", T.LongType())])
-    terms = queries.select(id_col, text_col).mapInArrow(split, schema).join(frequencies.filter("n > 1"), "word")
-    idf = F.log(1 + (n_docs - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    best = Window.partitionBy("query").orderBy(F.desc(F.col("tf") * F.col("idf")), "word")
-    return terms.withColumn("idf", idf).withColumn("place", F.row_number().over(best)).filter(F.col("place") <= n_words).select("query", "word", "idf")
+    schema = T.StructType([T.StructField("query", queries.schema[id_col].dataType), T.StructField("word", T.BinaryType())])
+    terms = queries.select(id_col, text_col).mapInArrow(split, schema).join(frequencies, "word")
+    return terms.select("query", "word", F.log(1 + (n_docs - F.col("n") + 0.5) / (F.col("n") + 0.5)).alias("idf"))
 
 
 def with_bounds(docs: np.ndarray, scores: np.ndarray, n_docs: int) -> tuple:
-    """Postings (ascending documents and their scores) with the block of each, and each block's highest score."""
+    """Postings (documents and their scores) with the block of each, and each block's highest score."""
     blocks = docs // BLOCK
     tops = np.zeros(-(-n_docs // BLOCK))
     np.maximum.at(tops, blocks, scores)
@@ -124,8 +116,9 @@ def best_in_shard(lists: list[tuple], k: int, n_docs: int, floor: float = 0.0) -
 
     A block can score no more than the sum of its words' highest scores.  The
     most promising blocks are scored first; of the others only those whose sum
-    reaches the k-th best score so far.  Documents under ``floor`` are left
-    out.  Ties go to the smaller document.
+    reaches the k-th best score so far.  Where these are most blocks, as with
+    long queries, all are scored without picking.  Documents under ``floor``
+    are left out.  Ties go to the smaller document.
     """
     bound = np.sum([tops for *_, tops in lists], axis=0)
     if bound.max() < floor - 1e-9:
@@ -141,7 +134,14 @@ def best_in_shard(lists: list[tuple], k: int, n_docs: int, floor: float = 0.0) -
 
     score(first)
     reached = np.partition(totals, -k)[-k] if n_docs > k else 0.0
-    score(~first & (bound > 0) & (bound >= max(reached, floor) - 1e-9))
+    rest = ~first & (bound > 0) & (bound >= max(reached, floor) - 1e-9)
+    if 2 * np.count_nonzero(rest) > len(rest):
+        totals[:] = 0
+        for docs, scores, *_ in lists:
+            totals[docs] += scores
+    else:
+        score(rest)
+    totals = np.round(totals, 9)  # the order of adding must not decide ties
     last = np.partition(totals, -k)[-k] if n_docs > k else 0.0
     found = np.flatnonzero((totals > 0) & (totals >= max(last, floor)))
     found = found[np.lexsort((found, -totals[found]))][:k]
@@ -153,33 +153,49 @@ class Shard:
 
     def __init__(self, words: bytes, postings: bytes, mean: float):
         self.words, _ = unpack(words)
-        self.ids, lengths, self.sizes, self.docs, self.counts = unpack(postings)
+        self.ids, lengths, sizes, docs, counts = unpack(postings)
         self.order = np.argsort(self.ids.to_numpy(zero_copy_only=False), kind="stable")  # ties by id
-        self.rank = np.empty(len(self.order), np.int64)
-        self.rank[self.order] = np.arange(len(self.order))
-        self.ends = np.cumsum(self.sizes, dtype=np.int64)
-        self.norm = K1 * (1 - B + B * lengths / max(mean, 1e-9))
+        rank = np.empty(len(self.order), np.int64)
+        rank[self.order] = np.arange(len(self.order))
+        norm = K1 * (1 - B + B * lengths / max(mean, 1e-9))
+        self.sizes = sizes.astype(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.docs, self.scores = rank[docs], counts * (K1 + 1) / (counts + norm[docs])
         self.known: dict[int, tuple] = {}
 
     def postings_of(self, word: int, idf: float) -> tuple:
-        """Documents (by id) with ``word``, what it adds to the score of each, and the blocks' bounds."""
+        """Documents with ``word``, what it adds to the score of each, and the blocks' bounds."""
         if word not in self.known:
-            own = slice(self.ends[word] - self.sizes[word], self.ends[word])
-            tf, who = self.counts[own].astype(np.float64), self.docs[own]
-            by_id = np.argsort(self.rank[who])
-            scores = idf * tf * (K1 + 1) / (tf + self.norm[who])
-            self.known[word] = with_bounds(self.rank[who][by_id], scores[by_id], len(self.ids))
+            own = slice(self.starts[word], self.starts[word] + self.sizes[word])
+            self.known[word] = with_bounds(self.docs[own], idf * self.scores[own], len(self.ids))
         return self.known[word]
 
+    def postings_of_all(self, words: np.ndarray, idf: np.ndarray) -> tuple:
+        """The same for several words as if they were one."""
+        sizes = self.sizes[words]
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[words] - np.cumsum(sizes) + sizes, sizes)
+        totals = np.bincount(self.docs[at], self.scores[at] * np.repeat(idf, sizes), len(self.ids))
+        docs = np.flatnonzero(totals)
+        return with_bounds(docs, totals[docs], len(self.ids))
+
     def improve(self, terms: pa.Array, best: list[list], k: int) -> None:
-        """Merge this shard's hits into ``best``, which has the ``k`` best (score, id) so far per query of ``terms``."""
+        """Merge this shard's hits into ``best``, which has the ``k`` best (score, id) so far per query of ``terms``.
+
+        Words that most blocks have keep lists of their own; a query's rarer words are added up first.
+        """
         flat = terms.flatten()
-        place = pc.index_in(flat.field("word"), value_set=self.words).to_pylist()
-        idf = flat.field("idf").to_pylist()
+        place = pc.fill_null(pc.index_in(flat.field("word"), value_set=self.words), -1).to_numpy()
+        idf = flat.field("idf").to_numpy()
+        common = self.sizes * BLOCK >= len(self.ids)
         at = 0
         for query, n in enumerate(pc.list_value_length(terms).to_pylist()):
-            lists = [self.postings_of(place[j], idf[j]) for j in range(at, at + n) if place[j] is not None]
+            own = place[at : at + n] >= 0
+            words, weights = place[at : at + n][own], idf[at : at + n][own]
             at += n
+            often = common[words]
+            lists = [self.postings_of(*x) for x in zip(words[often].tolist(), weights[often].tolist())]
+            if not often.all():
+                lists.append(self.postings_of_all(words[~often], weights[~often]))
             if lists:
                 floor = best[query][-1][0] if len(best[query]) == k else 0.0
                 hits = [(score, self.ids[int(self.order[doc])].as_py()) for doc, score in best_in_shard(lists, k, len(self.ids), floor)]
@@ -254,7 +270,7 @@ def search(index: DataFrame, queries: DataFrame, n_docs: int, n_words: int, k: i
 
 
 def similar_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
-    """For each text in ``queries``, the ``k`` documents that match its most telling words best."""
+    """For each text in ``queries``, the ``k`` documents with the highest BM25 score over all its words."""
     index = build_index(docs).checkpoint()
     n_docs, n_words = index.agg(F.coalesce(F.sum("n_docs"), F.lit(0)), F.coalesce(F.sum("n_words"), F.lit(0))).first()
     terms = telling_words(queries, document_frequencies(index), n_docs).checkpoint()

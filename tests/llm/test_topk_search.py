@@ -43,12 +43,11 @@ def test_search_equals_plain_bm25(spark, monkeypatch):
     assert index.count() > 3
     words = [Counter(words_of(t)) for t in texts]
     n, total = len(texts), sum(sum(w.values()) for w in words)
-    terms = topk_search.telling_words(queries, topk_search.document_frequencies(index), n).collect()
     frequency = Counter(w for ws in words for w in ws)
     want = {}
-    for query in {r.query for r in terms}:
-        idf = {bytes(r.word): r.idf for r in terms if r.query == query}
-        assert all(abs(v - math.log(1 + (n - frequency[w] + 0.5) / (frequency[w] + 0.5))) < 1e-9 for w, v in idf.items())
+    assert max(len(words[query]) for query in range(0, n, 20)) > 30
+    for query in (q for q in range(0, n, 20) if words[q]):
+        idf = {w: math.log(1 + (n - frequency[w] + 0.5) / (frequency[w] + 0.5)) for w in words[query]}
         scores = []
         for i, own in enumerate(words):
             norm = 1.2 * (0.25 + 0.75 * sum(own.values()) / (total / n))
