@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from basketry.llm.columns import fresh
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Path segments that templates tell apart; what follows them is one wildcard.
-DEPTH = 3
 
 
 def host_and_path(url: str) -> tuple[Column, Column]:
@@ -53,8 +51,11 @@ def _replace(template: Column, at: int, value: Column) -> Column:
 
 def path_templates(shapes: DataFrame, rare_share: float = 0.05, z: float = 1.96) -> DataFrame:
     """``shapes`` (``host``, ``shape``, ``pages``, ``labelled``, ``good``) plus their ``template``."""
-    state = shapes.withColumn("template", F.col("shape"))
-    for at in range(DEPTH):  # from the root down: rare segment values become wildcards
+    depth = shapes.agg(F.max(F.size("shape"))).first()[0] or 0
+    state, shorter = shapes.withColumn("template", F.col("shape")), []
+    for at in range(depth):  # from the root down: rare segment values become wildcards
+        shorter.append(state.filter(F.size("template") < at))  # set aside until the way up
+        state = state.filter(F.size("template") >= at)
         node = [F.col("host"), F.slice("template", 1, at).alias("above")]
         value = F.try_element_at("template", F.lit(at + 1))
         values = state.groupBy(*node, value.alias("value")).agg(F.sum("pages").alias("n"))
@@ -63,7 +64,7 @@ def path_templates(shapes: DataFrame, rare_share: float = 0.05, z: float = 1.96)
         marked = state.withColumns({"above": node[1], "value": value}).join(rare.withColumn("rare", F.lit(True)), ["host", "above", "value"], "left")
         state = marked.withColumn("template", F.when(F.col("rare"), _replace(F.col("template"), at, F.lit("*"))).otherwise(F.col("template")))
         state = state.drop("above", "value", "rare").checkpoint()
-    for at in reversed(range(DEPTH)):  # from the leaves up: branches with like labels are merged
+    for at in reversed(range(depth)):  # from the leaves up: branches with like labels are merged
         branches = state.groupBy("host", "template").agg(F.sum("labelled").alias("m"), F.sum("good").alias("g"))
         branches = branches.filter(F.size("template") > at).withColumn("others", _replace(F.col("template"), at, F.lit("*")))
         nodes = branches.groupBy("host", "others").agg(F.sum("m").alias("all_m"), F.sum("g").alias("all_g"), F.count("*").alias("n"))
@@ -72,6 +73,7 @@ def path_templates(shapes: DataFrame, rare_share: float = 0.05, z: float = 1.96)
         alike = branches.join(nodes, ["host", "others"]).filter((F.col("n") > 1) & (F.abs(F.col("g") - share * F.col("m")) <= chance))
         state = state.join(alike.select("host", "template", "others"), ["host", "template"], "left")
         state = state.withColumn("template", F.coalesce("others", "template")).drop("others").checkpoint()
+        state = state.unionByName(shorter.pop())
     return state
 
 
@@ -99,12 +101,11 @@ def judge_urls(
     marked = marked.withColumn("rule", matching_rule(F.col("host"), F.col("path"), [*block, *allow]))
     segments = F.split(F.regexp_replace(F.regexp_replace("path", "^/", ""), "[0-9]+", "#"), "/")
     shape = fresh(marked, "shape")
-    more = F.when(F.size(segments) > DEPTH, F.array(F.lit("**"))).otherwise(F.array().cast("array<string>"))
-    marked = marked.withColumn(shape, F.concat(F.slice(segments, 1, DEPTH), more))
+    marked = marked.withColumn(shape, segments)
     good = F.col(good_col)
     shapes = marked.groupBy("host", F.col(shape).alias("shape")).agg(
         F.count("*").alias("pages"), F.count(good).alias("labelled"), F.count_if(good).alias("good")
-    )
+    ).checkpoint()
     templates = path_templates(shapes)
     by_template = templates.groupBy("host", "template").agg(F.sum("labelled").alias("m"), F.sum("good").alias("g"))
     totals = by_template.agg(F.sum("m"), F.sum("g")).first()

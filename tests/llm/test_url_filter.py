@@ -53,3 +53,10 @@ def test_templates_learn_from_labels(spark):
 
 def test_empty_table(spark):
     assert judge(spark, []).count() == 0
+
+
+def test_deep_branches_are_told_apart(spark):
+    rows = [(i, f"http://a.com/a/b/c/d/{'news' if i % 2 else 'spam'}/{i}", i % 2 == 1, None) for i in range(200)]
+    rows += [(i, f"http://a.com/a/{i}", True, None) for i in range(200, 300)]
+    got = {(r.template, r.verdict) for r in judge(spark, rows).collect()}
+    assert got == {("a.com/a/b/c/d/news/#", "allow"), ("a.com/a/b/c/d/spam/#", "block"), ("a.com/a/#", "allow")}
