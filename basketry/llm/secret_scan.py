@@ -1,6 +1,7 @@
 """Finding credentials in text, with a random forest against false alarms.
 
-Long words that mix characters as keys do are candidates.  Most are harmless:
+Long values that mix characters as keys do are candidates, and values of any
+length that are assigned to a credential's name.  Most are harmless:
 addresses, file names, codes.  A random forest tells them apart by their
 length, how often they change between letters, digits and signs, how much of
 them dictionary words cover, the path they were found under and the words
@@ -18,29 +19,43 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Length from which a value needs no name to be a candidate.
 MIN_LENGTH = 16
 #: Words that name a credential.
 NAMES = "(?i)pass(word|wd|phrase)?|secret|token|api_?-?key|access_?-?key|private_?-?key|auth|credential|bearer"
+#: A credential's name and the sign that assigns the next value to it.
+ASSIGNED = f"({NAMES})\\w*\\W*[=:]\\s*$"
 #: Formats that leave no doubt: cloud and code-host keys; then addresses of mail and the web.
 SECRET_FORMAT = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{20,})$"
 HARMLESS_FORMAT = r"^([\w.+-]+@[\w-]+(\.[\w-]+)+|https?://\S+|www\.\S+)$"
+#: The values within a word, each with its name if it has one: name=value, "name":"value", quoted strings, and what signs separate.
+NAME = r"""(?:["'`]?[\w.-]+["'`]?[=:](?!//))?"""
+PIECE = rf"""({NAME}(?:"[^"]+"?|'[^']+'?|`[^`]+`?|[^"'`,;&?(){{}}\[\]<>|]+))"""
 FEATURES = ["length", "changes", "distinct", "digits", "signs", "dictionary", "path_test", "named", "assigned", "quoted"]
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """Long words with a digit or inner capital, each with its word number, path and neighbours."""
+    """Long values with a digit or inner capital and all that follow a credential's name, each with its word number, path and neighbours."""
     words = docs.select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), F.split(text_col, r"\s+").alias("words"))
-    long_ones = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.length(F.get("words", i)) >= MIN_LENGTH)
+    word = lambda i: F.get("words", i)
+    assigns = lambda w: F.coalesce(w.contains("=") | w.contains(":"), F.lit(False))
+    worth = F.filter(
+        F.sequence(F.lit(0), F.size("words") - 1),
+        lambda i: (F.length(word(i)) >= MIN_LENGTH) | assigns(word(i)) | assigns(word(i - 1)),
+    )
     found = words.filter(F.size("words") > 0).select(
-        "id", "path", F.explode(F.transform(long_ones, lambda i: F.struct(
-            i.alias("word_no"), F.get("words", i).alias("word"), F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1)).alias("before")
+        "id", "path", F.explode(F.transform(worth, lambda i: F.struct(
+            i.alias("word_no"), word(i).alias("word"), F.concat_ws(" ", word(i - 2), word(i - 1)).alias("before")
         ))).alias("found")
     ).select("id", "path", "found.*")
-    # name=value and name:"value" are one word; the name belongs to the neighbours.
-    parts = r"^((?:[\w.-]+[=:])?)([\"'`(\[{<]*)(.*?)[\"'`)\]}>,;.!?]*$"
-    part = lambda i: F.regexp_extract("word", parts, i)
-    found = found.select("id", "path", "word_no", F.concat_ws(" ", "before", part(1)).alias("before"), part(2).alias("quote"), part(3).alias("value"))
-    return found.filter((F.length("value") >= MIN_LENGTH) & F.col("value").rlike("[0-9]|[a-z][A-Z]"))
+    pieces = found.select("id", "path", "word_no", "before", F.posexplode(F.regexp_extract_all("word", F.lit(PIECE), 1)).alias("at", "piece"))
+    # The name belongs to the neighbours; the words before are those of the first piece only.
+    parts = rf"""^({NAME})(["'`]*)(.*?)["'`.:!]*$"""
+    part = lambda i: F.regexp_extract("piece", parts, i)
+    before = F.concat_ws(" ", F.when(F.col("at") == 0, F.col("before")), part(1))
+    found = pieces.select("id", "path", "word_no", before.alias("before"), part(2).alias("quote"), part(3).alias("value"))
+    long = (F.length("value") >= MIN_LENGTH) & F.col("value").rlike("[0-9]|[a-z][A-Z]")
+    return found.filter(long | ((F.col("value") != "") & F.col("value").rlike(r"\w") & F.col("before").rlike(ASSIGNED)))
 
 
 def with_features(found: DataFrame, docs: DataFrame, min_count: int = 20, text_col: str = "text") -> DataFrame:
@@ -75,7 +90,7 @@ def with_features(found: DataFrame, docs: DataFrame, min_count: int = 20, text_c
 
 def label_by_format(found: DataFrame) -> DataFrame:
     """The findings whose format decides: ``label`` 1 for keys and values assigned to a credential's name, 0 for addresses."""
-    named = F.col("before").rlike(f"({NAMES})\\W*[=:]\\s*$") & F.col("value").rlike("^[0-9a-fA-F]+$")
+    named = F.col("before").rlike(f"({NAMES})\\W*[=:]\\s*$") & F.col("value").rlike(f"^[0-9a-fA-F]{{{MIN_LENGTH},}}$")
     label = F.when(F.col("value").rlike(SECRET_FORMAT) | named, 1.0).when(F.col("value").rlike(HARMLESS_FORMAT), 0.0)
     return found.withColumn("label", label).filter("label is not null")
 

@@ -50,3 +50,20 @@ def test_odd_rows(spark):
     got = secret_scan.scan(docs).collect()  # nothing harmless to learn from
     assert sorted((r.doc_id or 0, r.word_no, r.value, r.score) for r in got) == [(0, 1, key, None), (3, 0, key, None), (3, 0, key, None)]
     assert secret_scan.scan(docs.filter(F.lit(False))).count() == 0
+
+
+def test_short_and_packed_values(spark):
+    rows, _ = made_up_rows()
+    key = "AKIA" + "0123456789ABCDEF"
+    packed = {
+        1000: ("login with password=hunter2 today", {"hunter2"}),
+        1001: ('{"user":"ann","password":"s3same","token":"0123456789abcdef01"}', {"s3same", "0123456789abcdef01"}),
+        1002: (f"ann,{key},berlin,{key[::-1]}0", {key}),
+        1003: ("https://a.example.com/x?token=abc123&api_key=fedcba9876543210ff", {"abc123", "fedcba9876543210ff"}),
+        1004: ("password: hunter3", {"hunter3"}),
+    }
+    rows += [(i, text, "src/main", 1.0) for i, (text, _) in packed.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, label double")
+    got = {(r.doc_id, r.value) for r in secret_scan.scan(docs).collect()}
+    assert {(i, value) for i, (_, values) in packed.items() for value in values} <= got
+    assert not {value for i, value in got if i >= 1000} & {"ann", "berlin", "login", "today"}
