@@ -13,7 +13,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import byte_bpe, decontaminate, language_id, line_dedup, secret_scan, sharding, simhash, topk_search, url_filter
+from basketry.llm import (
+    byte_bpe,
+    decontaminate,
+    language_id,
+    line_dedup,
+    secret_scan,
+    sharding,
+    simhash,
+    topk_search,
+    url_filter,
+    vector_clusters,
+)
 from basketry.sources.storage import ensure_checkpoint_dir, output_root
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -111,3 +122,10 @@ def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         "slot",
         sharding.shard_of("doc_id", 9).alias("grown_shard"),
     )
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cluster of every usable embedding among forty, and how tight the clusters are."""
+    found = vector_clusters.cluster_vectors(_table(spark, sf_dir, "embeddings"))
+    centroid = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid)
