@@ -21,6 +21,7 @@ from basketry.llm import (
     secret_scan,
     sharding,
     simhash,
+    token_counts,
     topk_search,
     url_filter,
     vector_clusters,
@@ -28,6 +29,7 @@ from basketry.llm import (
 from basketry.sources.storage import ensure_checkpoint_dir, output_root
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -129,3 +131,9 @@ def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = vector_clusters.cluster_vectors(_table(spark, sf_dir, "embeddings"))
     centroid = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
     return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid)
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    return token_counts.count_tokens(_table(spark, sf_dir, "documents"), tokenizer, limit=2048)
