@@ -17,7 +17,7 @@ key, so the schema's constraints are jobs that report violations as
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -263,6 +263,16 @@ def with_status(table: str, df: DataFrame, violations: DataFrame) -> DataFrame:
     return df.join(rules, key, "left").withColumn("status", status)
 
 
+def breaks_row_rule(table: str) -> Column:
+    """Whether a row breaks one of its table's row rules."""
+    return reduce(Column.__or__, [F.coalesce(rule.fails(), F.lit(False)) for rule in ROW_RULES[table]])
+
+
+def parent_tables(children: Iterable[str]) -> set[str]:
+    """Tables that rows of ``children`` refer to."""
+    return {parent for child, _, parent, _ in FOREIGN_KEYS if child in children}
+
+
 def with_rejection(table: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """``df`` plus ``reason``: why a constrained table would reject the row, or ``accepted``.
 
@@ -271,8 +281,7 @@ def with_rejection(table: str, df: DataFrame, parents: dict[str, DataFrame]) ->
     and ``parent`` (a reference to no row of ``parents``, the accepted rows
     of the tables before this one).
     """
-    broken = reduce(Column.__or__, [F.coalesce(rule.fails(), F.lit(False)) for rule in ROW_RULES[table]])
-    judged = df.withColumn("reason", F.when(broken, "rule"))
+    judged = df.withColumn("reason", F.when(breaks_row_rule(table), "rule"))
     if table in UNIQUE_EMAIL:
         key = ROW_ID[table]
         judged = judged.withColumn("_email", fold("email"))

@@ -12,10 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators.ids import dense_ids
 from basketry.plans.concurrency import run_all
 from basketry.sources import feeds
-from basketry.sources.storage import ensure_checkpoint_dir, job_dir, path_exists
+from basketry.sources.storage import ensure_checkpoint_dir, job_dir
 from basketry.sources.tables import read_table
 
 # Load time used for omitted order dates when none is given.
@@ -121,90 +120,3 @@ def load_dump_folder(
 ) -> DataFrame:
     """Load the ``*.sql`` dump files of a folder, read as text with line positions."""
     return load_all_feeds(feeds.read_dump_files(spark, dump_dir), output_dir, load_time)
-
-
-def accept_order_batch(parsed_orders: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split parsed orders into rows that pass the table's checks and rejects."""
-    known = customers.select(F.col("customer_id").alias("_known"))
-    checked = parsed_orders.join(known, F.col("customer_id") == F.col("_known"), "left")
-    reason = (
-        F.when(F.col("total_amount").isNull(), F.lit("missing total_amount"))
-        .when(F.col("total_amount") < 0, F.lit("negative total_amount"))
-        .when(F.col("order_date").isNull(), F.lit("missing order_date"))
-        .when(F.col("customer_id").isNotNull() & F.col("_known").isNull(), F.lit("unknown customer"))
-    )
-    checked = checked.withColumn("reason", reason).drop("_known")
-    return checked.filter(F.col("reason").isNull()).drop("reason"), checked.filter(
-        F.col("reason").isNotNull()
-    )
-
-
-def append_order_batch(
-    orders: DataFrame,
-    customers: DataFrame,
-    parsed_orders: DataFrame,
-    appended_dir: str,
-    batch_id: str,
-) -> DataFrame:
-    """Append accepted rows of one parsed batch after the current largest order id.
-
-    Appended rows live in ``appended_dir`` partitioned by ``batch_id``.  A batch
-    that is there already stays as it is, so running it again, also after
-    later batches, returns the same rows with the same ids.  A batch without
-    accepted rows appends nothing and returns no rows.
-    """
-    spark = orders.sparkSession
-    accepted, rejected = accept_order_batch(parsed_orders.drop("order_id"), customers)
-    columns = accepted.select(
-        "stmt_id",
-        F.lit(0).cast("bigint").alias("order_id"),
-        "customer_id",
-        "order_date",
-        "total_amount",
-        F.lit(batch_id).alias("batch_id"),
-    ).schema
-    appended = lambda: spark.read.schema(columns).parquet(appended_dir)
-    own_rows = lambda: appended().filter(F.col("batch_id") == batch_id).drop("batch_id")
-    existing = orders.select("order_id")
-    if path_exists(spark, appended_dir):
-        if not own_rows().isEmpty():
-            return own_rows()
-        existing = existing.unionByName(appended().select("order_id"))
-    top = existing.agg(F.max("order_id")).first()[0] or 0
-    numbered = dense_ids(accepted, "stmt_id", "_rank")
-    rows = numbered.withColumn("order_id", (F.lit(top) + F.col("_rank")).cast("bigint"))
-    # The orders are written last: once they are there, the batch is complete.
-    rejected.write.mode("overwrite").parquet(f"{appended_dir}_rejected/batch_id={batch_id}")
-    (
-        rows.withColumn("batch_id", F.lit(batch_id))
-        .select(*columns.names)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(appended_dir)
-    )
-    return own_rows()
-
-
-def run_append_order_batch(
-    spark: SparkSession,
-    source_dir: str,
-    load_time: str = DEFAULT_LOAD_TIME,
-    batch_id: str = "order_feed",
-    output_dir: str | None = None,
-) -> DataFrame:
-    out = job_dir(spark, "appended_orders", source_dir, output_dir)
-    feed = read_table(spark, source_dir, "feed_statements")
-    spec = feeds.order_feed_spec()
-    ensure_checkpoint_dir(spark)
-    parsed = feeds.parse_feed(feed, spec, load_time).checkpoint()
-    valid = parsed.filter(F.col("reason").isNull()).select(
-        "stmt_id", *[c.name for c in spec.columns]
-    )
-    return append_order_batch(
-        read_table(spark, source_dir, "shop_orders"),
-        read_table(spark, source_dir, "shop_customers"),
-        valid,
-        f"{out}/orders_appended",
-        batch_id,
-    )

@@ -22,6 +22,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from basketry.sources import batches
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
@@ -124,6 +126,15 @@ SCHEMAS: dict[str, StructType] = {
     "order_changes": ORDER_CHANGES,
 }
 
+# Shop table that each dump file's rows belong to, by the name of the loaded rows.
+FEED_TABLES = {
+    "categories": "shop_categories",
+    "products": "shop_products",
+    "customers": "shop_customers",
+    "orders": "shop_orders",
+    "order_lines": "order_details",
+}
+
 # First column of each table: the id a check reports a row by.
 ROW_ID = {name: schema.fields[0].name for name, schema in SCHEMAS.items()}
 
@@ -181,10 +192,16 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Scan a shop table, projected onto its declared columns."""
+    """Scan a shop table, projected onto its declared columns.
+
+    If batches were appended to the shop, their rows are part of the table.
+    """
     schema = SCHEMAS[name]
-    df = spark.read.parquet(table_path(source_dir, name))
-    return df.select(*[f.name for f in schema.fields])
+    entries = [e for e in batches.logged(spark, source_dir) if e.table_name == name]
+    base = next((e.path for e in entries if e.batch_id == batches.BASE), table_path(source_dir, name))
+    df = spark.read.parquet(base).select(*schema.names)
+    added = [e for e in entries if e.batch_id != batches.BASE]
+    return df.unionByName(batches.read_batches(spark, added, schema)) if added else df
 
 
 def schema_differences(found: StructType, declared: StructType) -> list[str]:

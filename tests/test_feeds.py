@@ -158,17 +158,6 @@ def test_hand_written_dump_lines(spark, scratch_dir):
     assert {r.stmt_id: r.reason for r in rejected}[4] == "missing column Name"
 
 
-def test_append_order_batch_is_safe_to_rerun(spark, odd, scratch_dir):
-    first = feed_jobs.run_append_order_batch(spark, odd, output_dir=scratch_dir)
-    before = sorted(tuple(r) for r in first.collect())
-    again = feed_jobs.run_append_order_batch(spark, odd, output_dir=scratch_dir)
-    after = sorted(tuple(r) for r in again.collect())
-    assert before == after
-    top = read_table(spark, odd, "shop_orders").agg({"order_id": "max"}).first()[0]
-    assert [r[1] for r in sorted(after)] == list(range(top + 1, top + 1 + len(after)))
-    assert all(r[4] is not None and r[4] >= 0 and r[3] is not None for r in after)
-
-
 def test_dump_files_read_in_line_order(spark, scratch_dir):
     # Made-up dump files for the test, one large enough to be read in several splits.
     folder = f"{scratch_dir}/dumps"
@@ -220,22 +209,3 @@ def test_word_with_a_capital_that_lowers_to_two_characters(spark):
 
     row = spark.createDataFrame([("In İstanbul-Ost",)], "t string").select(text.tokens("t")).first()
     assert row[0] == ["i\u0307stanbul", "ost"]
-
-
-def test_order_batches_keep_their_ids(spark, scratch_dir):
-    orders = spark.createDataFrame([(100,)], "order_id bigint")
-    customers = spark.createDataFrame([(1,)], "customer_id bigint")
-    columns = "stmt_id bigint, order_id bigint, customer_id bigint, order_date timestamp_ntz, total_amount decimal(10,2)"
-
-    def append(name, n, amount=5):
-        day, amount = dt.datetime(2024, 1, 1), Decimal(amount)
-        batch = spark.createDataFrame([(i, None, 1, day, amount) for i in range(n)], columns)
-        found = feed_jobs.append_order_batch(orders, customers, batch, f"{scratch_dir}/appended", name)
-        return sorted(r.order_id for r in found.collect())
-
-    assert append("refused", 2, amount=-1) == []
-    assert append("a", 2) == [101, 102]
-    assert append("b", 3) == [103, 104, 105]
-    assert append("a", 2) == [101, 102]
-    assert append("empty", 0) == []
-    assert append("c", 1) == [106]
