@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions import line_total, money_sum, parse_month
-from basketry.operators.revenue import distinct_lines
+from basketry.operators.revenue import lines_by_order
 
 
 def order_lines_wide(
@@ -26,7 +26,7 @@ def order_lines_wide(
 ) -> DataFrame:
     """One wide row per order line whose order, customer and product all exist."""
     return (
-        distinct_lines(
+        lines_by_order(
             lines.select("order_detail_id", "order_id", "product_id", "quantity", "unit_price")
         )
         .join(orders.select("order_id", "customer_id", "order_date"), "order_id")

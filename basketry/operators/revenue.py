@@ -1,10 +1,8 @@
 """Revenue reports: per day from order lines, from order headers, and both.
 
 Order lines may be re-sent: rows with the same ``order_detail_id`` are exact
-copies and count once.  Each report drops copies only after the cheap
-filters (the day's orders) have cut the lines down, and drops them on
-``order_detail_id``, a key with no hot values, so the de-duplication shuffle
-is even.  Sums are partial-aggregated before every shuffle, which keeps a hot
+copies and count once.  Each report drops copies after the lines have met
+their orders: both steps go by order, so they share one shuffle.  Sums are partial-aggregated before every shuffle, which keeps a hot
 day or product from landing whole in one task.
 """
 
@@ -20,8 +18,18 @@ from basketry.functions.dates import orders_between, orders_on
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Order lines with re-sent copies removed (one row per order_detail_id)."""
-    return lines.dropDuplicates(["order_detail_id"])
+    """Order lines with re-sent copies removed (one row per order_detail_id).
+
+    Copies belong to the same order.  If the lines carry their ``order_id``,
+    copies are looked for within it, so lines that are already dealt out by
+    order (joined to the orders, or bucketed) stay where they are.
+    """
+    return lines.dropDuplicates([c for c in ("order_id", "order_detail_id") if c in lines.columns])
+
+
+def lines_by_order(lines: DataFrame) -> DataFrame:
+    """Distinct lines that name an order, dealt out by order for what follows."""
+    return distinct_lines(lines.filter(F.col("order_id").isNotNull()).repartition("order_id"))
 
 
 def _line_revenue_by_day(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -76,8 +84,7 @@ def daily_revenue_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFra
     join so that orders without lines still count, then rolled up per day.
     """
     per_order = (
-        distinct_lines(lines.select("order_detail_id", "order_id", "quantity", "unit_price"))
-        .filter(F.col("order_id").isNotNull())
+        lines_by_order(lines.select("order_detail_id", "order_id", "quantity", "unit_price"))
         .groupBy("order_id")
         .agg(F.sum(line_total()).alias("order_line_total"))
     )
