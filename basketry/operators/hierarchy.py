@@ -11,13 +11,15 @@ A node ends in one of three states:
 
 * ``reached``  its walk ended at a root (a row with a NULL parent);
 * ``orphan``   its walk ended at a parent id no row has;
-* ``cycle``    its walk came back to a node it had visited, which shows up
-  as a repeated id in its ancestor segment.
+* ``cycle``    its walk came back to a node it had visited.
 
-Nodes on a cycle (and their descendants) stop as soon as the repetition
-appears, so their segments stay short.  Each round checkpoints only the
-nodes still open (finished ones are kept as they were), which keeps the
-lineage flat and the per-round writes shrinking.
+Only reports that return ancestors carry them along (``resolve_ancestry``).
+The others double bare pointers: ``reachability`` finds each node's state and
+level, ``subtree_totals`` sums over everything below a node.  Both need memory
+in proportion to the nodes, however deep the tree or long a cycle is.
+
+Each round checkpoints only the nodes still open (finished ones are kept as
+they were), which keeps the lineage flat and the per-round writes shrinking.
 """
 
 from __future__ import annotations
@@ -32,6 +34,75 @@ from basketry.operators.revenue import distinct_lines
 from basketry.sources.storage import ensure_checkpoint_dir
 
 REACHED, ORPHAN, CYCLE, OPEN = "reached", "orphan", "cycle", "open"
+#: Rounds after which the nodes still open are checked for long cycles, whose
+#: ancestors would otherwise pile up.  No tree of fewer levels than 2^6 gets there.
+ROUNDS_BEFORE_CYCLE_CHECK = 6
+
+
+def reachability(nodes: DataFrame) -> DataFrame:
+    """``category_id``, ``parent_category_id``, ``status`` and ``level`` (of reached nodes) per node.
+
+    In round r every node jumps 2^r levels up.  A walk that ends does so in
+    some round; once a round ends no walk, the ones left run in circles.
+    """
+    ensure_checkpoint_dir(nodes.sparkSession)
+    base = nodes.select("category_id", "parent_category_id")
+    known = base.select(F.col("category_id").alias("known_id"))
+    level = lambda n: F.lit(n).cast("bigint").alias("level")
+    roots = base.filter("parent_category_id IS NULL")
+    children = base.filter("parent_category_id IS NOT NULL").join(
+        known, F.col("parent_category_id") == F.col("known_id"), "left"
+    )
+    status = F.when(F.col("known_id").isNull(), ORPHAN).otherwise(OPEN).alias("status")
+    state = children.select(*base.columns, status, level(1), F.col("parent_category_id").alias("ptr")).checkpoint()
+    done = [
+        roots.select(*base.columns, F.lit(REACHED).alias("status"), level(0), F.lit(None).cast("bigint").alias("ptr")),
+        state.filter(F.col("status") != OPEN),
+    ]
+    walking = state.filter(F.col("status") == OPEN)
+    n_walking = walking.count()
+    while n_walking:
+        everyone = reduce(DataFrame.unionByName, [*done, walking])
+        target = everyone.select(*[F.col(c).alias(f"t_{c}") for c in ("category_id", "status", "level", "ptr")])
+        advanced = walking.join(target, F.col("ptr") == F.col("t_category_id")).select(
+            "category_id",
+            "parent_category_id",
+            F.col("t_status").alias("status"),
+            (F.col("level") + F.col("t_level")).alias("level"),
+            F.col("t_ptr").alias("ptr"),
+        ).checkpoint()
+        walking, before = advanced.filter(F.col("status") == OPEN), n_walking
+        n_walking = walking.count()
+        if n_walking == before:
+            walking = walking.withColumn("status", F.lit(CYCLE))
+            done.append(walking)
+            break
+        done.append(advanced.filter(F.col("status") != OPEN))
+    return reduce(DataFrame.unionByName, done).select(
+        "category_id", "parent_category_id", "status", F.when(F.col("status") == REACHED, F.col("level")).alias("level")
+    )
+
+
+def subtree_totals(tree: DataFrame) -> DataFrame:
+    """``category_id`` and ``total``: ``amount`` summed over the node and everything below it.
+
+    ``tree`` has ``category_id, parent_category_id, amount`` and no cycles.
+    After round r a node's total covers 2^r levels.  The next 2^r levels are
+    the totals of the nodes 2^r below it, which point to it by then.
+    """
+    ensure_checkpoint_dir(tree.sparkSession)
+    amount = lambda c: F.coalesce(c, F.lit(0)).cast("decimal(38,2)")
+    state = tree.select(
+        "category_id", F.col("parent_category_id").alias("ptr"), amount(F.col("amount")).alias("total")
+    ).checkpoint()
+    while not (open_rows := state.filter("ptr IS NOT NULL")).isEmpty():
+        below = open_rows.groupBy(F.col("ptr").alias("category_id")).agg(F.sum("total").alias("below"))
+        up = state.select(F.col("category_id").alias("ptr"), F.col("ptr").alias("up"))
+        jumps = open_rows.select("category_id", "ptr").join(up, "ptr").select("category_id", "up")
+        joined = state.join(below, "category_id", "left").join(jumps, "category_id", "left")
+        total = amount(F.col("total") + amount(F.col("below")))
+        state = joined.select("category_id", F.col("up").alias("ptr"), total.alias("total")).checkpoint()
+    return state.select("category_id", "total")
 
 
 def resolve_ancestry(nodes: DataFrame) -> DataFrame:
@@ -79,7 +150,16 @@ def resolve_ancestry(nodes: DataFrame) -> DataFrame:
     # and only the open nodes are rewritten each round.
     done_parts = [state.filter(F.col("status") != OPEN)]
     open_rows = state.filter(F.col("status") == OPEN)
-    while not open_rows.isEmpty():  # a cycle ends once an id repeats
+    rounds = 0
+    while not open_rows.isEmpty():  # a short cycle ends once an id repeats
+        rounds += 1
+        if rounds == ROUNDS_BEFORE_CYCLE_CHECK:
+            cyclic = reachability(base).filter(F.col("status") == CYCLE).select("category_id")
+            done_parts.append(
+                open_rows.join(cyclic, "category_id", "left_semi").withColumn("status", F.lit(CYCLE))
+            )
+            open_rows = open_rows.join(cyclic, "category_id", "left_anti").checkpoint()
+            continue
         everyone = reduce(DataFrame.unionByName, done_parts + [open_rows])
         target = everyone.select(
             F.col("category_id").alias("t_id"),
@@ -159,7 +239,7 @@ def category_ancestors(nodes: DataFrame) -> DataFrame:
 def unreachable_categories(nodes: DataFrame) -> DataFrame:
     """Nodes no root reaches, with the reason: ``orphan`` or ``cycle``."""
     return (
-        resolve_ancestry(nodes)
+        reachability(nodes)
         .filter(F.col("status") != REACHED)
         .select("category_id", F.col("status").alias("reason"))
     )
@@ -170,13 +250,10 @@ def category_revenue_rollup(
 ) -> DataFrame:
     """Line revenue per reachable node, own and over its whole subtree.
 
-    Each node's own revenue is added to itself and to every ancestor by
-    exploding its ancestor list; the sum per ancestor is a partial
-    aggregate, so a root with a huge subtree is folded map-side.
+    Revenue is summed per category first; the tree then needs one row per
+    node (``subtree_totals``).
     """
-    reached = resolve_ancestry(nodes).filter(F.col("status") == REACHED).select(
-        "category_id", "anc_ids"
-    )
+    reached = reachability(nodes).filter(F.col("status") == REACHED)
     per_product = (
         distinct_lines(lines.select("order_detail_id", "product_id", "quantity", "unit_price"))
         .groupBy("product_id")
@@ -189,19 +266,12 @@ def category_revenue_rollup(
         .groupBy("category_id")
         .agg(F.sum("revenue").alias("own"))
     )
-    with_own = reached.join(own, "category_id", "left")
-    spread = with_own.filter(F.col("own").isNotNull()).select(
-        F.explode(F.concat("anc_ids", F.array("category_id"))).alias("category_id"), "own"
-    )
-    subtree = spread.groupBy("category_id").agg(F.sum("own").alias("subtree"))
-    return (
-        with_own.join(subtree, "category_id", "left")
-        .select(
-            "category_id",
-            F.size("anc_ids").cast("int").alias("level"),
-            F.coalesce("own", F.lit(0)).cast(MONEY).alias("own_revenue"),
-            F.coalesce("subtree", F.lit(0)).cast(MONEY).alias("subtree_revenue"),
-        )
+    with_own = reached.join(own, "category_id", "left").withColumnRenamed("own", "amount").checkpoint()
+    return with_own.join(subtree_totals(with_own), "category_id").select(
+        "category_id",
+        F.col("level").cast("int"),
+        F.coalesce("amount", F.lit(0)).cast(MONEY).alias("own_revenue"),
+        F.col("total").cast(MONEY).alias("subtree_revenue"),
     )
 
 

@@ -86,3 +86,31 @@ def test_dense_ids_equal_ranks(spark, seed, per_bucket):
     df = spark.createDataFrame([(i,) for i in ids], "stmt_id bigint").repartition(5)
     got = {r.stmt_id: r.n for r in dense_ids(df, "stmt_id", "n", start=11, rows_per_bucket=per_bucket).collect()}
     assert got == {v: k + 11 for k, v in enumerate(sorted(ids))}
+
+
+@pytest.mark.parametrize("seed", [7, 8])
+def test_subtree_totals_and_levels_equal_walking_up(spark, seed):
+    rng = random.Random(seed)
+    parent = {i: rng.choice([None, -1, rng.randint(max(1, i - 3), i)]) if i % 40 == 0 else max(1, i - rng.randint(1, 3)) for i in range(2, 250)}
+    parent[1] = None
+    parent |= {1000 + i: 1000 + (i + 1) % 70 for i in range(70)}  # a long cycle with a tail
+    parent |= {2000 + i: 1999 + i for i in range(1, 100)} | {2000: 1000}
+    nodes = spark.createDataFrame(list(parent.items()), "category_id bigint, parent_category_id bigint")
+    found = {r.category_id: r for r in hierarchy.reachability(nodes).collect()}
+    totals = dict.fromkeys(parent, 0)
+    for node in parent:
+        status, ancestors = walk(parent, node)
+        assert (found[node].status, found[node].level) == (status, None if ancestors is None else len(ancestors))
+        for above in [*(ancestors or []), node]:
+            totals[above] += node
+    tree = hierarchy.reachability(nodes).filter("status = 'reached'").selectExpr("*", "category_id AS amount")
+    assert {r.category_id: int(r.total) for r in hierarchy.subtree_totals(tree).collect()} == {
+        node: total for node, total in totals.items() if found[node].status == "reached"
+    }
+
+
+def test_long_cycle_beside_a_deep_chain(spark):
+    parent = {i: i - 1 or None for i in range(1, 151)} | {10_000 + i: 10_000 + (i + 1) % 3000 for i in range(3000)}
+    rows = [(i, f"n{i}", None, up) for i, up in parent.items()]
+    found = hierarchy.category_ancestors(spark.createDataFrame(rows, CATEGORY_NODES)).collect()
+    assert {r.category_id: r.ancestor_ids for r in found} == {i: list(range(1, i)) for i in range(1, 151)}
