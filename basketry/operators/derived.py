@@ -77,6 +77,25 @@ def order_month(column: str = "order_date") -> F.Column:
     return F.trunc(F.to_date(F.col(column)), "month")
 
 
+def month_fingerprints(orders: DataFrame) -> DataFrame:
+    """Per calendar month: number of orders and a fingerprint of their rows, whatever their order.
+
+    The fingerprint is the sum of a hash of every row, so each task adds up
+    its own rows.  A row that is added, removed or altered changes it.
+    """
+    columns = [c for name in sorted(orders.columns) for c in (F.col(name), F.col(name).isNull())]
+    return orders.groupBy(order_month().alias("month")).agg(
+        F.count("*").alias("orders"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("fingerprint")
+    )
+
+
+def differing_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Months whose fingerprints differ, or that only one side has."""
+    old, new = (df.select("month", F.struct("orders", "fingerprint").alias(side)) for df, side in ((before, "old"), (after, "new")))
+    both = old.join(new, "month", "full").filter("month IS NOT NULL")
+    return both.filter(~F.col("old").eqNullSafe(F.col("new"))).select("month")
+
+
 def monthly_customer_summary(orders: DataFrame) -> DataFrame:
     """Σ total_amount per calendar month and customer (guests as NULL)."""
     return orders.groupBy(order_month().alias("month"), "customer_id").agg(

@@ -18,7 +18,7 @@ The others double bare pointers: ``reachability`` finds each node's state and
 level, ``subtree_totals`` sums over everything below a node.  Both need memory
 in proportion to the nodes, however deep the tree or long a cycle is.
 
-Each round checkpoints only the nodes still open (finished ones are kept as
+Each round writes only the nodes still open (finished ones are kept as
 they were), which keeps the lineage flat and the per-round writes shrinking.
 """
 
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions import MONEY, fold, line_total
 from basketry.operators.revenue import distinct_lines
-from basketry.sources.storage import ensure_checkpoint_dir
+from basketry.sources.storage import saved
 
 REACHED, ORPHAN, CYCLE, OPEN = "reached", "orphan", "cycle", "open"
 #: Rounds after which the nodes still open are checked for long cycles, whose
@@ -45,7 +45,6 @@ def reachability(nodes: DataFrame) -> DataFrame:
     In round r every node jumps 2^r levels up.  A walk that ends does so in
     some round; once a round ends no walk, the ones left run in circles.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
     base = nodes.select("category_id", "parent_category_id")
     known = base.select(F.col("category_id").alias("known_id"))
     level = lambda n: F.lit(n).cast("bigint").alias("level")
@@ -54,7 +53,7 @@ def reachability(nodes: DataFrame) -> DataFrame:
         known, F.col("parent_category_id") == F.col("known_id"), "left"
     )
     status = F.when(F.col("known_id").isNull(), ORPHAN).otherwise(OPEN).alias("status")
-    state = children.select(*base.columns, status, level(1), F.col("parent_category_id").alias("ptr")).checkpoint()
+    state = saved(children.select(*base.columns, status, level(1), F.col("parent_category_id").alias("ptr")))
     done = [
         roots.select(*base.columns, F.lit(REACHED).alias("status"), level(0), F.lit(None).cast("bigint").alias("ptr")),
         state.filter(F.col("status") != OPEN),
@@ -64,13 +63,13 @@ def reachability(nodes: DataFrame) -> DataFrame:
     while n_walking:
         everyone = reduce(DataFrame.unionByName, [*done, walking])
         target = everyone.select(*[F.col(c).alias(f"t_{c}") for c in ("category_id", "status", "level", "ptr")])
-        advanced = walking.join(target, F.col("ptr") == F.col("t_category_id")).select(
-            "category_id",
-            "parent_category_id",
+        joined = walking.join(target, F.col("ptr") == F.col("t_category_id")).select(
+            *base.columns,
             F.col("t_status").alias("status"),
             (F.col("level") + F.col("t_level")).alias("level"),
             F.col("t_ptr").alias("ptr"),
-        ).checkpoint()
+        )
+        advanced = saved(joined)
         walking, before = advanced.filter(F.col("status") == OPEN), n_walking
         n_walking = walking.count()
         if n_walking == before:
@@ -90,18 +89,17 @@ def subtree_totals(tree: DataFrame) -> DataFrame:
     After round r a node's total covers 2^r levels.  The next 2^r levels are
     the totals of the nodes 2^r below it, which point to it by then.
     """
-    ensure_checkpoint_dir(tree.sparkSession)
     amount = lambda c: F.coalesce(c, F.lit(0)).cast("decimal(38,2)")
-    state = tree.select(
-        "category_id", F.col("parent_category_id").alias("ptr"), amount(F.col("amount")).alias("total")
-    ).checkpoint()
+    state = saved(
+        tree.select("category_id", F.col("parent_category_id").alias("ptr"), amount(F.col("amount")).alias("total"))
+    )
     while not (open_rows := state.filter("ptr IS NOT NULL")).isEmpty():
         below = open_rows.groupBy(F.col("ptr").alias("category_id")).agg(F.sum("total").alias("below"))
         up = state.select(F.col("category_id").alias("ptr"), F.col("ptr").alias("up"))
         jumps = open_rows.select("category_id", "ptr").join(up, "ptr").select("category_id", "up")
         joined = state.join(below, "category_id", "left").join(jumps, "category_id", "left")
         total = amount(F.col("total") + amount(F.col("below")))
-        state = joined.select("category_id", F.col("up").alias("ptr"), total.alias("total")).checkpoint()
+        state = saved(joined.select("category_id", F.col("up").alias("ptr"), total.alias("total")))
     return state.select("category_id", "total")
 
 
@@ -112,8 +110,6 @@ def resolve_ancestry(nodes: DataFrame) -> DataFrame:
     anc_ids, anc_names`` where ``anc_ids``/``anc_names`` list the ancestors
     from the root down to the parent (empty for a root).
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
     base = nodes.select("category_id", "name", "description", "parent_category_id")
     parents = base.select(
         F.col("category_id").alias("p_id"),
@@ -131,7 +127,7 @@ def resolve_ancestry(nodes: DataFrame) -> DataFrame:
     )
     empty_ids = F.array().cast("array<bigint>")
     empty_names = F.array().cast("array<string>")
-    state = first.select(
+    start = first.select(
         "category_id",
         "name",
         "description",
@@ -144,9 +140,10 @@ def resolve_ancestry(nodes: DataFrame) -> DataFrame:
         F.when(is_root | F.col("p_id").isNull(), empty_names)
         .otherwise(F.array(F.col("p_name")))
         .alias("anc_names"),
-    ).checkpoint()
+    )
+    state = saved(start)
 
-    # Finished nodes never change again: they are kept in checkpointed parts
+    # Finished nodes never change again: they are kept in written parts
     # and only the open nodes are rewritten each round.
     done_parts = [state.filter(F.col("status") != OPEN)]
     open_rows = state.filter(F.col("status") == OPEN)
@@ -158,7 +155,7 @@ def resolve_ancestry(nodes: DataFrame) -> DataFrame:
             done_parts.append(
                 open_rows.join(cyclic, "category_id", "left_semi").withColumn("status", F.lit(CYCLE))
             )
-            open_rows = open_rows.join(cyclic, "category_id", "left_anti").checkpoint()
+            open_rows = saved(open_rows.join(cyclic, "category_id", "left_anti"))
             continue
         everyone = reduce(DataFrame.unionByName, done_parts + [open_rows])
         target = everyone.select(
@@ -181,7 +178,7 @@ def resolve_ancestry(nodes: DataFrame) -> DataFrame:
             .when(F.col("t_status") == REACHED, F.lit(REACHED))
             .otherwise(F.lit(OPEN))
         )
-        advanced = joined.select(
+        stepped = joined.select(
             "category_id",
             "name",
             "description",
@@ -190,7 +187,8 @@ def resolve_ancestry(nodes: DataFrame) -> DataFrame:
             F.col("t_ptr").alias("ptr"),
             merged_ids.alias("anc_ids"),
             F.concat("t_names", "anc_names").alias("anc_names"),
-        ).checkpoint()
+        )
+        advanced = saved(stepped)
         done_parts.append(advanced.filter(F.col("status") != OPEN))
         open_rows = advanced.filter(F.col("status") == OPEN)
     state = reduce(DataFrame.unionByName, done_parts)
@@ -266,7 +264,8 @@ def category_revenue_rollup(
         .groupBy("category_id")
         .agg(F.sum("revenue").alias("own"))
     )
-    with_own = reached.join(own, "category_id", "left").withColumnRenamed("own", "amount").checkpoint()
+    with_own = reached.join(own, "category_id", "left").withColumnRenamed("own", "amount")
+    with_own = saved(with_own)
     return with_own.join(subtree_totals(with_own), "category_id").select(
         "category_id",
         F.col("level").cast("int"),

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from basketry.functions import parse_day
 from basketry.operators import catalog, customers, derived, revenue, sales, textindex
 from basketry.sources.storage import (
+    current_version_path,
     job_dir,
     list_children,
     read_current,
     replace_table,
+    saved,
     write_new_version,
 )
 from basketry.sources.tables import read_table
@@ -93,7 +95,7 @@ def write_monthly_summary(orders: DataFrame, path: str) -> DataFrame:
     """
     months = orders.select(derived.order_month().alias("month")).distinct()
     rows = derived.summary_rows(orders, months).repartitionByRange("month", "customer_id")
-    rows.write.mode("overwrite").partitionBy("month").parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(path)
     return derived.read_summary(orders.sparkSession.read.parquet(path))
 
 
@@ -125,6 +127,38 @@ def run_refresh_monthly_customer_summary(
     return refresh_monthly_summary(orders, derived.changed_orders(orders, changes), out)
 
 
+def refresh_summary_by_fingerprints(orders: DataFrame, path: str) -> DataFrame:
+    """Bring the summary at ``path`` up to date with ``orders``, without being told what changed.
+
+    Fingerprints stored with the summary show which months have changed since;
+    only those are computed and written again.  New fingerprints are stored
+    last, so a refresh that stopped is repeated by the next one.  The first
+    call builds the summary.  Returns the months refreshed.
+    """
+    spark = orders.sparkSession
+    now = saved(derived.month_fingerprints(orders))
+    stored = current_version_path(spark, f"{path}/fingerprints")
+    before = spark.read.schema(now.schema).parquet(stored) if stored else now.limit(0)
+    months = saved(derived.differing_months(before, now))
+    if not months.isEmpty():
+        rows = derived.summary_rows(orders, months).repartitionByRange("month", "customer_id")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("month").parquet(f"{path}/summary")
+        write_new_version(now, f"{path}/fingerprints")
+    return months
+
+
+def run_refresh_summary_by_fingerprints(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the summary of the orders before the logged changes; refresh it without the log."""
+    out = job_dir(spark, "fingerprinted_customer_summary", source_dir, output_dir)
+    orders, changes = (_t(spark, source_dir, name) for name in ("shop_orders", "order_changes"))
+    refresh_summary_by_fingerprints(derived.orders_before(orders, changes).select(*orders.columns), out)
+    refresh_summary_by_fingerprints(orders, out)
+    return derived.read_summary(spark.read.parquet(f"{out}/summary"))
+
+
 def write_monthly_units(
     orders: DataFrame, lines: DataFrame, path: str, months: DataFrame | None = None
 ) -> DataFrame:
@@ -205,7 +239,7 @@ def run_write_orders_by_month(
     # month folders instead of a small file into every month.
     orders.repartitionByRange("order_date").sortWithinPartitions("order_date").write.mode(
         "overwrite"
-    ).partitionBy("order_month").parquet(out)
+    ).option("partitionOverwriteMode", "static").partitionBy("order_month").parquet(out)
     return spark.read.parquet(out).select(
         "order_id", "customer_id", "order_date", "total_amount", "order_day", "order_month"
     )

@@ -62,7 +62,7 @@ def run_check_shop_integrity(
     violations = replace_table(quality.check_all(tables), f"{out}/violations")
     def split(name: str) -> None:
         checked = quality.with_status(name, tables[name], violations)
-        checked.write.mode("overwrite").partitionBy("status").parquet(f"{out}/rows/{name}")
+        checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(f"{out}/rows/{name}")
 
     run_all([lambda name=name: split(name) for name in tables])
     return violations
@@ -84,7 +84,7 @@ def run_load_constrained_shop_tables(
     for name in FIVE:
         rows = read_table(spark, source_dir, name)
         judged = quality.with_rejection(name, rows.distinct() if name == "order_details" else rows, accepted)
-        judged.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/{name}")
+        judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("reason").parquet(f"{out}/{name}")
         stored = spark.read.schema(judged.schema).parquet(f"{out}/{name}")
         accepted[name] = stored.filter(F.col("reason") == "accepted")
         refused = stored.filter(F.col("reason") != "accepted")

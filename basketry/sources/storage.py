@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,6 +84,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder for lineage cuts, and read back.
+
+    Loops that join their own earlier results use this instead of
+    ``checkpoint``, which keeps Spark's estimate of the result's size.  An
+    estimate is squared by every such join, until planning with it takes
+    longer than the work.  Written files have their real size.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/saved/{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Version numbers of ``table_dir`` whose write completed, ascending."""
     found = []
@@ -137,7 +151,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
     ``df`` must not read from ``path`` itself; use versioned tables for that.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -8,6 +8,8 @@ types differ from the declaration.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -221,13 +223,15 @@ def schema_differences(found: StructType, declared: StructType) -> list[str]:
 
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read ``path`` with ``schema``; raise ``SchemaMismatch`` if it differs.
+    """Read ``path`` with ``schema``; raise ``SchemaMismatch`` if any of its files differs.
 
     Only the Parquet footers are read to compare schemas, so the check costs
     no scan of the data.
     """
-    found = spark.read.parquet(path).schema
-    problems = schema_differences(found, schema)
-    if problems:
-        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+    files = spark.read.parquet(path).inputFiles()
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        found = list(pool.map(lambda file: spark.read.parquet(file).schema, files))
+    for file, own in zip(files, found):
+        if problems := schema_differences(own, schema):
+            raise SchemaMismatch(f"{file}: " + "; ".join(problems))
     return spark.read.schema(schema).parquet(path)

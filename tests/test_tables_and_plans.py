@@ -85,6 +85,54 @@ def test_load_refuses_mismatched_schema(spark, scratch_dir, odd):
         table_jobs.load_shop_tables(spark, bad, f"{scratch_dir}/typed", ["shop_orders"])
 
 
+def test_load_refuses_a_table_with_one_odd_file(spark, scratch_dir, odd):
+    table = f"{scratch_dir}/bad/shop_orders.parquet"
+    orders = read_table(spark, odd, "shop_orders")
+    orders.repartition(3).write.parquet(table)
+    table_jobs.load_shop_tables(spark, f"{scratch_dir}/bad", f"{scratch_dir}/typed", ["shop_orders"])
+    orders.limit(5).drop("total_amount").write.mode("append").parquet(table)
+    with pytest.raises(SchemaMismatch, match="missing column total_amount"):
+        table_jobs.load_shop_tables(spark, f"{scratch_dir}/bad", f"{scratch_dir}/typed", ["shop_orders"])
+
+
+def test_rebuilt_summary_drops_old_months(spark, odd, scratch_dir):
+    orders = read_table(spark, odd, "shop_orders")
+    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        derived_jobs.write_monthly_summary(orders, scratch_dir)
+        rebuilt = derived_jobs.write_monthly_summary(orders.filter("order_date < '2023-04-01'"), scratch_dir)
+        assert {str(r.month) for r in rebuilt.select("month").distinct().collect()} == {"2023-01-01", "2023-02-01", "2023-03-01"}
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
+
+
+def test_fingerprints_find_exactly_the_changed_months(spark, scratch_dir):
+    day = lambda month, d=1: dt.datetime(2024, month, d)
+    rows = [(i, i % 5 or None, day(1 + i % 6, 1 + i % 20), D(i)) for i in range(60)]
+    schema = "order_id bigint, customer_id bigint, order_date timestamp_ntz, total_amount decimal(8,2)"
+
+    def refresh(rows):
+        found = derived_jobs.refresh_summary_by_fingerprints(spark.createDataFrame(rows, schema).repartition(3), scratch_dir)
+        summary = {}
+        for order in rows:
+            key = (order[2].date().replace(day=1), order[1])
+            summary[key] = summary.get(key, 0) + order[3]
+        stored = derived.read_summary(spark.read.parquet(f"{scratch_dir}/summary")).collect()
+        assert {(r.month, r.customer_id): r.total_spent for r in stored} == summary
+        return {r.month.month for r in found.collect()}
+
+    assert refresh(rows) == {1, 2, 3, 4, 5, 6}
+    assert refresh(rows[::-1]) == set()
+    rows[0] = (0, None, day(1), D(7))  # altered
+    del rows[1]  # removed from February
+    assert refresh(rows) == {1, 2}
+    rows = [r for r in rows if r[2].month != 3] + [(99, 3, day(8), D(1)), (99, 3, day(8), D(1))]
+    assert refresh(rows) == {3, 8}
+    rows[2] = (rows[2][0], rows[2][1], day(6), rows[2][3])  # moved to another month
+    assert refresh(rows) == {5, 6}
+
+
 def test_strict_protected_updates_fail(spark, odd, scratch_dir):
     with pytest.raises(Exception, match="update rejected"):
         table_jobs.run_apply_protected_updates(spark, odd, strict=True, output_dir=scratch_dir)
