@@ -26,13 +26,12 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from basketry.functions import line_total, money_sum
 from basketry.operators import derived, quality, updates
-from basketry.operators.revenue import distinct_lines
 from basketry.sources.storage import list_children, path_exists, write_new_version
 from basketry.sources.tables import ORDER_DETAILS, SHOP_ORDERS
 
-# Hash buckets of the order-line store; a batch re-reads only the buckets
-# holding the orders it touches.
-LINE_BUCKETS = 64
+# Order ids per folder of the stored orders and lines; a batch reads only the
+# folders of the orders it touches.
+ORDERS_PER_RANGE = 1_000_000
 
 
 def read_stream(
@@ -78,8 +77,8 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) ->
 def _distinct_values(df: DataFrame, column: str) -> list:
     """Distinct values of a partition column, to prune partitions by.
 
-    Only used for calendar days or months and hash buckets, whose number is
-    bounded whatever the data volume.
+    Only used for calendar months and ranges of ids, of which a batch holds
+    few, whatever the data volume.
     """
     return [row[0] for row in df.select(column).distinct().collect()]
 
@@ -160,56 +159,49 @@ def _tagged_union(orders_stream: DataFrame, lines_stream: DataFrame) -> DataFram
 def stream_daily_revenue(orders_stream: DataFrame, lines_stream: DataFrame, out: str) -> DataFrame:
     """Per-day line revenue kept current from streams of orders and lines.
 
-    Orders are stored by month, lines by a hash bucket of their order id.
-    A batch recomputes the months of its new orders and of the stored
-    orders its new lines belong to, and replaces those months of the result;
-    a line whose order has not arrived yet waits in the line store and
-    counts once the order comes.
+    A line counts in the batch that completes it: the later of the first
+    batches that brought the line and its order.  Each batch finds the lines
+    it completes, stores what they add to each day, and sums these changes
+    anew for the months it touched.
+
+    Orders and lines are stored by ranges of order ids.  New ids are close
+    together, so a batch reads only the ranges of its own orders, and of
+    these only its own orders' lines.
     """
     spark = orders_stream.sparkSession
-    order_store, line_store, result = f"{out}/orders", f"{out}/lines", f"{out}/daily_revenue"
+    order_store, line_store, changes, result = (f"{out}/{name}" for name in ("orders", "lines", "changes", "daily_revenue"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        new_orders = batch.filter(F.col("kind") == "order").select(
-            "order_id",
-            "order_day",
-            F.trunc("order_day", "month").alias("order_month"),
-            F.lit(batch_id).alias("batch_id"),
-        )
-        new_lines = batch.filter(F.col("kind") == "line").select(
-            "order_detail_id",
-            "order_id",
-            "quantity",
-            "unit_price",
-            F.pmod(F.xxhash64("order_id"), F.lit(LINE_BUCKETS)).alias("bucket"),
-            F.lit(batch_id).alias("batch_id"),
-        )
-        _overwrite_partitions(new_orders, order_store, ["order_month", "batch_id"])
-        _overwrite_partitions(new_lines, line_store, ["bucket", "batch_id"])
-        orders = _read_or_empty(spark, order_store, "order_id bigint, order_day date, order_month date")
-        line_months = orders.join(new_lines.select("order_id").distinct(), "order_id", "left_semi")
-        months = _distinct_values(
-            new_orders.select("order_month").unionByName(line_months.select("order_month")),
-            "order_month",
-        )
-        month_orders = orders.filter(F.col("order_month").isin(months))
-        buckets = _distinct_values(
-            month_orders.select(F.pmod(F.xxhash64("order_id"), F.lit(LINE_BUCKETS)).alias("bucket")),
-            "bucket",
-        )
-        lines = _read_or_empty(
-            spark,
-            line_store,
-            "order_detail_id bigint, order_id bigint, quantity int, unit_price decimal(6,2), bucket int",
-        ).filter(F.col("bucket").isin(buckets))
-        revenue = (
-            distinct_lines(lines.select("order_detail_id", "order_id", "quantity", "unit_price"))
-            .join(month_orders, "order_id")
-            .groupBy("order_month", F.col("order_day").alias("report_date"))
-            .agg(money_sum(line_total()).alias("total_revenue"))
+        batch = batch.filter(F.col("order_id").isNotNull()).withColumns(
+            {"id_range": F.floor(F.col("order_id") / ORDERS_PER_RANGE), "batch_id": F.lit(batch_id).cast("bigint")}
+        ).persist()
+        place = ["id_range", "batch_id"]
+        new_orders = batch.filter("kind = 'order'").select("order_id", "order_day", *place)
+        new_lines = batch.filter("kind = 'line'").select("order_id", "order_detail_id", "quantity", "unit_price", *place)
+        _overwrite_partitions(new_orders, order_store, place)
+        _overwrite_partitions(new_lines, line_store, place)
+
+        ranges = _distinct_values(batch, "id_range")
+        own_ids = batch.select("order_id").distinct()
+
+        def own(store: str, schema: StructType) -> DataFrame:
+            """Stored rows of this batch's orders, each with the first batch that brought it."""
+            stored = _read_or_empty(spark, store, schema).filter(F.col("id_range").isin(ranges) & (F.col("batch_id") <= batch_id))
+            row = [c for c in schema.names if c not in place]
+            return stored.join(own_ids, "order_id", "left_semi").groupBy(*row).agg(F.min("batch_id").alias("since"))
+
+        orders = own(order_store, new_orders.schema).withColumnRenamed("since", "order_since")
+        completed = own(line_store, new_lines.schema).join(orders, "order_id").filter(
+            F.greatest("since", "order_since") == batch_id
         )
-        _overwrite_partitions(revenue, result, ["order_month"])
+        added = completed.groupBy(F.col("order_day").alias("report_date")).agg(money_sum(line_total()).alias("added"))
+        month = F.trunc("report_date", "month").alias("order_month")
+        _overwrite_partitions(added.select("*", month, F.lit(batch_id).alias("batch_id")), changes, ["order_month", "batch_id"])
+
+        stored = _read_or_empty(spark, changes, "report_date date, added decimal(18,2), order_month date, batch_id bigint")
+        months = _distinct_values(stored.filter(F.col("batch_id") == batch_id), "order_month")
+        totals = stored.filter(F.col("order_month").isin(months)).groupBy("order_month", "report_date")
+        _overwrite_partitions(totals.agg(money_sum("added").alias("total_revenue")), result, ["order_month"])
         batch.unpersist()
 
     run_until_caught_up(

@@ -7,7 +7,9 @@ must end where the batch job does.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -58,6 +60,26 @@ def test_daily_revenue_stream_lines_before_orders(spark, odd, scratch_dir):
     assert_same_rows(rows_of(got), rows_of(everything))
 
 
+def test_daily_revenue_counts_late_and_repeated_lines_once(spark, scratch_dir, monkeypatch):
+    """Made-up batches: lines before and after their order, copies in a later batch, a far order id."""
+    monkeypatch.setattr(jobs, "ORDERS_PER_RANGE", 10)
+    order = lambda i, day: (i, 1, dt.datetime(2024, 1, day), None)
+    line = lambda i, of, price: (i, of, 1, 1, Decimal(price))
+    batches = [
+        ([order(1, 1)], [line(1, 1, 5), line(2, 2, 7), line(3, None, 1)]),
+        ([order(2, 1), order(3, 2)], [line(1, 1, 5), line(4, 1, 2), line(4, 1, 2)]),
+        ([order(500, 31)], [line(2, 2, 7), line(5, 3, 1), line(6, 500, 9), line(7, 77, 3)]),
+        ([], [line(8, 3, 0), line(6, 500, 9)]),
+    ]
+    want = [{1: 5}, {1: 14}, {1: 14, 2: 1, 31: 9}, {1: 14, 2: 1, 31: 9}]
+    for i, ((orders, lines), days) in enumerate(zip(batches, want)):
+        spark.createDataFrame(orders, SCHEMAS["shop_orders"]).coalesce(1).write.parquet(f"{scratch_dir}/orders/part_{i}")
+        spark.createDataFrame(lines, SCHEMAS["order_details"]).coalesce(1).write.parquet(f"{scratch_dir}/lines/part_{i}")
+        streams = [stream_of(spark, f"{scratch_dir}/{f}", t) for f, t in (("orders", "shop_orders"), ("lines", "order_details"))]
+        found = jobs.stream_daily_revenue(*streams, f"{scratch_dir}/out").collect()
+        assert {r.report_date.day: r.total_revenue for r in found} == days
+
+
 def test_order_lines_wide_stream(spark, odd, scratch_dir):
     lines = read_table(spark, odd, "order_details")
     split_into_files(spark, lines, f"{scratch_dir}/lines_in", 3, "order_detail_id")
