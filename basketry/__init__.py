@@ -14,4 +14,4 @@ Subpackages:
 * ``streaming``  the same jobs kept current from streams of new rows
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions import parse_day
-from basketry.operators import catalog, customers, derived, revenue, sales, textindex
+from basketry.operators import catalog, customers, derived, revenue, sales, substrings, textindex
 from basketry.sources.storage import (
     current_version_path,
     job_dir,
@@ -339,6 +339,16 @@ def run_search_fulltext(
     return textindex.search_fulltext(_t(spark, source_dir, "shop_products"), query, index)
 
 
+def run_search_contains_from_index(
+    spark: SparkSession, source_dir: str, term: str = "camera", output_dir: str | None = None
+) -> DataFrame:
+    """Write the index of three-letter sequences, then find the products that contain ``term`` with it."""
+    out = job_dir(spark, "product_substring_index", source_dir, output_dir)
+    products = _t(spark, source_dir, "shop_products")
+    write_sorted_copy(substrings.build_substring_index(products), out, ["sequence"], ["sequence", "product_id"])
+    return substrings.search_contains_indexed(products, spark.read.parquet(out), term)
+
+
 def run_write_products_stock_lookup(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
