@@ -349,6 +349,31 @@ def run_search_contains_from_index(
     return substrings.search_contains_indexed(products, spark.read.parquet(out), term)
 
 
+def write_key_lookup(df: DataFrame, path: str, key: str, rows_per_file: int = 5_000_000) -> None:
+    """Write ``df`` with a Bloom filter of ``key`` in every row group.
+
+    The rows need no order: a lookup of one key skips every row group whose
+    filter rules the key out, although its range of keys includes it.
+    """
+    writer = df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+    for setting, value in (
+        ("parquet.bloom.filter.enabled", "true"),
+        ("parquet.bloom.filter.expected.ndv", str(rows_per_file)),
+        ("parquet.enable.dictionary", "false"),  # a dictionary would take the filter's place
+    ):
+        writer = writer.option(f"{setting}#{key}", value)
+    writer.option("parquet.bloom.filter.adaptive.enabled", "true").parquet(path)
+
+
+def run_product_by_id_from_lookup(
+    spark: SparkSession, source_dir: str, product_id: int = 211, output_dir: str | None = None
+) -> DataFrame:
+    """Write the products with Bloom filters of their ids, then look one up."""
+    out = job_dir(spark, "products_key_lookup", source_dir, output_dir)
+    write_key_lookup(_t(spark, source_dir, "shop_products"), out, "product_id")
+    return catalog.product_by_id(spark.read.parquet(out), product_id)
+
+
 def run_write_products_stock_lookup(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:

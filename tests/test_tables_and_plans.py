@@ -349,3 +349,13 @@ def test_refreshed_wide_lines_equal_a_rebuild(spark, odd, scratch_dir):
     want = derived_jobs.run_build_order_lines_wide(spark, odd, output_dir=f"{scratch_dir}/b")
     stored = spark.read.parquet(f"{scratch_dir}/a/lines").filter("order_detail_id IS NOT NULL")
     assert_same_rows(rows_of(stored.select(*want.columns)), rows_of(want))
+
+
+def test_key_lookup_skips_files_without_the_key(spark, scratch_dir):
+    rows = spark.range(20_000).selectExpr("id * 2 AS product_id", "CAST(id AS STRING) AS name").repartition(8)
+    derived_jobs.write_key_lookup(rows, scratch_dir, "product_id", rows_per_file=1000)
+    stored = spark.read.parquet(scratch_dir)
+    find = lambda key: stored.filter(F.col("product_id") == key)
+    # Every file's range of ids includes these, so only the filters can rule them out.
+    assert sum(_scan_output_rows(find(key)) for key in (10_001, 20_001, 30_001)) <= 3000
+    assert find(20_000).count() == 1 and 0 < _scan_output_rows(find(20_000)) <= 3000
