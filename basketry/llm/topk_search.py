@@ -218,7 +218,7 @@ def search(index: DataFrame, queries: DataFrame, n_docs: int, n_words: int, k: i
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asked = (
         queries.groupBy("query")
-        .agg(F.collect_list(F.struct("word", "idf")).alias("terms"))
+        .agg(F.collect_set(F.struct("word", "idf")).alias("terms"))
         .select(F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int").alias("block"), every(LANES).alias("lane"), "query", "terms")
     )
     lane = F.pmod(F.xxhash64("shard"), F.lit(LANES)).cast("int")
@@ -270,7 +270,12 @@ def search(index: DataFrame, queries: DataFrame, n_docs: int, n_words: int, k: i
 
 
 def similar_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
-    """For each text in ``queries``, the ``k`` documents with the highest BM25 score over all its words."""
+    """For each text in ``queries``, the ``k`` documents with the highest BM25 score over all its words.
+
+    Null and empty texts have no words: they find nothing and are not found.
+    Texts under one id are one query, so a repeated row changes nothing.  Ties
+    go to the smaller document id.
+    """
     index = build_index(docs).checkpoint()
     n_docs, n_words = index.agg(F.coalesce(F.sum("n_docs"), F.lit(0)), F.coalesce(F.sum("n_words"), F.lit(0))).first()
     terms = telling_words(queries, document_frequencies(index), n_docs).checkpoint()

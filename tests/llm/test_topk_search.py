@@ -39,6 +39,7 @@ def test_search_equals_plain_bm25(spark, monkeypatch):
     texts[3:6] = [None, "", "w1 " * 5000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     queries = docs.filter("doc_id % 20 = 0")
+    queries = queries.union(queries.filter("doc_id < 100"))  # some come twice
     index = topk_search.build_index(docs).checkpoint()
     assert index.count() > 3
     words = [Counter(words_of(t)) for t in texts]
