@@ -28,6 +28,8 @@ ASSIGNED = f"({NAMES})\\w*\\W*[=:]\\s*$"
 #: Formats that leave no doubt: cloud and code-host keys; then addresses of mail and the web.
 SECRET_FORMAT = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{20,})$"
 HARMLESS_FORMAT = r"^([\w.+-]+@[\w-]+(\.[\w-]+)+|https?://\S+|www\.\S+)$"
+#: Hashes (MD5, SHA-1, SHA-256) and UUIDs: harmless, unless a credential's name stands before them.
+DIGEST_FORMAT = r"^([0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})$"
 #: The values within a word, each with its name if it has one: name=value, "name":"value", quoted strings, and what signs separate.
 NAME = r"""(?:["'`]?[\w.-]+["'`]?[=:](?!//))?"""
 PIECE = rf"""({NAME}(?:"[^"]+"?|'[^']+'?|`[^`]+`?|[^"'`,;&?(){{}}\[\]<>|]+))"""
@@ -89,9 +91,14 @@ def with_features(found: DataFrame, docs: DataFrame, min_count: int = 20, text_c
 
 
 def label_by_format(found: DataFrame) -> DataFrame:
-    """The findings whose format decides: ``label`` 1 for keys and values assigned to a credential's name, 0 for addresses."""
+    """The findings whose format and name decide.
+
+    ``label`` is 1 for keys and for values assigned to a credential's name, 0
+    for addresses and for hashes and UUIDs that no such name announces.
+    """
     named = F.col("before").rlike(f"({NAMES})\\W*[=:]\\s*$") & F.col("value").rlike(f"^[0-9a-fA-F]{{{MIN_LENGTH},}}$")
     label = F.when(F.col("value").rlike(SECRET_FORMAT) | named, 1.0).when(F.col("value").rlike(HARMLESS_FORMAT), 0.0)
+    label = label.when(F.col("value").rlike(DIGEST_FORMAT) & (F.col("named") == 0), 0.0)
     return found.withColumn("label", label).filter("label is not null")
 
 

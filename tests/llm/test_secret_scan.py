@@ -43,6 +43,21 @@ def test_finds_secrets_only(spark):
     assert len(got - secrets) <= 0.02 * len(secrets)
 
 
+def test_hashes_and_uuids_are_no_secrets(spark):
+    """Made-up commit hashes, checksums and UUIDs in plain sentences, beside the credentials."""
+    rows, secrets = made_up_rows()
+    draw = random.Random(5)
+    some = lambda n: "".join(draw.choice("0123456789abcdef") for _ in range(n))
+    for i in range(300):
+        value = [some(40), "-".join(map(some, (8, 4, 4, 4, 12))), some(64)][i % 3]
+        words = ["the", "build", "of", "commit", value, "was", "green"]
+        rows.append((1000 + i, " ".join(words), "src/main", 1.0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, label double").repartition(3)
+    got = {(r.doc_id, r.value) for r in secret_scan.scan(docs).collect()}
+    assert len(got & secrets) >= 0.98 * len(secrets)
+    assert len({i for i, _ in got if i >= 1000}) <= 6
+
+
 def test_odd_rows(spark):
     key = "AKIA" + "0123456789ABCDEF"
     rows = [(1, None, None), (2, "", "x"), (3, key, None), (3, key, None), (None, f"a {key}\n\t b " + "word " * 100_000, "x"), (5, " ", "x")]
