@@ -129,7 +129,9 @@ def scan(
     score.  Null and empty texts have no findings; repeated rows report theirs
     each time; other columns are not read.
     """
-    found = with_features(candidates(docs, id_col, text_col, path_col), docs, text_col=text_col).checkpoint()
+    # Saved, as the features read the candidates three times.
+    found = candidates(docs, id_col, text_col, path_col).checkpoint()
+    found = with_features(found, docs, text_col=text_col).checkpoint()
     model = learn(label_by_format(found) if labelled is None else labelled)
     if model is None:
         scored = found.withColumn("score", F.lit(None).cast("double"))
