@@ -65,6 +65,18 @@ def _left_out(bits, half: int, bit: int):
     return own.bitwiseOR(F.lit((half * 32 + bit) << 32))
 
 
+def shared_entries(distinct: DataFrame) -> DataFrame:
+    """``entry``, ``bits`` and ``n`` for index entries that ``n`` > 1 of the distinct ``bits`` have."""
+    # Each value becomes 64 entries, so the few small partitions are spread first.
+    parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = distinct.repartition(parts, "bits").select(
+        "bits", F.explode(F.array(*[_left_out(F.col("bits"), half, bit) for half in (0, 1) for bit in range(32)])).alias("entry")
+    )
+    sizes = entries.groupBy("entry").agg(F.count("*").alias("n")).filter("n > 1")
+    # Size estimates do not count what explode adds: without the hint, the whole index could be broadcast.
+    return entries.join(sizes.hint("merge"), "entry")
+
+
 def fingerprint_links(distinct: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) that connect all ``bits`` at most two bits apart.
 
@@ -72,13 +84,7 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
     connected through a third that is linked to both.
     """
     bits = F.col("bits")
-    # Each value becomes 64 entries, so the few small partitions are spread first.
-    parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entries = distinct.repartition(parts, "bits").select(
-        bits, F.explode(F.array(*[_left_out(bits, half, bit) for half in (0, 1) for bit in range(32)])).alias("entry")
-    )
-    sizes = entries.groupBy("entry").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = entries.join(sizes, "entry").checkpoint()
+    shared = shared_entries(distinct).checkpoint()
     few = shared.filter(F.col("n") <= CROWDED).select("entry", "bits")
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2
     pairs = (

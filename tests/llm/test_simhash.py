@@ -56,6 +56,13 @@ def test_links_equal_all_pairs(spark):
     assert got == want
 
 
+def test_index_is_never_broadcast(spark):
+    # 64 entries per value: the index is far larger than the values that size estimates go by.
+    rows = spark.createDataFrame([(v,) for v in range(100)], "bits long").repartition(4).checkpoint()
+    plan = simhash.shared_entries(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_documents(spark):
     long = " ".join(f"word{i}" for i in range(3000))
     texts = [None, "", "Hello big world", "hello  BIG world", long, long + " more", long, "other words entirely", "short", "short"]
