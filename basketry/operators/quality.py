@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions import fold
+from basketry.operators.tasks import dealt_out
 from basketry.sources.tables import ROW_ID
 
 # Valid email shape of the shop schema, as an SQL LIKE pattern.
@@ -191,7 +192,8 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     for table, df in tables.items():
         key = ROW_ID[table]
         parts.append(
-            df.groupBy(F.col(key).alias("row_id"))
+            dealt_out(df.select(F.col(key).alias("row_id")), "row_id")
+            .groupBy("row_id")
             .count()
             .filter(F.col("count") > 1)
             .select(F.lit(table).alias("table_name"), "row_id", F.lit(f"unique:{key}").alias("rule"))

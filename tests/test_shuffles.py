@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from basketry.operators import customers, sales
+from basketry.operators import customers, derived, quality, sales, tasks
 from basketry.plans import buckets, reports
+from basketry.sources.tables import read_table
 from conftest import assert_same_rows, rows_of, sql_rows
 
 
@@ -55,3 +56,28 @@ def test_stored_buckets_need_no_shuffle_of_lines(spark, odd, scratch_dir, report
     assert_same_rows(rows_of(found), sql_rows(odd, STORED[report]))
     again = report(spark, odd, output_dir=scratch_dir)  # replaces the buckets
     assert_same_rows(rows_of(again), sql_rows(odd, STORED[report]))
+
+
+def summary(spark, source_dir):
+    orders = read_table(spark, source_dir, "shop_orders")
+    return derived.summary_rows(orders, orders.select(derived.order_month().alias("month")).distinct())
+
+
+def repeated_line_ids(spark, source_dir):
+    return quality.check_unique({"order_details": read_table(spark, source_dir, "order_details")})
+
+
+LARGE = {
+    repeated_line_ids: "order_details",
+}
+
+
+@pytest.mark.parametrize("report", LARGE, ids=lambda r: r.__name__)
+def test_tasks_grow_in_number_not_in_size(spark, odd, monkeypatch, report):
+    want = rows_of(report(spark, odd))
+    n = read_table(spark, odd, LARGE[report]).count()
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", n // 40)
+    found = report(spark, odd)
+    parts = -(-n // (n // 40))
+    assert [line for line in shuffles(found, f", {parts})") if "REPARTITION_BY_NUM" in line]
+    assert_same_rows(rows_of(found), want)
