@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions import line_total, money_sum, parse_month
 from basketry.operators.revenue import lines_by_order
+from basketry.operators.tasks import dealt_out
 
 
 def order_lines_wide(
@@ -107,13 +108,20 @@ def summary_rows(orders: DataFrame, months: DataFrame) -> DataFrame:
     """Stored form of the summary for ``months``: live rows plus empty-month markers.
 
     ``orders`` is read only for the months given (a semi join on the month,
-    which prunes a month-partitioned source).
+    which prunes a month-partitioned source).  Guests are summed apart: they
+    are one group a month, however many orders they place.
     """
     in_months = orders.withColumn("month", order_month()).join(months, "month", "left_semi")
-    live = in_months.groupBy("month", "customer_id").agg(
-        money_sum("total_amount").alias("total_spent"), F.count("*").alias("order_count")
+    known = in_months.filter(F.col("customer_id").isNotNull())
+    guests = in_months.filter(F.col("customer_id").isNull())
+    sums = [money_sum("total_amount").alias("total_spent"), F.count("*").alias("order_count")]
+    live = (
+        dealt_out(known, "month", "customer_id", counted=orders)
+        .groupBy("month", "customer_id")
+        .agg(*sums)
+        .unionByName(guests.groupBy("month", "customer_id").agg(*sums))
     )
-    empty = months.join(live.select("month"), "month", "left_anti").select(
+    empty = months.join(in_months.select("month").distinct(), "month", "left_anti").select(
         "month",
         F.lit(None).cast("bigint").alias("customer_id"),
         F.lit(None).cast("decimal(18,2)").alias("total_spent"),

@@ -68,6 +68,7 @@ def repeated_line_ids(spark, source_dir):
 
 
 LARGE = {
+    summary: "shop_orders",
     repeated_line_ids: "order_details",
 }
 
