@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions import MONEY, line_total, money_sum, parse_day
 from basketry.functions.dates import orders_between, orders_on
+from basketry.operators.tasks import dealt_out
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -29,7 +30,8 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def lines_by_order(lines: DataFrame) -> DataFrame:
     """Distinct lines that name an order, dealt out by order for what follows."""
-    return distinct_lines(lines.filter(F.col("order_id").isNotNull()).repartition("order_id"))
+    named = lines.filter(F.col("order_id").isNotNull())
+    return distinct_lines(dealt_out(named, "order_id", counted=lines))
 
 
 def _line_revenue_by_day(orders: DataFrame, lines: DataFrame) -> DataFrame:

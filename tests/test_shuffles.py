@@ -70,6 +70,7 @@ def repeated_line_ids(spark, source_dir):
 LARGE = {
     summary: "shop_orders",
     repeated_line_ids: "order_details",
+    reports.run_daily_revenue_reconciliation: "order_details",
 }
 
 
