@@ -21,6 +21,7 @@ from basketry.operators import (
     sales,
     textindex,
 )
+from basketry.operators.tasks import dealt_out
 from basketry.sources.tables import read_table
 
 DEFAULT_DAY = "2024-03-15"
@@ -127,7 +128,7 @@ def run_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_product_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.product_order_value(
         _t(spark, source_dir, "shop_orders"),
-        _t(spark, source_dir, "order_details"),
+        dealt_out(_t(spark, source_dir, "order_details"), "order_id"),
         _t(spark, source_dir, "shop_products"),
     )
 
