@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from basketry.functions import line_total, money_sum, parse_day
 from basketry.functions.dates import orders_between, orders_in
-from basketry.operators.revenue import distinct_lines
+from basketry.operators.revenue import distinct_lines, lines_by_order
+from basketry.operators.tasks import dealt_out
 from basketry.sources.storage import ensure_checkpoint_dir
 
 
@@ -81,9 +82,9 @@ def monthly_top_products_all_months(
 def monthly_units(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Units sold per calendar month and product id (copies once)."""
     months = orders.select("order_id", F.trunc(F.to_date("order_date"), "month").alias("month"))
-    counted = lines.select("order_detail_id", "order_id", "product_id", "quantity").join(months, "order_id")
     return (
-        distinct_lines(counted)
+        lines_by_order(lines.select("order_detail_id", "order_id", "product_id", "quantity"))
+        .join(months, "order_id")
         .groupBy("month", "product_id")
         .agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
     )
@@ -195,8 +196,7 @@ def bought_together_products(
     """
     ensure_checkpoint_dir(lines.sparkSession)
     baskets = (
-        lines.filter(F.col("order_id").isNotNull())
-        .select("order_id", "product_id")
+        dealt_out(lines.filter(F.col("order_id").isNotNull()).select("order_id", "product_id"), "order_id", counted=lines)
         .distinct()
         .checkpoint()
     )

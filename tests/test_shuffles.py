@@ -71,6 +71,7 @@ LARGE = {
     summary: "shop_orders",
     repeated_line_ids: "order_details",
     reports.run_daily_revenue_reconciliation: "order_details",
+    reports.run_monthly_top_products_all_months: "order_details",
     reports.run_product_order_value: "order_details",
 }
 
