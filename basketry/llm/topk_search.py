@@ -4,11 +4,11 @@ Every task indexes the documents it reads as one shard.  Document frequencies
 and the mean length are summed over all shards, so a document scores the same
 wherever it lies and the best of all shards are the best overall.
 
-Within a shard, block-max WAND finds the best documents without scoring all:
-each word's postings are in blocks with their highest score, and blocks whose
-highest scores together cannot reach the k-th best document so far are
-skipped.  Whole blocks are weighed at once rather than one document after the
-other, which suits array operations.
+Within a shard, block-max pruning finds the best documents without scoring all
+exactly.  One matrix product weighs the words that many documents have for a
+batch of queries, and the few postings of rarer words are added.  This comes so
+close to the scores that blocks of documents whose highest value cannot reach
+the k-th best so far are ruled out.  What is left is scored exactly.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ BLOCK = 64  # postings that share an upper bound
 SHARD_CHARS = 32_000_000
 TEXTS_AT_ONCE = 200  # texts cut into words at a time
 QUERY_BLOCK = 20_000  # queries that a task holds at a time
-LANES = 8  # tasks that share the shards for one block of queries
+LANES = 16  # tasks that share the shards for one block of queries
+FREQUENT = 32  # words that one document in so many has are weighed by a matrix product
+CELLS = 4_000_000  # documents times queries weighed at a time
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -148,6 +150,28 @@ def best_in_shard(lists: list[tuple], k: int, n_docs: int, floor: float = 0.0) -
     return list(zip(found.tolist(), totals[found].tolist()))
 
 
+def positions(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of the runs that begin at ``starts``, one run after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def within_reach(near: np.ndarray, k: int, floor: float, n_words: int) -> np.ndarray:
+    """Documents that can be among the ``k`` best and reach ``floor``, by their scores in single precision.
+
+    ``near`` holds whole blocks.  Adding up ``n_words`` values of zero or more
+    errs by a known share at most, and every document within it is kept.
+    """
+    share = max(0.0, 1 - 3 * (n_words + 8) * 2.0**-23)
+    blocks = near.reshape(-1, BLOCK)
+    tops = blocks.max(axis=1)
+    reached = np.partition(tops, -k)[-k] if len(tops) > k else 0.0  # k blocks have a document as good
+    chosen = np.flatnonzero((tops > 0) & (tops >= max(reached, floor) * share - 1e-8))
+    scores = blocks[chosen].ravel()
+    reached = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+    kept = np.flatnonzero((scores > 0) & (scores >= max(reached, floor) * share - 1e-8))
+    return chosen[kept // BLOCK] * BLOCK + kept % BLOCK
+
+
 class Shard:
     """One shard of the index, opened for searching."""
 
@@ -155,51 +179,69 @@ class Shard:
         self.words, _ = unpack(words)
         self.ids, lengths, sizes, docs, counts = unpack(postings)
         self.order = np.argsort(self.ids.to_numpy(zero_copy_only=False), kind="stable")  # ties by id
-        rank = np.empty(len(self.order), np.int64)
-        rank[self.order] = np.arange(len(self.order))
+        n_docs = len(self.order)
+        rank = np.empty(n_docs, np.uint16 if n_docs < 1 << 16 else np.uint32)
+        rank[self.order] = np.arange(n_docs)
         norm = K1 * (1 - B + B * lengths / max(mean, 1e-9))
         self.sizes = sizes.astype(np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.docs, self.scores = rank[docs], counts * (K1 + 1) / (counts + norm[docs])
-        self.known: dict[int, tuple] = {}
-
-    def postings_of(self, word: int, idf: float) -> tuple:
-        """Documents with ``word``, what it adds to the score of each, and the blocks' bounds."""
-        if word not in self.known:
+        # The same postings by document, for exact scores.
+        by_doc = np.argsort(self.docs, kind="stable")
+        self.doc_words = np.repeat(np.arange(len(sizes), dtype=np.uint32), self.sizes)[by_doc]
+        self.doc_scores = self.scores[by_doc]
+        self.doc_sizes = np.bincount(self.docs, minlength=n_docs)
+        self.doc_starts = np.cumsum(self.doc_sizes) - self.doc_sizes
+        # Scores of frequent words, a row per word, filled up to whole blocks of documents.
+        width = -(-n_docs // BLOCK) * BLOCK
+        frequent = np.argsort(-self.sizes, kind="stable")[: 8 * CELLS // width]
+        frequent = frequent[self.sizes[frequent] * FREQUENT >= width]
+        self.row = np.full(len(sizes), -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.table = np.zeros((len(frequent), width), np.float32)
+        for row, word in enumerate(frequent.tolist()):
             own = slice(self.starts[word], self.starts[word] + self.sizes[word])
-            self.known[word] = with_bounds(self.docs[own], idf * self.scores[own], len(self.ids))
-        return self.known[word]
-
-    def postings_of_all(self, words: np.ndarray, idf: np.ndarray) -> tuple:
-        """The same for several words as if they were one."""
-        sizes = self.sizes[words]
-        at = np.arange(sizes.sum()) + np.repeat(self.starts[words] - np.cumsum(sizes) + sizes, sizes)
-        totals = np.bincount(self.docs[at], self.scores[at] * np.repeat(idf, sizes), len(self.ids))
-        docs = np.flatnonzero(totals)
-        return with_bounds(docs, totals[docs], len(self.ids))
+            self.table[row, self.docs[own]] = self.scores[own]
+        self.idf = np.zeros(len(sizes))
+
+    def add_rare(self, near: np.ndarray, words: np.ndarray, idf: np.ndarray) -> None:
+        """Add what ``words`` give to each document to ``near``."""
+        at = positions(self.starts[words], self.sizes[words])
+        near += np.bincount(self.docs[at], self.scores[at] * np.repeat(idf, self.sizes[words]), len(near))
+
+    def exact(self, docs: np.ndarray, words: np.ndarray, idf: np.ndarray) -> np.ndarray:
+        """The scores of ``docs`` for a query of ``words``."""
+        self.idf[words] = idf
+        at = positions(self.doc_starts[docs], self.doc_sizes[docs])
+        owner = np.repeat(np.arange(len(docs)), self.doc_sizes[docs])
+        totals = np.bincount(owner, self.idf[self.doc_words[at]] * self.doc_scores[at], len(docs))
+        self.idf[words] = 0
+        return totals
 
     def improve(self, terms: pa.Array, best: list[list], k: int) -> None:
-        """Merge this shard's hits into ``best``, which has the ``k`` best (score, id) so far per query of ``terms``.
-
-        Words that most blocks have keep lists of their own; a query's rarer words are added up first.
-        """
+        """Merge this shard's hits into ``best``, which has the ``k`` best (score, id) so far per query of ``terms``."""
         flat = terms.flatten()
         place = pc.fill_null(pc.index_in(flat.field("word"), value_set=self.words), -1).to_numpy()
         idf = flat.field("idf").to_numpy()
-        common = self.sizes * BLOCK >= len(self.ids)
-        at = 0
-        for query, n in enumerate(pc.list_value_length(terms).to_pylist()):
-            own = place[at : at + n] >= 0
-            words, weights = place[at : at + n][own], idf[at : at + n][own]
-            at += n
-            often = common[words]
-            lists = [self.postings_of(*x) for x in zip(words[often].tolist(), weights[often].tolist())]
-            if not often.all():
-                lists.append(self.postings_of_all(words[~often], weights[~often]))
-            if lists:
+        ends = np.cumsum(pc.list_value_length(terms).to_numpy())
+        step = max(1, CELLS // max(self.table.shape))
+        for first in range(0, len(terms), step):
+            asked = []
+            weights = np.zeros((min(step, len(terms) - first), len(self.table)), np.float32)
+            for query in range(first, first + len(weights)):
+                own = slice(ends[query - 1] if query else 0, ends[query])
+                known = place[own] >= 0
+                words, values = place[own][known], idf[own][known]
+                rows = self.row[words]
+                weights[query - first, rows[rows >= 0]] = values[rows >= 0]
+                asked.append((words, values, rows < 0))
+            for query, (near, (words, values, rare)) in enumerate(zip(weights @ self.table, asked), first):
+                self.add_rare(near, words[rare], values[rare])
                 floor = best[query][-1][0] if len(best[query]) == k else 0.0
-                hits = [(score, self.ids[int(self.order[doc])].as_py()) for doc, score in best_in_shard(lists, k, len(self.ids), floor)]
-                if hits:
+                docs = within_reach(near, k, floor, len(words))
+                if len(docs):
+                    found = best_in_shard([with_bounds(np.arange(len(docs)), self.exact(docs, words, values), len(docs))], k, len(docs), floor)
+                    hits = [(score, self.ids[int(self.order[docs[i]])].as_py()) for i, score in found]
                     best[query] = sorted(best[query] + hits, key=lambda hit: (-hit[0], hit[1] is None, hit[1]))[:k]
 
 
@@ -221,10 +263,11 @@ def search(index: DataFrame, queries: DataFrame, n_docs: int, n_words: int, k: i
         .agg(F.collect_set(F.struct("word", "idf")).alias("terms"))
         .select(F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int").alias("block"), every(LANES).alias("lane"), "query", "terms")
     )
-    lane = F.pmod(F.xxhash64("shard"), F.lit(LANES)).cast("int")
+    # Shards are numbered by the task that made them and within it: neighbours go to different lanes.
+    lane = F.pmod(F.shiftright("shard", 32) + F.col("shard").bitwiseAND(0xFFFFFFFF), F.lit(LANES)).cast("int")
     shards = index.select(every(blocks).alias("block"), lane.alias("lane"), "shard", "words", "postings")
     # A block's queries come before its shards: their shard is null.
-    together = asked.unionByName(shards, allowMissingColumns=True).repartition(blocks * LANES, "block", "lane")
+    together = asked.unionByName(shards, allowMissingColumns=True).repartitionById(blocks * LANES, F.col("block") * LANES + F.col("lane"))
     together = together.sortWithinPartitions("block", "lane", F.asc_nulls_first("shard"))
 
     def find(batches):

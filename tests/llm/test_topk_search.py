@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from basketry.llm import topk_search
 from basketry.llm.decontaminate import words_of
@@ -30,6 +31,33 @@ def test_wand_equals_full_scoring():
         assert [(d, round(s, 9)) for d, s in got] == [(d, round(s, 9)) for d, s in want]
 
 
+def test_long_queries_score_few_documents_exactly(monkeypatch):
+    draw = np.random.default_rng(3)
+    n_docs, n_words = 3000, 400
+    held = draw.random((n_words, n_docs)) < (0.9 / np.arange(1, n_words + 1) ** 0.6)[:, None]
+    words, docs = np.nonzero(held)
+    counts = draw.integers(1, 9, len(docs)).astype(np.uint32)
+    names = pa.array([b"w%d" % i for i in range(n_words)], pa.binary())
+    sizes, lengths = held.sum(axis=1).astype(np.uint32), np.bincount(docs, counts, n_docs).astype(np.uint32)
+    postings = topk_search.pack([pa.array(range(n_docs)), lengths, sizes, docs.astype(np.uint32), counts])
+    shard = topk_search.Shard(topk_search.pack([names, sizes]), postings, float(lengths.mean()))
+    scored = []
+    exact = shard.exact
+    monkeypatch.setattr(shard, "exact", lambda docs, *query: scored.append(len(docs)) or exact(docs, *query))
+    idf = draw.random(n_words) + 0.1
+    asked = [draw.choice(n_words, 180, replace=False).tolist() for _ in range(30)]
+    best = [[] for _ in asked]
+    shard.improve(pa.array([[{"word": b"w%d" % i, "idf": idf[i]} for i in query] for query in asked], pa.list_(pa.struct({"word": pa.binary(), "idf": pa.float64()}))), best, 10)
+    scores = np.zeros(held.shape)
+    scores[words, docs] = counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths[docs] / lengths.mean()))
+    for query, hits in zip(asked, best):
+        totals = np.round(idf[query] @ scores[query], 9)
+        want = np.lexsort((np.arange(n_docs), -totals))[:10]
+        assert [doc for _, doc in hits] == want.tolist()
+        np.testing.assert_allclose([score for score, _ in hits], totals[want], atol=2e-9)
+    assert len(scored) == 30 and max(scored) < 20
+
+
 def test_search_equals_plain_bm25(spark, monkeypatch):
     monkeypatch.setattr(topk_search, "SHARD_CHARS", 3000)
     monkeypatch.setattr(topk_search, "TEXTS_AT_ONCE", 20)
