@@ -13,6 +13,8 @@ spells out whole examples for a trainer that wants them so.
 from __future__ import annotations
 
 import hashlib
+import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -26,15 +28,11 @@ def escape(text: Column) -> Column:
     """``text`` without ``<|``, the start of every control string: a backslash goes in between.
 
     Where backslashes stand there already, one more is added, so that
-    ``unescape`` gives back any text.
+    ``unescaped`` gives back any text.
     """
     return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
 
 
-def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
-
-
 def prefix_targets(turns: DataFrame) -> DataFrame:
     """``turns`` (``conv_id``, ``turn``, ``role``, ``text``) as pieces of formatted text.
 
@@ -69,50 +67,66 @@ def prefix_targets(turns: DataFrame) -> DataFrame:
     )
 
 
+def _texts_so_far(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ``text``, the conversation up to and including the piece, where a reply or the conversation ends."""
+    order = Window.partitionBy("conv_id").orderBy("position")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    texts = pieces.withColumns(
+        {"last": F.lead("position").over(order).isNull(), "text": F.array_join(F.collect_list("piece").over(so_far), "")}
+    )
+    return texts.filter("example IS NOT NULL OR last").drop("piece")
+
+
 def example_texts(pieces: DataFrame) -> DataFrame:
     """One row per example with its whole ``text``: all pieces up to the reply."""
-    so_far = Window.partitionBy("conv_id").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    texts = pieces.withColumn("text", F.array_join(F.collect_list("piece").over(so_far), ""))
-    return texts.filter("example is not null").select("conv_id", "example", "text", "loss_begin", "loss_end")
+    return _texts_so_far(pieces).filter("example is not null").select("conv_id", "example", "text", "loss_begin", "loss_end")
+
+
+def unescaped(text: str) -> str:
+    return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
-def read_turns(pieces: DataFrame) -> DataFrame:
-    """``pieces`` plus the ``role``, ``text`` and trained text (``loss``) that they hold."""
-    body = F.substr("piece", F.lit(len(TURN_START) + 1), F.length("piece") - len(TURN_START + TURN_END) - 1)
-    end = F.position(F.lit("\n"), body)
-    name = F.replace(F.replace(F.substr(body, F.lit(1), end - 1), F.lit("&br;"), F.lit("\n")), F.lit("&amp;"), F.lit("&"))
-    loss = F.substr("piece", (F.col("loss_begin") - F.col("begin") + 1).cast("int"), (F.col("loss_end") - F.col("loss_begin")).cast("int"))
-    return pieces.withColumns({"role": unescape(name), "text": unescape(F.substr(body, end + 1)), "loss": unescape(loss)})
+def read_turns(text: str) -> Iterator[tuple[str, str]]:
+    """Role and text of every turn of a formatted text."""
+    begin = 0
+    while begin < len(text):
+        end = text.index(TURN_END, begin)
+        name, _, body = text[begin + len(TURN_START) : end].partition("\n")
+        yield unescaped(name.replace("&br;", "\n").replace("&amp;", "&")), unescaped(body)
+        begin = end + len(TURN_END) + 1
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Per conversation, sizes and digests of its turns and trained text, read back from the formatted pieces.
+    """Per conversation, sizes and digests of its turns and trained text, read back from its examples.
 
-    Turns stream through their task in order, so a conversation of any length
-    needs no more memory than one turn.
+    The trained text comes from every example's own range.  The turns come
+    from the longest text: the last example, or the whole conversation if
+    turns without a reply follow.  Examples stream through their task in
+    order, a few at a time.
     """
-    read = read_turns(prefix_targets(turns)).select("conv_id", "position", F.length("piece").alias("chars"), "role", "text", "loss")
+    read = _texts_so_far(prefix_targets(turns)).select("conv_id", "last", "text", "loss_begin", "loss_end")
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
     long, string = T.LongType(), T.StringType()
     kinds = [turns.schema["conv_id"].dataType, long, string, long, string, long]
 
     def digest(batches):
-        current = None
+        loss_chars, loss_hash = 0, hashlib.sha256()
         for batch in batches:
             done = []
-            for conv, position, chars, role, text, loss in zip(*(c.to_pylist() for c in batch.columns)):
-                if position == 0:
-                    if current:
-                        done.append(current)
-                    current = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                current[1] += 1
-                current[2].update(f"{role}\n{text}\n".encode())
-                current[3] += len(loss or "")
-                current[4].update((loss or "").encode())
-                current[5] += chars
+            for conv, last, text, begin, end in zip(*batch.columns):
+                text = text.as_py()
+                if begin.is_valid:
+                    loss = unescaped(text[begin.as_py() : end.as_py()])
+                    loss_chars += len(loss)
+                    loss_hash.update(loss.encode())
+                if last.as_py():
+                    n, turns_hash = 0, hashlib.sha256()
+                    for role, said in read_turns(text):
+                        n += 1
+                        turns_hash.update(f"{role}\n{said}\n".encode())
+                    done.append([conv.as_py(), n, turns_hash, loss_chars, loss_hash, len(text)])
+                    loss_chars, loss_hash = 0, hashlib.sha256()
             yield rows(done, batch.schema.field(0).type)
-        if current:
-            yield rows([current], batch.schema.field(0).type)
 
     def rows(found, id_type):
         values = [[x.hexdigest() if hasattr(x, "hexdigest") else x for x in row] for row in found]
@@ -121,4 +135,4 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
     schema = T.StructType([T.StructField(n, k) for n, k in zip(names, kinds)])
-    return read.repartition("conv_id").sortWithinPartitions("conv_id", "position").mapInArrow(digest, schema)
+    return read.mapInArrow(digest, schema)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from basketry.llm import chat_format
 
 ROWS = [
@@ -53,3 +55,15 @@ def test_examples_hold_context_and_reply(spark):
     assert last.text.count("<|im_start|>") == 5 and last.text.count("<|im_end|>") == 5
     assert last.text[last.loss_begin : last.loss_end] == "Bye &amp; 漢😀"
     assert last.text.startswith(got[1, 0].text) and last.text.endswith("漢😀<|im_end|>\n")
+
+
+def test_digests_read_whole_examples(spark, monkeypatch):
+    # Without the examples' texts there is nothing to read back.
+    whole = chat_format._texts_so_far
+
+    def shouted(pieces):
+        return whole(pieces).withColumn("text", F.replace("text", F.lit("first"), F.lit("FIRST")))
+
+    monkeypatch.setattr(chat_format, "_texts_so_far", shouted)
+    got = chat_format.conversation_digests(table(spark, [r for r in ROWS if r[0] == 3])).first()
+    assert got.loss_sha256 == hashlib.sha256(b"FIRSTFIRST").hexdigest()
