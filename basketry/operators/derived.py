@@ -26,11 +26,15 @@ def order_lines_wide(
     customers: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame
 ) -> DataFrame:
     """One wide row per order line whose order, customer and product all exist."""
-    return (
+    with_orders = (
         lines_by_order(
             lines.select("order_detail_id", "order_id", "product_id", "quantity", "unit_price")
         )
         .join(orders.select("order_id", "customer_id", "order_date"), "order_id")
+        .filter(F.col("customer_id").isNotNull())
+    )
+    return (
+        dealt_out(with_orders, "customer_id", counted=lines)
         .join(customers.select("customer_id", "first_name", "last_name"), "customer_id")
         .join(products.select("product_id", F.col("name").alias("product_name")), "product_id")
         .select(
