@@ -115,7 +115,8 @@ def summary_rows(orders: DataFrame, months: DataFrame) -> DataFrame:
     which prunes a month-partitioned source).  Guests are summed apart: they
     are one group a month, however many orders they place.
     """
-    in_months = orders.withColumn("month", order_month()).join(months, "month", "left_semi")
+    # At most one row for each calendar month.
+    in_months = orders.withColumn("month", order_month()).join(F.broadcast(months), "month", "left_semi")
     known = in_months.filter(F.col("customer_id").isNotNull())
     guests = in_months.filter(F.col("customer_id").isNull())
     sums = [money_sum("total_amount").alias("total_spent"), F.count("*").alias("order_count")]
