@@ -68,6 +68,9 @@ FOREIGN_KEYS = [
     ("order_details", "product_id", "shop_products", "product_id"),
 ]
 
+# References that a large part of the rows may share: Spark splits such a group itself.
+SHARED_REFERENCES = {"category_id", "product_id"}
+
 # Tables whose email must be unique, ignoring case and accents.
 UNIQUE_EMAIL = ["shop_customers", "userinfo"]
 
@@ -224,6 +227,8 @@ def missing_references(
             F.col(ROW_ID[child]).alias("row_id"), F.col(col).alias("ref")
         )
         keys = parent.select(F.col(parent_col).alias("ref"))
+        if col not in SHARED_REFERENCES:
+            refs = dealt_out(refs, "ref", counted=df)
         parts.append(
             refs.join(keys, "ref", "left_anti").select(
                 F.lit(child).alias("table_name"), "row_id", F.lit(f"fk:{col}").alias("rule")
