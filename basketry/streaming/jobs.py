@@ -26,6 +26,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from basketry.functions import line_total, money_sum
 from basketry.operators import derived, quality, updates
+from basketry.operators.tasks import dealt_out
 from basketry.sources.storage import list_children, path_exists, write_new_version
 from basketry.sources.tables import ORDER_DETAILS, SHOP_ORDERS
 
@@ -188,7 +189,7 @@ def stream_daily_revenue(orders_stream: DataFrame, lines_stream: DataFrame, out:
             """Stored rows of this batch's orders, each with the first batch that brought it."""
             stored = _read_or_empty(spark, store, schema).filter(F.col("id_range").isin(ranges) & (F.col("batch_id") <= batch_id))
             row = [c for c in schema.names if c not in place]
-            return stored.join(own_ids, "order_id", "left_semi").groupBy(*row).agg(F.min("batch_id").alias("since"))
+            return dealt_out(stored, "order_id").join(own_ids, "order_id", "left_semi").groupBy(*row).agg(F.min("batch_id").alias("since"))
 
         orders = own(order_store, new_orders.schema).withColumnRenamed("since", "order_since")
         completed = own(line_store, new_lines.schema).join(orders, "order_id").filter(

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from basketry.operators import customers, derived, quality, sales, tasks
-from basketry.plans import buckets, reports
+from basketry.operators import customers, derived, quality, revenue, sales, tasks
+from basketry.plans import buckets, reports, streams
 from basketry.sources.tables import read_table
+from basketry.streaming import jobs
 from conftest import assert_same_rows, rows_of, sql_rows
 
 
@@ -67,9 +68,14 @@ def repeated_line_ids(spark, source_dir):
     return quality.check_unique({"order_details": read_table(spark, source_dir, "order_details")})
 
 
+def lines_without_order(spark, source_dir):
+    return quality.check_foreign_keys({t: read_table(spark, source_dir, t) for t in ("order_details", "shop_orders")})
+
+
 LARGE = {
     summary: "shop_orders",
     repeated_line_ids: "order_details",
+    lines_without_order: "order_details",
     reports.run_daily_revenue_reconciliation: "order_details",
     reports.run_monthly_top_products_all_months: "order_details",
     reports.run_product_order_value: "order_details",
@@ -85,3 +91,30 @@ def test_tasks_grow_in_number_not_in_size(spark, odd, monkeypatch, report):
     parts = -(-n // (n // 40))
     assert [line for line in shuffles(found, f", {parts})") if "REPARTITION_BY_NUM" in line]
     assert_same_rows(rows_of(found), want)
+
+
+def test_wide_lines_meet_customers_in_tasks_of_fixed_size(spark, odd, monkeypatch):
+    names = ("shop_customers", "shop_orders", "order_details", "shop_products")
+    tables = [read_table(spark, odd, name) for name in names]
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", tables[2].count() // 40)
+    by_customer = shuffles(derived.order_lines_wide(*tables), "(customer_id#")
+    assert [line for line in by_customer if "REPARTITION_BY_NUM" in line]
+
+
+def test_orders_are_not_gathered_by_month(spark, odd):
+    plan = summary(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+def test_streamed_revenue_deals_lines_out_by_order(spark, odd, scratch_dir, monkeypatch):
+    keys = []
+
+    def dealt_out(df, *by):
+        keys.append(by)
+        return df.repartition(5, *by)
+
+    monkeypatch.setattr(jobs, "dealt_out", dealt_out)
+    found = streams.run_stream_daily_revenue(spark, odd, output_dir=scratch_dir)
+    assert_same_rows(rows_of(found), sql_rows(odd, revenue.ALL_DAYS_REVENUE_SQL))
+    assert keys and set(keys) == {("order_id",)}
