@@ -20,8 +20,17 @@ def dealt_out(df: DataFrame, *keys: str, counted: DataFrame | None = None) -> Da
     The rows are counted first, those of ``counted`` if given: a table that
     is cheaper to count and has at least as many.
     """
+    return df.repartition(*_tasks(df, counted), *keys)
+
+
+def ranged_out(df: DataFrame, *keys: str, counted: DataFrame | None = None) -> DataFrame:
+    """Like ``dealt_out``, but each task gets a range of ``keys``, as suits a write into folders by the first key."""
+    return df.repartitionByRange(*_tasks(df, counted), *keys)
+
+
+def _tasks(df: DataFrame, counted: DataFrame | None) -> list[int]:
+    """The number of tasks, or nothing where Spark may choose it."""
     rows = (df if counted is None else counted).count()
     if rows <= ROWS_PER_TASK:
-        return df.repartition(*keys)
-    tasks = max(math.ceil(rows / ROWS_PER_TASK), df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartition(tasks, *keys)
+        return []
+    return [max(math.ceil(rows / ROWS_PER_TASK), df.sparkSession.sparkContext.defaultParallelism)]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions import parse_day
 from basketry.operators import catalog, customers, derived, revenue, sales, substrings, textindex
+from basketry.operators.tasks import ranged_out
 from basketry.sources.storage import (
     current_version_path,
     job_dir,
@@ -94,7 +95,7 @@ def write_monthly_summary(orders: DataFrame, path: str) -> DataFrame:
     month folders.
     """
     months = orders.select(derived.order_month().alias("month")).distinct()
-    rows = derived.summary_rows(orders, months).repartitionByRange("month", "customer_id")
+    rows = ranged_out(derived.summary_rows(orders, months), "month", "customer_id", counted=orders)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(path)
     return derived.read_summary(orders.sparkSession.read.parquet(path))
 
@@ -107,7 +108,7 @@ def refresh_monthly_summary(orders: DataFrame, changed: DataFrame, path: str) ->
     neither read from ``orders`` nor rewritten.
     """
     months = derived.touched_months(changed)
-    rows = derived.summary_rows(orders, months).repartitionByRange("month", "customer_id")
+    rows = ranged_out(derived.summary_rows(orders, months), "month", "customer_id", counted=orders)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

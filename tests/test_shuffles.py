@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from basketry.operators import customers, derived, quality, revenue, sales, tasks
 from basketry.plans import buckets, reports, streams
+from basketry.plans import derived as derived_jobs
 from basketry.sources.tables import read_table
 from basketry.streaming import jobs
 from conftest import assert_same_rows, rows_of, sql_rows
@@ -118,3 +121,23 @@ def test_streamed_revenue_deals_lines_out_by_order(spark, odd, scratch_dir, monk
     found = streams.run_stream_daily_revenue(spark, odd, output_dir=scratch_dir)
     assert_same_rows(rows_of(found), sql_rows(odd, revenue.ALL_DAYS_REVENUE_SQL))
     assert keys and set(keys) == {("order_id",)}
+
+
+def written_by(folder):
+    """Numbers of the tasks that wrote files under ``folder``."""
+    return {path.name.split("-")[1] for path in Path(folder).rglob("part-*.parquet")}
+
+
+# The stored table of each job, with the rows its tasks are sized by and the expected result.
+STORES = {
+    derived_jobs.run_refresh_monthly_customer_summary: ("", "shop_orders", derived.MONTHLY_CUSTOMER_SUMMARY_SQL),
+}
+
+
+@pytest.mark.parametrize("job", STORES, ids=lambda j: j.__name__)
+def test_tables_are_written_by_tasks_of_fixed_size(spark, odd, scratch_dir, monkeypatch, job):
+    folder, table, sql = STORES[job]
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", read_table(spark, odd, table).count() // 40)
+    found = job(spark, odd, output_dir=scratch_dir)
+    assert len(written_by(f"{scratch_dir}/{folder}")) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_same_rows(rows_of(found), sql_rows(odd, sql))
