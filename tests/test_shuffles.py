@@ -131,6 +131,7 @@ def written_by(folder):
 # The stored table of each job, with the rows its tasks are sized by and the expected result.
 STORES = {
     derived_jobs.run_refresh_monthly_customer_summary: ("", "shop_orders", derived.MONTHLY_CUSTOMER_SUMMARY_SQL),
+    derived_jobs.run_refresh_summary_by_fingerprints: ("summary", "shop_orders", derived.MONTHLY_CUSTOMER_SUMMARY_SQL),
 }
 
 
