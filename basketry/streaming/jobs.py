@@ -26,7 +26,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from basketry.functions import line_total, money_sum
 from basketry.operators import derived, quality, updates
-from basketry.operators.tasks import dealt_out
+from basketry.operators.tasks import dealt_out, ranged_out
 from basketry.sources.storage import list_children, path_exists, write_new_version
 from basketry.sources.tables import ORDER_DETAILS, SHOP_ORDERS
 
@@ -120,7 +120,8 @@ def stream_monthly_customer_summary(orders_stream: DataFrame, out: str) -> DataF
             derived.order_month().alias("month"),
             F.lit(batch_id).alias("batch_id"),
         )
-        _overwrite_partitions(rows, store, ["month", "batch_id"])
+        # A writing task sorts its rows by folder, and one file of a batch may hold many millions.
+        _overwrite_partitions(ranged_out(rows, "month", "order_date", "order_id", counted=batch), store, ["month", "batch_id"])
         touched = _distinct_values(rows, "month")
         months = spark.createDataFrame([(m,) for m in touched], "month date")
         stored = spark.read.parquet(store).filter(F.col("month").isin(touched))

@@ -132,6 +132,7 @@ def written_by(folder):
 STORES = {
     derived_jobs.run_refresh_monthly_customer_summary: ("", "shop_orders", derived.MONTHLY_CUSTOMER_SUMMARY_SQL),
     derived_jobs.run_refresh_summary_by_fingerprints: ("summary", "shop_orders", derived.MONTHLY_CUSTOMER_SUMMARY_SQL),
+    streams.run_stream_monthly_customer_summary: ("orders", "shop_orders", derived.MONTHLY_CUSTOMER_SUMMARY_SQL),
 }
 
 
