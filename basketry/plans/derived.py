@@ -65,13 +65,13 @@ def refresh_order_lines_wide(
     months = derived.touched_months(dates)
     # At most one row for each calendar month.
     current = orders.withColumn("month", derived.order_month()).join(F.broadcast(months), "month", "left_semi")
-    _write_wide_by_month(derived.order_lines_wide(customers, current, lines, products), months, f"{out}/lines", "dynamic")
+    _write_wide_by_month(derived.order_lines_wide(customers, current, lines, products), months, lines, f"{out}/lines", "dynamic")
     return changed.drop("old_date", "new_date")
 
 
-def _write_wide_by_month(wide: DataFrame, months: DataFrame, path: str, overwrite: str) -> None:
+def _write_wide_by_month(wide: DataFrame, months: DataFrame, lines: DataFrame, path: str, overwrite: str) -> None:
     rows = wide.withColumn("month", derived.order_month()).unionByName(months, allowMissingColumns=True)
-    rows = rows.repartitionByRange("month", "order_detail_id")
+    rows = ranged_out(rows, "month", "order_detail_id", counted=lines)
     rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("month").parquet(path)
 
 
@@ -84,7 +84,7 @@ def run_refresh_order_lines_wide(
     customers_df, orders, lines, products, changes = (_t(spark, source_dir, name) for name in names)
     before = derived.orders_before(orders, changes)
     wide = derived.order_lines_wide(customers_df, before, lines, products)
-    _write_wide_by_month(wide, derived.touched_months(before), f"{out}/lines", "static")
+    _write_wide_by_month(wide, derived.touched_months(before), lines, f"{out}/lines", "static")
     return refresh_order_lines_wide(customers_df, orders, lines, products, changes, out)
 
 

@@ -133,6 +133,7 @@ STORES = {
     derived_jobs.run_refresh_monthly_customer_summary: ("", "shop_orders", derived.MONTHLY_CUSTOMER_SUMMARY_SQL),
     derived_jobs.run_refresh_summary_by_fingerprints: ("summary", "shop_orders", derived.MONTHLY_CUSTOMER_SUMMARY_SQL),
     streams.run_stream_monthly_customer_summary: ("orders", "shop_orders", derived.MONTHLY_CUSTOMER_SUMMARY_SQL),
+    derived_jobs.run_refresh_order_lines_wide: ("lines", "order_details", derived.REFRESH_ORDER_LINES_WIDE_SQL),
 }
 
 
