@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions import parse_day
 from basketry.operators import catalog, customers, derived, revenue, sales, substrings, textindex
-from basketry.operators.tasks import ranged_out
+from basketry.operators.tasks import dealt_out, ranged_out
 from basketry.sources.storage import (
     current_version_path,
     job_dir,
@@ -175,7 +175,8 @@ def write_monthly_units(
     else:  # at most one row for each calendar month
         orders = orders.withColumn("month", derived.order_month()).join(F.broadcast(months), "month", "left_semi")
     none = months.select("month", F.lit(None).cast("bigint").alias("product_id"), F.lit(None).cast("bigint").alias("total_quantity"))
-    rows = sales.monthly_units(orders, lines).unionByName(none).repartitionByRange("month", "product_id")
+    units = saved(sales.monthly_units(orders, lines))  # counted, sampled for its ranges and written
+    rows = ranged_out(units.unionByName(none), "month", "product_id", counted=units)
     rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("month").parquet(path)
     return orders.sparkSession.read.schema("product_id bigint, total_quantity bigint, month date").parquet(path)
 
@@ -193,7 +194,8 @@ def run_monthly_top_products_from_summary(
     write_monthly_units(derived.orders_before(orders, changes), lines, out)
     touched = derived.touched_months(derived.changed_orders(orders, changes))
     stored = write_monthly_units(orders, lines, out, touched)
-    best = sales.best_of_each_month(stored, products, k)
+    # Ranking sorts what a task reads, and a few narrow files hold many millions of rows.
+    best = sales.best_of_each_month(dealt_out(stored, "product_id"), products, k)
     marked = best.join(F.broadcast(touched.withColumn("refreshed", F.lit(True))), "month", "left")
     return marked.withColumn("refreshed", F.coalesce("refreshed", F.lit(False)))
 

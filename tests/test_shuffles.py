@@ -144,3 +144,10 @@ def test_tables_are_written_by_tasks_of_fixed_size(spark, odd, scratch_dir, monk
     found = job(spark, odd, output_dir=scratch_dir)
     assert len(written_by(f"{scratch_dir}/{folder}")) > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert_same_rows(rows_of(found), sql_rows(odd, sql))
+
+
+def test_monthly_units_are_written_by_tasks_of_fixed_size(spark, odd, scratch_dir, monkeypatch):
+    orders, lines = (read_table(spark, odd, name) for name in ("shop_orders", "order_details"))
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", sales.monthly_units(orders, lines).count() // 20)
+    derived_jobs.write_monthly_units(orders, lines, scratch_dir)
+    assert len(written_by(scratch_dir)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
