@@ -21,6 +21,9 @@ from basketry.operators.revenue import distinct_lines, lines_by_order
 from basketry.operators.tasks import dealt_out
 from basketry.sources.storage import ensure_checkpoint_dir
 
+#: Tasks that the orders of one product are dealt to.
+SHARES = 16
+
 
 def orders_in_month(orders: DataFrame, month: str | dt.date) -> DataFrame:
     """Ids of the orders placed in the calendar month (guest orders included)."""
@@ -192,7 +195,9 @@ def bought_together_products(
     4. Pair counts are partial-aggregated before their shuffle.
 
     The baskets are checkpointed once, since steps 2 and 3 read them three
-    times.
+    times, and so are their blocks.  Every join gets tasks of a fixed number
+    of rows.  The baskets of one product are looked up in ``SHARES`` tasks, as
+    a best seller may be in a large part of the orders.
     """
     ensure_checkpoint_dir(lines.sparkSession)
     baskets = (
@@ -207,13 +212,16 @@ def bought_together_products(
         .select("product_id")
         .join(products.select("product_id"), "product_id", "left_semi")
     )
-    kept = baskets.join(frequent, "product_id", "left_semi")
+    shares = frequent.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    shared = baskets.withColumn("share", F.pmod(F.xxhash64("order_id"), F.lit(SHARES)).cast("int"))
+    kept = dealt_out(shared, "product_id", "share", counted=baskets).join(shares, ["product_id", "share"])
+    kept = dealt_out(kept.select("order_id", "product_id"), "order_id", counted=baskets)
     sizes = kept.groupBy("order_id").agg(F.count("*").alias("n"))
     blocked = kept.join(sizes, "order_id").select(
         "order_id",
         "product_id",
         F.ceil(F.col("n") / F.lit(block)).cast("int").alias("blocks"),
-    )
+    ).checkpoint()
     blocked = blocked.withColumn(
         "blk", F.pmod(F.xxhash64("product_id"), F.col("blocks")).cast("int")
     )
@@ -230,7 +238,8 @@ def bought_together_products(
         F.col("blk").alias("bj"),
         F.col("product_id").alias("product_b"),
     )
-    pairs = left.join(right, ["order_id", "bi", "bj"]).filter(
+    keys = ["order_id", "bi", "bj"]
+    pairs = dealt_out(left, *keys).join(right, keys).filter(
         F.col("product_a") < F.col("product_b")
     )
     return (

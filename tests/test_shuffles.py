@@ -151,3 +151,11 @@ def test_monthly_units_are_written_by_tasks_of_fixed_size(spark, odd, scratch_di
     monkeypatch.setattr(tasks, "ROWS_PER_TASK", sales.monthly_units(orders, lines).count() // 20)
     derived_jobs.write_monthly_units(orders, lines, scratch_dir)
     assert len(written_by(scratch_dir)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_pairs_are_formed_in_tasks_of_fixed_size(spark, odd, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", read_table(spark, odd, "order_details").count() // 40)
+    found = reports.run_bought_together_products(spark, odd)
+    by_block = shuffles(found, "bi#")
+    assert by_block and all("REPARTITION_BY_NUM" in line for line in by_block if "ReusedExchange" not in line)
+    assert_same_rows(rows_of(found), sql_rows(odd, sales.BOUGHT_TOGETHER_PRODUCTS_SQL))
